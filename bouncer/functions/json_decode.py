@@ -154,6 +154,22 @@ def status_columns(value: Column, text: Column, parsed: Column, schema: StructTy
     return {"status": status, "reason": reason, "payload": payload}
 
 
+def field_kind(v: Column, data_type: DataType) -> Column:
+    """How a field appears in a parsed object: ``missing``, ``null_value``,
+    ``wrong_type`` or ``valid``."""
+    return (
+        F.when(v.isNull(), F.lit("missing"))
+        .when(_kind(v) == F.lit("VOID"), F.lit("null_value"))
+        .when(field_problem(v, data_type), F.lit("wrong_type"))
+        .otherwise(F.lit("valid"))
+    )
+
+
+def is_object(parsed: Column) -> Column:
+    """TRUE when the text parsed as one JSON object (whatever its field types)."""
+    return parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+
+
 def json_object_keys_once(text: Column) -> Column:
     """Distinct top-level field names of a JSON object text, NULL otherwise."""
     return F.array_distinct(F.json_object_keys(text))

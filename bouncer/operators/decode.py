@@ -12,37 +12,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bouncer.functions import json_decode
-from bouncer.operators.flight import DESERIALIZATION, error_struct
+from bouncer.operators.flight import DESERIALIZATION, Fail, error_struct, materialise
 
 DECODE_ERROR = "DECODE_ERROR"
 
 
-def decode_records(df: DataFrame, schema: StructType, value_col: str = "value") -> DataFrame:
+def decode_records(df: DataFrame, schema: StructType, value_col: str = "value", keep_parse: bool = False) -> DataFrame:
     """Add ``payload``, ``decode_status`` and ``decode_reason`` columns.
 
-    The parse runs once per row: it is produced by a generator (one-element
-    ``explode``), so Catalyst cannot inline the ``from_json`` call into each
-    later use, for example when a filter on the outcome is pushed down.
+    With ``keep_parse``, also keep ``value_text`` (the value as text) and
+    ``parsed`` (the struct of VARIANT fields) for profiling.
+
+    The parse runs once per row: it is materialised by a one-row generator,
+    so Catalyst cannot inline the ``from_json`` call into each later use, for
+    example when a filter on the outcome is pushed down.
     """
     cols = json_decode.decode_columns(F.col(value_col), schema)
-    parsed = (
-        df.withColumn("_text", cols["text"])
-        .select("*", F.explode(F.array(cols["parsed"])).alias("_parsed"))
-    )
+    parsed = materialise(df, {"_text": cols["text"], "_parsed": cols["parsed"]})
     st = json_decode.status_columns(F.col(value_col), F.col("_text"), F.col("_parsed"), schema)
+    extra = []
+    if keep_parse:
+        extra = [F.col("_text").alias("value_text"), F.col("_parsed").alias("parsed")]
     out = parsed.select(
         *[c for c in df.columns],
         st["payload"].alias("payload"),
         st["status"].alias("decode_status"),
         st["reason"].alias("decode_reason"),
+        *extra,
     )
     return out
 
 
-def decode_failures(df: DataFrame) -> DataFrame:
-    """Start the ``error`` column with the decode failures of a decoded frame."""
-    err = F.when(
-        F.col("decode_status") == F.lit(json_decode.FAILED),
-        error_struct(DESERIALIZATION, None, DECODE_ERROR, F.concat(F.lit("Cannot decode value: "), F.col("decode_reason"))),
-    )
-    return df.withColumn("error", err)
+def decode_failure() -> list[Fail]:
+    """The step that fails undecodable values; it comes before every stage."""
+    message = F.concat(F.lit("Cannot decode value: "), F.col("decode_reason"))
+    return [
+        Fail(
+            F.col("decode_status") == F.lit(json_decode.FAILED),
+            error_struct(DESERIALIZATION, None, DECODE_ERROR, message),
+        )
+    ]

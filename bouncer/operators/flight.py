@@ -1,19 +1,28 @@
 """Rows in flight through a record pipeline.
 
-A pipeline never drops or reorders rows. Each stage acts only on *live*
-rows, which have no error and are not dropped, and records a failure as data
-in the ``error`` column:
+A pipeline never drops or reorders rows. It is an ordered list of *steps*:
 
-``error``    STRUCT<phase STRING, stage STRING, class STRING, message STRING>,
-             NULL while the row is healthy
-``dropped``  TRUE once a filter stage has discarded the row
-``out_key``  the key the record will be written with
+``Fail(condition, error)``  the row fails with ``error`` when ``condition``
+                            holds (a NULL condition fails too)
+``Drop(condition)``         the row is discarded when ``condition`` holds
+
+The first step that applies decides the row's fate, exactly as the first
+stage to throw decides a record's fate in a record-at-a-time pipeline; later
+steps never see it. :func:`settle` folds the steps into one ``CASE``
+expression, so the plan grows linearly with the number of steps, and
+materialises the result once per row. The columns it adds are:
 
-Every row ends in exactly one ``outcome``: ``kept``, ``dropped`` or ``failed``.
+``error``    STRUCT<phase STRING, stage STRING, class STRING, message STRING>,
+             NULL unless the row failed
+``dropped``  TRUE when a ``Drop`` step applied
+``outcome``  ``kept``, ``dropped`` or ``failed``
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,40 +48,58 @@ def error_struct(phase: str, stage: str | None, error_class: str, message) -> Co
     )
 
 
-def start_flight(df: DataFrame) -> DataFrame:
-    """Add the flight columns to a frame that has none."""
-    out = df
-    if "error" not in df.columns:
-        out = out.withColumn("error", F.lit(None).cast(ERROR_TYPE))
-    if "dropped" not in df.columns:
-        out = out.withColumn("dropped", F.lit(False))
-    if "out_key" not in df.columns:
-        out = out.withColumn("out_key", F.lit(None).cast("string"))
-    return out
+@dataclass(frozen=True)
+class Fail:
+    """Fail the row with ``error`` when ``condition`` is true or NULL."""
 
+    condition: Column
+    error: Column
 
-def live() -> Column:
-    return F.col("error").isNull() & ~F.col("dropped")
 
+@dataclass(frozen=True)
+class Drop:
+    """Discard the row when ``condition`` is true (NULL keeps it)."""
 
-def fail_when(df: DataFrame, condition: Column, error: Column) -> DataFrame:
-    """Fail live rows where ``condition`` holds; a NULL condition fails too."""
-    hit = live() & F.coalesce(condition, F.lit(True))
-    return df.withColumn("error", F.coalesce(F.col("error"), F.when(hit, error)))
+    condition: Column
 
 
-def drop_when(df: DataFrame, condition: Column) -> DataFrame:
-    """Mark live rows where ``condition`` holds as dropped."""
-    return df.withColumn("dropped", F.col("dropped") | (live() & F.coalesce(condition, F.lit(False))))
+def fate(steps: Sequence[Fail | Drop]) -> Column:
+    """One ``CASE`` over the steps: STRUCT<error, dropped> of the first that applies."""
+    none = F.lit(None).cast(ERROR_TYPE)
+    expr = None
+    for step in steps:
+        if isinstance(step, Fail):
+            cond = F.coalesce(step.condition, F.lit(True))
+            value = F.struct(step.error.cast(ERROR_TYPE).alias("error"), F.lit(False).alias("dropped"))
+        else:
+            cond = F.coalesce(step.condition, F.lit(False))
+            value = F.struct(none.alias("error"), F.lit(True).alias("dropped"))
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    healthy = F.struct(none.alias("error"), F.lit(False).alias("dropped"))
+    return healthy if expr is None else expr.otherwise(healthy)
 
 
-def outcome() -> Column:
-    return (
-        F.when(F.col("error").isNotNull(), F.lit(FAILED))
-        .when(F.col("dropped"), F.lit(DROPPED))
-        .otherwise(F.lit(KEPT))
-    )
+def outcome_of(error: Column, dropped: Column) -> Column:
+    return F.when(error.isNotNull(), F.lit(FAILED)).when(dropped, F.lit(DROPPED)).otherwise(F.lit(KEPT))
 
 
-def with_outcome(df: DataFrame) -> DataFrame:
-    return df.withColumn("outcome", outcome())
+def materialise(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` computed once per row.
+
+    The columns are produced by a one-row generator, so Catalyst neither
+    inlines their expressions into each later use nor pushes a filter on them
+    below this point, where it would evaluate the expressions a second time.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
+def settle(df: DataFrame, steps: Sequence[Fail | Drop]) -> DataFrame:
+    """Apply the steps: add ``error``, ``dropped`` and ``outcome``."""
+    out = materialise(df, {"_fate": fate(steps)})
+    return out.select(
+        *[c for c in df.columns],
+        F.col("_fate.error").alias("error"),
+        F.col("_fate.dropped").alias("dropped"),
+        outcome_of(F.col("_fate.error"), F.col("_fate.dropped")).alias("outcome"),
+    )

@@ -31,8 +31,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from bouncer.functions.json_encode import utf8_bytes
 from bouncer.operators import stages
-from bouncer.operators.decode import decode_failures, decode_records
-from bouncer.operators.flight import KEPT, live, start_flight, with_outcome
+from bouncer.operators.decode import decode_failure, decode_records
+from bouncer.operators.flight import KEPT, settle
 from bouncer.operators.records import output_value
 from bouncer.operators.routing import FixedTopic, Recoverer, RoutingRules, Rule, route
 
@@ -74,29 +74,37 @@ RESULT_COLUMNS = [
 ]
 
 
-def process_deliveries(decoded: DataFrame) -> DataFrame:
-    """Stages 2 and 3 over decoded rows in flight."""
+def delivery_steps(max_bytes: int | Column | None) -> tuple[list, Column]:
+    """The job's steps in order, and the new key."""
     tires = F.col("payload.numberOfTires")
-    out = stages.select_key(decoded, SELECT_KEY_STAGE, ["deliveryId", "truckId"])
-    out = stages.require_fields(out, FILTER_TIRES_STAGE, ["numberOfTires"])
-    out = stages.validate(out, FILTER_TIRES_STAGE, tires >= 0, INVALID_DELIVERY, NEGATIVE_TIRES_MESSAGE)
-    return stages.keep_where(out, tires >= MIN_TIRES)
+    key_steps, new_key = stages.select_key(SELECT_KEY_STAGE, ["deliveryId", "truckId"])
+    steps = decode_failure() + key_steps
+    steps += stages.require_fields(FILTER_TIRES_STAGE, ["numberOfTires"])
+    steps += stages.validate(FILTER_TIRES_STAGE, tires >= 0, INVALID_DELIVERY, NEGATIVE_TIRES_MESSAGE)
+    steps += stages.keep_where(tires >= MIN_TIRES)
+    if max_bytes is not None:
+        steps += stages.limit_record_size(
+            max_bytes, F.octet_length(utf8_bytes(F.col("out_key"))), F.octet_length(F.col("out_value"))
+        )
+    return steps, new_key
 
 
 def classify(records: DataFrame, max_bytes: int | Column | None) -> DataFrame:
-    """Rows in flight after every stage, with ``outcome`` and ``out_value``.
+    """Every input row with its ``outcome``, ``error``, ``out_key`` and ``out_value``.
 
     ``max_bytes`` is the output topic's record size limit; None disables the
     production check. One row per input row: duplicates are not removed here.
+    ``out_value`` is the encoded output value of rows that would be written.
     """
-    decoded = decode_failures(start_flight(decode_records(records, DELIVERY_SCHEMA)))
-    processed = process_deliveries(decoded)
-    processed = processed.withColumn("out_value", F.when(live(), output_value(PAYLOAD_FIELDS)))
-    if max_bytes is not None:
-        processed = stages.limit_record_size(
-            processed, max_bytes, F.octet_length(utf8_bytes(F.col("out_key"))), F.octet_length(F.col("out_value"))
-        )
-    return with_outcome(processed)
+    decoded = decode_records(records, DELIVERY_SCHEMA)
+    steps, new_key = delivery_steps(max_bytes)
+    # Only rows that pass every processing step are encoded.
+    would_keep = F.col("out_key").isNotNull() & (F.col("payload.numberOfTires") >= MIN_TIRES)
+    keyed = decoded.withColumn("out_key", new_key).withColumn(
+        "out_value", F.when(would_keep, output_value(PAYLOAD_FIELDS))
+    )
+    settled = settle(keyed, steps)
+    return settled.withColumn("out_value", F.when(F.col("outcome") == F.lit(KEPT), F.col("out_value")))
 
 
 # Ordered routing rules of the delivery job; the first match wins.
