@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from bouncer.functions.python_udf import ship_package_by_value
 from bouncer.operators.flight import DESERIALIZATION, PROCESSING, PRODUCTION
 
 DESTINATION_TYPE = "struct<topic:string,partition:int>"
@@ -142,6 +143,7 @@ class RouteFunction(Policy):
     fn: Callable[[dict], tuple]
 
     def destination(self) -> Column:
+        ship_package_by_value()
         fn = self.fn
 
         @F.pandas_udf(_DEST_SCHEMA)

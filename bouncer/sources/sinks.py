@@ -96,3 +96,41 @@ class OutcomeLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.root).drop("batch")
+
+
+@dataclass
+class JsonLinesCallback:
+    """A recoverer callback that delivers failed records to another system:
+    here JSON-lines files, one folder per batch (key and value bytes are
+    written as base64 text by the JSON writer).
+
+    Any ``(failed_records, batch_id)`` function can take its place; it runs on
+    the driver and launches its own distributed write, so rows stay on the
+    executors. Writing a batch id again replaces that batch's folder.
+    """
+
+    root: str
+
+    def __call__(self, failed_records: DataFrame, batch_id) -> None:
+        out = failed_records.select(
+            "source_topic",
+            "source_partition",
+            "source_offset",
+            F.col("topic").alias("dlq_topic"),
+            F.col("partition").alias("dlq_partition"),
+            "error_phase",
+            "error_stage",
+            "error_class",
+            "error_message",
+            "key",
+            "value",
+        ).distinct()
+        out.write.mode("overwrite").json(f"{self.root.rstrip('/')}/batch={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        schema = (
+            "source_topic string, source_partition int, source_offset bigint, dlq_topic string, dlq_partition int, "
+            "error_phase string, error_stage string, error_class string, error_message string, "
+            "key binary, value binary, batch string"
+        )
+        return spark.read.schema(schema).json(self.root)
