@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
 from bouncer.functions.python_udf import ship_package_by_value
-from bouncer.operators.flight import PROCESSING, Drop, Fail
+from bouncer.operators.flight import PROCESSING, Drop, Fail, error_struct
+from bouncer.operators.stages import NULL_FIELD
 
 
 def _result_schema(result_type: DataType) -> StructType:
@@ -69,22 +70,30 @@ def _failure(stage: str, guard: Column) -> Fail:
     return Fail(guard.getField("error_class").isNotNull(), error)
 
 
+def _no_payload(stage: str, payload: Column) -> Fail:
+    return Fail(payload.isNull(), error_struct(PROCESSING, stage, NULL_FIELD, "Record value is null"))
+
+
 def guarded_key(stage: str, fn: Callable[[dict], str], payload: Column | None = None) -> tuple[list[Fail], Column, Column]:
     """Steps, guard column and new key for a user key mapper over the payload.
 
     Materialise the guard column (for example with ``withColumn``) before
-    settling, and use ``guard.result`` as the new key.
+    settling, and use ``guard.result`` as the new key. A row without a
+    payload fails the stage with ``NULL_FIELD`` before the function is called.
     """
-    guard = guarded_call(fn, StringType(), payload if payload is not None else F.col("payload"))
-    return [_failure(stage, F.col(f"_guard_{_name(stage)}"))], guard, F.col(f"_guard_{_name(stage)}.result")
+    arg = payload if payload is not None else F.col("payload")
+    guard = guarded_call(fn, StringType(), arg)
+    col = F.col(guard_column(stage))
+    return [_no_payload(stage, arg), _failure(stage, col)], guard, col.getField("result")
 
 
 def guarded_predicate(stage: str, fn: Callable[[dict], bool], payload: Column | None = None) -> tuple[list, Column]:
-    """Steps and guard column for a user predicate: a throw fails the row, a
-    false result drops it."""
-    guard = guarded_call(fn, BooleanType(), payload if payload is not None else F.col("payload"))
-    col = F.col(f"_guard_{_name(stage)}")
-    return [_failure(stage, col), Drop(~col.getField("result"))], guard
+    """Steps and guard column for a user predicate: a row without a payload
+    fails, a throw fails the row, a false result drops it."""
+    arg = payload if payload is not None else F.col("payload")
+    guard = guarded_call(fn, BooleanType(), arg)
+    col = F.col(guard_column(stage))
+    return [_no_payload(stage, arg), _failure(stage, col), Drop(~col.getField("result"))], guard
 
 
 def guard_column(stage: str) -> str:

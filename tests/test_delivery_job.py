@@ -253,6 +253,6 @@ def test_guarded_functions_fail_only_their_own_rows(spark, sf001):
         assert r.outcome == exp[k][0]
         if r.outcome == "failed" and exp[k][2] == "processing":
             assert r.error_stage == exp[k][3]
-            assert r.error_class in ("TypeError", "InvalidDelivery")
+            assert r.error_class in ("TypeError", "InvalidDelivery", "NULL_FIELD")
         if r.outcome == "kept":
             assert r.out_key == exp[k][1]
