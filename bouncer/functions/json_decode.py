@@ -1,12 +1,15 @@
 """Strict decoding of JSON record values into typed payload columns.
 
-Every rule here is a JVM-side column expression. The value is parsed once,
-by ``from_json`` into a struct whose fields are all ``VARIANT``; the variant
+Every rule here is a JVM-side column expression. Values are parsed by
+``from_json`` with the typed schema first. That parse settles almost every
+row: when it reports no corrupt record and no string field begins with ``{``
+or ``[``, every field had an acceptable JSON type. The few other rows are
+parsed again into a struct whose fields are all ``VARIANT``; the variant
 keeps each field's JSON type, so the type rules (an integer field must hold a
-JSON integer in range, a string field must not hold an object or array) are
-checked afterwards without a second parse. A field repeated in the object
-takes its last value, unknown fields are ignored and text after the closing
-brace is ignored, which is how ``from_json`` reads an object.
+JSON integer in range, a string field must not hold an object or array) and
+last-value-wins for a repeated field hold exactly. Unknown fields are ignored
+and text after the closing brace is ignored, which is how ``from_json`` reads
+an object.
 
 Statuses:
 
@@ -110,27 +113,57 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.from_json(text, _variant_schema(schema), _PARSE_OPTIONS)
 
 
+def parse_typed(text: Column, schema: StructType) -> Column:
+    """Parse text into the typed struct plus a corrupt-record field."""
+    typed = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType(), True)])
+    return F.from_json(text, typed, _PARSE_OPTIONS)
+
+
+def needs_variant(typed: Column, schema: StructType) -> Column:
+    """TRUE when the typed parse cannot settle a row on its own: it reported a
+    corrupt record (which a repeated field can cause even when its last value
+    is fine), or a string field holds text that may have been an object or array."""
+    suspect = typed.getField(_CORRUPT).isNotNull()
+    for f in schema.fields:
+        if isinstance(f.dataType, StringType):
+            v = typed.getField(f.name)
+            suspect = suspect | F.coalesce(v.startswith("{") | v.startswith("["), F.lit(False))
+    return typed.isNotNull() & suspect
+
+
 def decode_columns(value: Column, schema: StructType) -> dict[str, Column]:
     """Expressions that decode a binary JSON value against ``schema``.
 
-    Returns the expressions for ``text`` and ``parsed``; callers materialise
-    them once (see :func:`bouncer.operators.decode.decode_records`) and then
-    apply :func:`status_columns` on the materialised columns.
+    Returns the expressions for ``text`` and the typed parse ``typed``;
+    callers materialise them once, then :func:`variant_column` for the rows
+    that need it, then apply :func:`status_columns` (see
+    :func:`bouncer.operators.decode.decode_records`).
     """
     _check_schema(schema)
     text = value.cast("string")
-    return {"text": text, "parsed": parse_object(text, schema)}
+    return {"text": text, "typed": parse_typed(text, schema)}
 
 
-def status_columns(value: Column, text: Column, parsed: Column, schema: StructType) -> dict[str, Column]:
-    """Status, failure reason and typed payload from a materialised parse."""
+def variant_column(text: Column, typed: Column, schema: StructType) -> Column:
+    """The VARIANT parse, only for rows the typed parse cannot settle."""
+    return F.when(needs_variant(typed, schema), parse_object(text, schema))
+
+
+def status_columns(value: Column, text: Column, typed: Column, parsed: Column, schema: StructType) -> dict[str, Column]:
+    """Status, failure reason and typed payload from the materialised parses.
+
+    ``parsed`` is the VARIANT parse where the typed parse ``typed`` could not
+    settle the row, NULL elsewhere.
+    """
     valid_utf8 = F.is_valid_utf8(text)
     is_tombstone = value.isNull() | (valid_utf8 & text.rlike(_TOMBSTONE_TEXT))
     blank = text.rlike(_BLANK_TEXT)
-    unparsed = parsed.isNull() | parsed.getField(_CORRUPT).isNotNull()
+    rechecked = parsed.isNotNull()
+    unparsed = typed.isNull() | (rechecked & parsed.getField(_CORRUPT).isNotNull())
     wrong_type = F.lit(False)
     for f in schema.fields:
         wrong_type = wrong_type | F.coalesce(field_problem(parsed.getField(f.name), f.dataType), F.lit(False))
+    wrong_type = rechecked & wrong_type
     first_char = F.regexp_extract(text, _FIRST_CHAR, 1)
     not_object = (first_char != F.lit("{")) & F.try_parse_json(text).isNotNull()
 
@@ -147,10 +180,9 @@ def status_columns(value: Column, text: Column, parsed: Column, schema: StructTy
         .when(reason.isNotNull(), F.lit(FAILED))
         .otherwise(F.lit(DECODED))
     )
-    payload = F.when(
-        status == F.lit(DECODED),
-        F.struct(*[field_value(parsed.getField(f.name), f.dataType).alias(f.name) for f in schema.fields]),
-    )
+    from_variant = F.struct(*[field_value(parsed.getField(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    from_typed = F.struct(*[typed.getField(f.name).alias(f.name) for f in schema.fields])
+    payload = F.when(status == F.lit(DECODED), F.when(rechecked, from_variant).otherwise(from_typed))
     return {"status": status, "reason": reason, "payload": payload}
 
 

@@ -20,27 +20,32 @@ DECODE_ERROR = "DECODE_ERROR"
 def decode_records(df: DataFrame, schema: StructType, value_col: str = "value", keep_parse: bool = False) -> DataFrame:
     """Add ``payload``, ``decode_status`` and ``decode_reason`` columns.
 
-    With ``keep_parse``, also keep ``value_text`` (the value as text) and
-    ``parsed`` (the struct of VARIANT fields) for profiling.
+    With ``keep_parse``, every row is also parsed into VARIANT fields, and
+    ``value_text`` (the value as text) and ``parsed`` (the struct of VARIANT
+    fields) are kept for profiling.
 
-    The parse runs once per row: it is materialised by a one-row generator,
+    Each parse runs once per row: it is materialised by a one-row generator,
     so Catalyst cannot inline the ``from_json`` call into each later use, for
     example when a filter on the outcome is pushed down.
     """
     cols = json_decode.decode_columns(F.col(value_col), schema)
-    parsed = materialise(df, {"_text": cols["text"], "_parsed": cols["parsed"]})
-    st = json_decode.status_columns(F.col(value_col), F.col("_text"), F.col("_parsed"), schema)
+    typed = materialise(df, {"_text": cols["text"], "_typed": cols["typed"]})
+    if keep_parse:
+        recheck = json_decode.parse_object(F.col("_text"), schema)
+    else:
+        recheck = json_decode.variant_column(F.col("_text"), F.col("_typed"), schema)
+    parsed = materialise(typed, {"_parsed": recheck})
+    st = json_decode.status_columns(F.col(value_col), F.col("_text"), F.col("_typed"), F.col("_parsed"), schema)
     extra = []
     if keep_parse:
         extra = [F.col("_text").alias("value_text"), F.col("_parsed").alias("parsed")]
-    out = parsed.select(
+    return parsed.select(
         *[c for c in df.columns],
         st["payload"].alias("payload"),
         st["status"].alias("decode_status"),
         st["reason"].alias("decode_reason"),
         *extra,
     )
-    return out
 
 
 def decode_failure() -> list[Fail]:

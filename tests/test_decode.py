@@ -72,10 +72,10 @@ def test_decode_matches_model_on_tables(spark, data_dir, scale):
         assert got[brute.pos(r)] == model.decode(r["value"]), r["value"]
 
 
-def test_one_parse_per_row(spark, sf001):
-    """The JSON parse appears once in the optimised plan, even when the result
-    is filtered on a decoded field."""
+def test_each_parse_appears_once_in_the_plan(spark, sf001):
+    """The typed parse and the conditional VARIANT re-parse each appear once in
+    the optimised plan, even when the result is filtered on a decoded field."""
     df = spark.read.parquet(f"{sf001}/booking_records.parquet")
     out = decode_records(df, DELIVERY_SCHEMA).where(F.col("payload.numberOfTires") > 10)
     plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == 2
