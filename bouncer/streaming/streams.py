@@ -58,7 +58,7 @@ class InterruptAfterFailures:
 class StreamSettings:
     checkpoint: str
     query_name: str
-    max_files_per_trigger: int | None = 1
+    max_files_per_trigger: int | None = 2
     available_now: bool = True
     processing_time: str | None = None
     state_store: str | None = None
