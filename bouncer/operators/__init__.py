@@ -1,0 +1,2 @@
+"""Pipeline operators: decode, stages as ordered steps, routing policies,
+records out, guarded user functions and skew-safe ordered scans."""

@@ -139,3 +139,38 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str, group: str =
         .parquet(f"{root}/commits")
     )
     return result
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their names).
+
+LATEST_COMMITTED_OFFSETS_SQL = """
+SELECT group_id, topic, "partition", committed_offset, commit_ts
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY group_id, topic, "partition"
+      ORDER BY commit_ts DESC, committed_offset DESC) AS rn
+  FROM consumer_offsets)
+WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH c AS (
+  SELECT group_id, topic, "partition", committed_offset
+  FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY group_id, topic, "partition"
+        ORDER BY commit_ts DESC, committed_offset DESC) AS rn
+    FROM consumer_offsets)
+  WHERE rn = 1),
+p AS (SELECT DISTINCT topic, "partition", "offset" FROM booking_records),
+e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM p GROUP BY topic, "partition"),
+b AS (
+  SELECT c.group_id, c.topic, c."partition", count(p."offset") AS records_behind
+  FROM c LEFT JOIN p ON p.topic = c.topic AND p."partition" = c."partition" AND p."offset" >= c.committed_offset
+  GROUP BY c.group_id, c.topic, c."partition")
+SELECT c.group_id, c.topic, c."partition", c.committed_offset, e.end_offset,
+       e.end_offset - c.committed_offset AS lag, b.records_behind
+FROM c
+LEFT JOIN e ON e.topic = c.topic AND e."partition" = c."partition"
+JOIN b ON b.group_id = c.group_id AND b.topic = c.topic AND b."partition" = c."partition"
+"""

@@ -47,10 +47,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
-    """Envelope rows from Parquet, with the envelope schema enforced."""
-    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    return df.select(*ENVELOPE_COLUMNS)
+def spread_by_position(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition a batch input by position when it has too few splits.
+
+    Decoding is CPU-bound per row, so an input read as fewer splits than the
+    cluster has cores (a small table stored as one row group, say) would
+    leave most cores idle. Such an input is spread by a hash of its position;
+    a later de-duplication over columns that include the position then needs
+    no further shuffle. An input with enough splits is returned unchanged,
+    since re-shuffling raw values at scale would cost far more than it saves.
+    """
+    target = int(min_partitions or df.sparkSession.sparkContext.defaultParallelism)
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(c) for c in POSITION])
+
+
+def read_envelopes(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Envelope rows from Parquet, with the envelope schema enforced.
+
+    With ``spread``, a table read as too few splits is spread across the
+    cluster first (see :func:`spread_by_position`).
+    """
+    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS)
+    return spread_by_position(df) if spread else df
 
 
 def read_envelope_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,0 +1 @@
+"""The delivery job and its running reports as Structured Streaming queries."""
