@@ -7,11 +7,14 @@ processing stage.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bouncer.functions import json_decode
+from bouncer.functions.expressions import per_context
 from bouncer.operators.flight import DESERIALIZATION, Fail, error_struct, materialise
 
 DECODE_ERROR = "DECODE_ERROR"
@@ -28,14 +31,10 @@ def decode_records(df: DataFrame, schema: StructType, value_col: str = "value",
     so Catalyst cannot inline the ``from_json`` call into each later use, for
     example when a filter on the outcome is pushed down.
     """
-    cols = json_decode.decode_columns(F.col(value_col), schema)
-    typed = materialise(df, {"_text": cols["text"], "_typed": cols["typed"]})
-    if keep_parse:
-        recheck = json_decode.parse_object(F.col("_text"), schema)
-    else:
-        recheck = json_decode.variant_column(F.col("_text"), F.col("_typed"), schema)
-    parsed = materialise(typed, {"_parsed": recheck})
-    st = json_decode.status_columns(F.col(value_col), F.col("_text"), F.col("_typed"), F.col("_parsed"), schema)
+    ex = _expressions(schema.json(), value_col, keep_parse)
+    typed = materialise(df, {"_text": ex["text"], "_typed": ex["typed"]})
+    parsed = materialise(typed, {"_parsed": ex["recheck"]})
+    st = ex["status"]
     extra = []
     if keep_parse:
         extra = [F.col("_text").alias("value_text"), F.col("_parsed").alias("parsed")]
@@ -48,6 +47,19 @@ def decode_records(df: DataFrame, schema: StructType, value_col: str = "value",
     )
 
 
+@per_context
+def _expressions(schema_json: str, value_col: str, keep_parse: bool) -> dict:
+    schema = StructType.fromJson(json.loads(schema_json))
+    cols = json_decode.decode_columns(F.col(value_col), schema)
+    if keep_parse:
+        recheck = json_decode.parse_object(F.col("_text"), schema)
+    else:
+        recheck = json_decode.variant_column(F.col("_text"), F.col("_typed"), schema)
+    status = json_decode.status_columns(F.col(value_col), F.col("_text"), F.col("_typed"), F.col("_parsed"), schema)
+    return {"text": cols["text"], "typed": cols["typed"], "recheck": recheck, "status": status}
+
+
+@per_context
 def decode_failure() -> list[Fail]:
     """The step that fails undecodable values; it comes before every stage."""
     message = F.concat(F.lit("Cannot decode value: "), F.col("decode_reason"))

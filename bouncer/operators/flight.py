@@ -96,10 +96,24 @@ def materialise(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 def settle(df: DataFrame, steps: Sequence[Fail | Drop]) -> DataFrame:
     """Apply the steps: add ``error``, ``dropped`` and ``outcome``."""
-    out = materialise(df, {"_fate": fate(steps)})
-    return out.select(
-        *[c for c in df.columns],
-        F.col("_fate.error").alias("error"),
-        F.col("_fate.dropped").alias("dropped"),
-        outcome_of(F.col("_fate.error"), F.col("_fate.dropped")).alias("outcome"),
-    )
+    ex = _settle_expressions(tuple(steps))
+    out = materialise(df, {"_fate": ex[0]})
+    return out.select(*[c for c in df.columns], *ex[1:])
+
+
+_SETTLED: dict = {}
+
+
+def _settle_expressions(steps: tuple) -> tuple:
+    key = tuple(id(s) for s in steps)
+    if key not in _SETTLED:
+        if len(_SETTLED) > 64:
+            _SETTLED.clear()
+        _SETTLED[key] = (
+            steps,
+            fate(steps),
+            F.col("_fate.error").alias("error"),
+            F.col("_fate.dropped").alias("dropped"),
+            outcome_of(F.col("_fate.error"), F.col("_fate.dropped")).alias("outcome"),
+        )
+    return _SETTLED[key][1:]

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from bouncer.functions.expressions import per_context
 from bouncer.functions.json_encode import utf8_bytes
 from bouncer.operators import stages
 from bouncer.operators.decode import decode_failure, decode_records
@@ -74,7 +75,8 @@ RESULT_COLUMNS = [
 ]
 
 
-def delivery_steps(max_bytes: int | Column | None) -> tuple[list, Column]:
+@per_context
+def delivery_steps(max_bytes: int | None) -> tuple[list, Column]:
     """The job's steps in order, and the new key."""
     tires = F.col("payload.numberOfTires")
     key_steps, new_key = stages.select_key(SELECT_KEY_STAGE, ["deliveryId", "truckId"])
@@ -89,7 +91,7 @@ def delivery_steps(max_bytes: int | Column | None) -> tuple[list, Column]:
     return steps, new_key
 
 
-def classify(records: DataFrame, max_bytes: int | Column | None) -> DataFrame:
+def classify(records: DataFrame, max_bytes: int | None) -> DataFrame:
     """Every input row with its ``outcome``, ``error``, ``out_key`` and ``out_value``.
 
     ``max_bytes`` is the output topic's record size limit; None disables the
@@ -97,17 +99,23 @@ def classify(records: DataFrame, max_bytes: int | Column | None) -> DataFrame:
     ``out_value`` is the encoded output value of rows that would be written.
     """
     decoded = decode_records(records, DELIVERY_SCHEMA)
+    steps, new_key, out_value, kept_value = _classify_expressions(max_bytes)
+    keyed = decoded.withColumns({"out_key": new_key, "out_value": out_value})
+    return settle(keyed, steps).withColumn("out_value", kept_value)
+
+
+@per_context
+def _classify_expressions(max_bytes: int | None) -> tuple:
     steps, new_key = delivery_steps(max_bytes)
     # Only rows that pass every processing step are encoded.
     would_keep = F.col("out_key").isNotNull() & (F.col("payload.numberOfTires") >= MIN_TIRES)
-    keyed = decoded.withColumn("out_key", new_key).withColumn(
-        "out_value", F.when(would_keep, output_value(PAYLOAD_FIELDS))
-    )
-    settled = settle(keyed, steps)
-    return settled.withColumn("out_value", F.when(F.col("outcome") == F.lit(KEPT), F.col("out_value")))
+    out_value = F.when(would_keep, output_value(PAYLOAD_FIELDS))
+    kept_value = F.when(F.col("outcome") == F.lit(KEPT), F.col("out_value"))
+    return steps, new_key, out_value, kept_value
 
 
 # Ordered routing rules of the delivery job; the first match wins.
+@per_context
 def delivery_rules() -> RoutingRules:
     return RoutingRules(
         rules=[

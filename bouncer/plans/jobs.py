@@ -26,6 +26,14 @@ from bouncer.operators.flight import FAILED
 from bouncer.operators.records import dead_letters, output_records, raw_failures
 from bouncer.operators.routing import PerPhase, Policy, Recoverer, route
 from bouncer.plans import delivery
+from bouncer.plans.delivery import (
+    DEFAULT_DLQ_TOPIC,
+    INVALID_DELIVERY,
+    INVALID_DELIVERY_DLQ_TOPIC,
+    NULL_TIRES_DLQ_TOPIC,
+    SELECT_KEY_DLQ_TOPIC,
+    SELECT_KEY_STAGE,
+)
 from bouncer.plans.workspace import run_folder
 from bouncer.sources.envelopes import read_envelopes, read_table, table_path
 from bouncer.sources.sinks import FileRecordSink, OutcomeLog, RawBytesPublisher
@@ -181,15 +189,18 @@ def mixed_phase_policies(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_rules_as_function(record: dict) -> tuple:
     """The delivery routing rules written as a plain Python function of a
-    failed record; an example of a user-written destination function."""
+    failed record; an example of a user-written destination function.
+
+    It refers only to plain constants, so that it pickles small when shipped
+    to executors."""
     payload = record.get("payload")
     if payload is not None and payload.get("numberOfTires") is None:
-        return delivery.NULL_TIRES_DLQ_TOPIC, -1
-    if record.get("error_class") == delivery.INVALID_DELIVERY:
-        return delivery.INVALID_DELIVERY_DLQ_TOPIC, -1
-    if record.get("stage") == delivery.SELECT_KEY_STAGE:
-        return delivery.SELECT_KEY_DLQ_TOPIC, -1
-    return delivery.DEFAULT_DLQ_TOPIC, 0
+        return NULL_TIRES_DLQ_TOPIC, -1
+    if record.get("error_class") == INVALID_DELIVERY:
+        return INVALID_DELIVERY_DLQ_TOPIC, -1
+    if record.get("stage") == SELECT_KEY_STAGE:
+        return SELECT_KEY_DLQ_TOPIC, -1
+    return DEFAULT_DLQ_TOPIC, 0
 
 
 def route_custom_function(spark: SparkSession, folder: str, fn: Callable[[dict], tuple] = delivery_rules_as_function) -> DataFrame:

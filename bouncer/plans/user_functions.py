@@ -23,6 +23,7 @@ from bouncer.operators.guarded import guard_column, guarded_key, guarded_predica
 from bouncer.operators.records import output_value
 from bouncer.operators.routing import Recoverer, route
 from bouncer.plans import delivery
+from bouncer.plans.delivery import MIN_TIRES, NEGATIVE_TIRES_MESSAGE
 from bouncer.plans.jobs import JobSinks, booking_records, output_limit, run_delivery_job
 from bouncer.plans.workspace import run_folder
 from bouncer.sources.envelopes import POSITION
@@ -33,6 +34,10 @@ class InvalidDelivery(ValueError):
     """Raised by the user predicate for a negative tire count."""
 
 
+# The user functions below refer only to plain constants, so that they
+# pickle small when shipped to executors.
+
+
 def delivery_key(payload: dict) -> str:
     """User key mapper: delivery id then truck id (raises on a missing one)."""
     return payload["deliveryId"] + payload["truckId"]
@@ -43,8 +48,8 @@ def enough_tires(payload: dict) -> bool:
     missing or negative count)."""
     tires = payload["numberOfTires"]
     if tires < 0:
-        raise InvalidDelivery(delivery.NEGATIVE_TIRES_MESSAGE)
-    return tires >= delivery.MIN_TIRES
+        raise InvalidDelivery(NEGATIVE_TIRES_MESSAGE)
+    return tires >= MIN_TIRES
 
 
 def classify_with_functions(records: DataFrame, key_fn, predicate_fn, max_bytes) -> DataFrame:

@@ -154,3 +154,35 @@ def test_dead_letter_envelopes(spark, sf001, rows):
         extra = {h.key: h.value for h in x.headers[len(source_headers):]}
         assert extra["dlq.source.offset"] == str(r["offset"]).encode()
         assert extra["dlq.error.class"] == r["cls"].encode()
+
+
+def test_kept_deliveries_upsert(spark, sf001, rows):
+    from pyspark.sql import functions as F
+
+    from bouncer.plans import upsert
+    from bouncer.plans.jobs import booking_records
+    from bouncer.plans.workspace import run_folder
+
+    exp = {}
+    for r in rows:
+        if r["outcome"] != "kept":
+            continue
+        cand = (brute.as_utc(r["timestamp"]), r["partition"], r["offset"])
+        if r["out_key"] not in exp or cand > exp[r["out_key"]][0]:
+            exp[r["out_key"]] = (cand, r)
+    got = {x.out_key: x for x in upsert.kept_deliveries_upsert(spark, sf001).collect()}
+    assert set(got) == set(exp)
+    for k, (cand, r) in exp.items():
+        x = got[k]
+        assert (brute.as_utc(x.source_timestamp), x.source_partition, x.source_offset) == cand
+        assert (x.deliveryId, x.truckId, x.numberOfTires, x.destination) == tuple(r["payload"][f] for f in model.FIELDS)
+
+    # Merging in two parts, then everything again, leaves the same table.
+    table = upsert.CompactedTable(f"{run_folder(spark, 'test-upsert')}/table")
+    kept = upsert.kept_deliveries(booking_records(spark, sf001), brute.output_limit(sf001))
+    table.merge(spark, kept.where(F.col("source_partition") % 2 == 1))
+    table.merge(spark, kept.where(F.col("source_partition") % 2 == 0))
+    first = sorted(map(tuple, table.read(spark).select(*upsert.UPSERT_COLUMNS).collect()))
+    table.merge(spark, kept)
+    again = sorted(map(tuple, table.read(spark).select(*upsert.UPSERT_COLUMNS).collect()))
+    assert first == again == sorted(map(tuple, (got[k] for k in got)))
