@@ -207,3 +207,18 @@ def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
         F.col("offset").alias("source_offset"),
         *delivery.RESULT_COLUMNS[3:],
     )
+
+
+def replay_effect_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of a replay: per original error class of the deduplicated dead
+    letters, how many would now be kept, dropped or fail again, and where.
+    Nothing is written."""
+    rows = delivery.run_rows(
+        replay_input(spark, folder),
+        delivery.delivery_rules(),
+        output_limit(spark, folder),
+        [header_text(F.col("headers"), H_CLASS).alias("original_error_class")],
+    )
+    return rows.groupBy("original_error_class", "outcome", "error_class", "dlq_topic").agg(
+        F.count(F.lit(1)).alias("records")
+    )

@@ -52,7 +52,7 @@ def consumer_lag_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     commits = latest_commits(read_table(spark, folder, "consumer_offsets")).drop("commit_ts")
     positions = booking_records(spark, folder).select(*POSITION).distinct()
     ends = positions.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
-    commits = commits.persist()
+    commits = commits.checkpoint()
     n = commits.count()
     behind = (
         join_small(positions, commits, PARTITION, "inner", n)
@@ -77,15 +77,27 @@ def first_offset_at(records: DataFrame, when, name: str) -> DataFrame:
     return records.where(F.col("timestamp") >= when).groupBy(*PARTITION).agg(F.min("offset").alias(name))
 
 
-def _bounded(records: DataFrame, bounds: DataFrame, how: str) -> DataFrame:
-    bounds = bounds.persist()
-    return join_small(records, bounds, PARTITION, how, bounds.count())
+def _bounded(records: DataFrame, bounds: DataFrame, how: str, start: str | None = None) -> DataFrame:
+    """Join per-partition ``bounds`` (one row per source partition) to the records.
+
+    The bounds are cut from their lineage with ``checkpoint()`` into the
+    shared checkpoint folder, counted and broadcast under the row bound.
+    With ``start`` naming the bounds' start column, the lowest start offset
+    (one value) also filters the scan, so Parquet skips row groups below it.
+    """
+    bounds = bounds.checkpoint()
+    n = bounds.count()
+    if start is not None and how == "inner":
+        low = bounds.agg(F.min(start)).collect()[0][0]
+        if low is not None:
+            records = records.where(F.col("offset") >= F.lit(int(low)))
+    return join_small(records, bounds, PARTITION, how, n)
 
 
 def slice_from(records: DataFrame, start: str) -> DataFrame:
     """Records at or above each partition's first offset at or after ``start``."""
     starts = first_offset_at(records, utc_timestamp(start), "start_offset")
-    joined = _bounded(records, starts, "inner")
+    joined = _bounded(records, starts, "inner", "start_offset")
     return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
@@ -94,7 +106,7 @@ def slice_between(records: DataFrame, start: str, until: str) -> DataFrame:
     starts = first_offset_at(records, utc_timestamp(start), "start_offset")
     ends = first_offset_at(records, utc_timestamp(until), "end_offset")
     bounds = starts.join(ends, PARTITION, "left")
-    joined = _bounded(records, bounds, "inner")
+    joined = _bounded(records, bounds, "inner", "start_offset")
     keep = (F.col("offset") >= F.col("start_offset")) & (F.col("end_offset").isNull() | (F.col("offset") < F.col("end_offset")))
     return joined.where(keep).drop("start_offset", "end_offset")
 

@@ -76,8 +76,11 @@ def failure_rate_by_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_failure_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Per source partition: the lowest failing offset, that record's error and
-    how many records were kept before it (where a fail-stop run stops)."""
-    rows = routed_rows(spark, folder)
+    how many records were kept before it (where a fail-stop run stops).
+
+    The narrow per-record rows are used three times, so they are written once
+    to the checkpoint folder (``checkpoint()``) and read back."""
+    rows = routed_rows(spark, folder).select("topic", "partition", "offset", "outcome", "error_phase", "error_class").checkpoint()
     failed = rows.where(F.col("outcome") == F.lit(FAILED))
     stops = failed.groupBy("topic", "partition").agg(F.min("offset").alias("stop_offset"))
     first = join_small(

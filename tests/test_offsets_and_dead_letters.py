@@ -230,3 +230,19 @@ def test_fail_stop_raises_with_positions(spark, sf001):
     with pytest.raises(fail_stop.DeliveryStopped) as second:
         fail_stop.run_fail_stop(spark, booking_records(spark, sf001), brute.output_limit(sf001), JobSinks.under(root), commits, 1, root)
     assert second.value.stops == first.value.stops
+
+
+def test_replay_effect_summary(spark, folder):
+    rows = brute.distinct(brute.load(folder, "dead_letter_landing"))
+    limit = brute.output_limit(folder)
+    best = {}
+    for ts, part, off, r, src in _kept_dead_letters(rows):
+        ident = src if None not in src else (r["topic"], r["partition"], r["offset"])
+        if ident not in best or (ts, part, off) < best[ident][:3]:
+            best[ident] = (ts, part, off, r)
+    exp = collections.Counter()
+    for _, _, _, r in best.values():
+        res = model.classify(r["value"], limit)
+        exp[(_inspect(r)["error_class"], res["outcome"], res["cls"], model.route_rules(res)[0])] += 1
+    got = {tuple(x)[:4]: x.records for x in dead_letters.replay_effect_summary(spark, folder).collect()}
+    assert got == dict(exp)
