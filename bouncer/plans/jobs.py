@@ -86,11 +86,34 @@ def write_failures(routed: DataFrame, batch_id, policy: Policy, sinks: JobSinks)
     sinks.topics.write(dead_letters(rest), batch_id)
 
 
+def slim_for_writes(routed: DataFrame) -> DataFrame:
+    """Only what the writes need: raw bytes for failed rows, the encoded output
+    for kept rows, and the narrow outcome columns for every row. Dropped rows
+    keep no bytes at all, so persisting a batch costs far less than its input."""
+    failed = F.col("outcome") == F.lit(FAILED)
+    written = F.col("outcome") != F.lit("dropped")
+    return routed.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        F.when(failed, F.col("key")).alias("key"),
+        F.when(failed, F.col("value")).alias("value"),
+        F.when(written, F.col("headers")).alias("headers"),
+        "outcome",
+        "error",
+        "out_key",
+        "out_value",
+        "dlq_topic",
+        "dlq_partition",
+    )
+
+
 def write_batch(routed: DataFrame, batch_id, policy: Policy, sinks: JobSinks) -> None:
     """Write one routed batch: failures first, then kept records, then the log."""
     if not policy.routes:
         raise ValueError("fail-stop runs go through bouncer.plans.fail_stop")
-    cached = routed.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = slim_for_writes(routed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_failures(cached, batch_id, policy, sinks)
         sinks.topics.write(output_records(cached, sinks.output_topic), batch_id)

@@ -21,7 +21,7 @@ from bouncer.operators.decode import decode_failure, decode_records
 from bouncer.operators.flight import KEPT, settle
 from bouncer.operators.guarded import guard_column, guarded_key, guarded_predicate
 from bouncer.operators.records import output_value
-from bouncer.operators.routing import Recoverer, route
+from bouncer.operators.routing import Recoverer
 from bouncer.plans import delivery
 from bouncer.plans.delivery import MIN_TIRES, NEGATIVE_TIRES_MESSAGE
 from bouncer.plans.jobs import JobSinks, booking_records, output_limit, run_delivery_job

@@ -30,7 +30,15 @@ from bouncer.operators.records import output_records
 from bouncer.operators.routing import Policy, route
 from bouncer.plans import delivery
 from bouncer.plans.fail_stop import DeliveryStopped
-from bouncer.plans.jobs import JobSinks, booking_records, output_limit, recoverer_for, write_batch, write_failures
+from bouncer.plans.jobs import (
+    JobSinks,
+    booking_records,
+    output_limit,
+    recoverer_for,
+    slim_for_writes,
+    write_batch,
+    write_failures,
+)
 from bouncer.plans.reports import GROUP_COLUMNS
 from bouncer.plans.workspace import run_folder
 from bouncer.sources.envelopes import POSITION, land_as_files, read_envelope_stream
@@ -106,7 +114,7 @@ def delivery_batches(
         if between_writes is None:
             write_batch(routed, batch_id, policy, sinks)
             return
-        cached = routed.persist()
+        cached = slim_for_writes(routed).persist()
         try:
             write_failures(cached, batch_id, policy, sinks)
             between_writes(batch_id)
