@@ -58,6 +58,8 @@ _PARSE_OPTIONS = {
     "allowNumericLeadingZeros": "false",
 }
 
+_PARSE_OPTIONS_NO_CORRUPT = {k: v for k, v in _PARSE_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+
 SUPPORTED_TYPES = (StringType(), IntegerType(), LongType(), BooleanType(), DoubleType())
 
 
@@ -149,6 +151,16 @@ def variant_column(text: Column, typed: Column, schema: StructType) -> Column:
     return F.when(needs_variant(typed, schema), parse_object(text, schema))
 
 
+def valid_json_root(text: Column, first_char: Column) -> Column:
+    """TRUE when ``text`` is one valid JSON value (trailing text ignored).
+
+    ``try_parse_json`` rejects an object with a repeated key, which JSON
+    allows, so an array root is also accepted when a strict parse into an
+    array of (raw text) elements succeeds; that parse does not look at keys."""
+    as_array = F.from_json(text, "array<string>", _PARSE_OPTIONS_NO_CORRUPT)
+    return F.try_parse_json(text).isNotNull() | ((first_char == F.lit("[")) & as_array.isNotNull())
+
+
 def status_columns(value: Column, text: Column, typed: Column, parsed: Column, schema: StructType) -> dict[str, Column]:
     """Status, failure reason and typed payload from the materialised parses.
 
@@ -165,7 +177,7 @@ def status_columns(value: Column, text: Column, typed: Column, parsed: Column, s
         wrong_type = wrong_type | F.coalesce(field_problem(parsed.getField(f.name), f.dataType), F.lit(False))
     wrong_type = rechecked & wrong_type
     first_char = F.regexp_extract(text, _FIRST_CHAR, 1)
-    not_object = (first_char != F.lit("{")) & F.try_parse_json(text).isNotNull()
+    not_object = (first_char != F.lit("{")) & valid_json_root(text, first_char)
 
     reason = (
         F.when(is_tombstone, F.lit(None).cast("string"))

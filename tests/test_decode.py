@@ -78,4 +78,5 @@ def test_each_parse_appears_once_in_the_plan(spark, sf001):
     df = spark.read.parquet(f"{sf001}/booking_records.parquet")
     out = decode_records(df, DELIVERY_SCHEMA).where(F.col("payload.numberOfTires") > 10)
     plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 2
+    assert plan.count("from_json(StructField(deliveryId,StringType") == 1
+    assert plan.count("from_json(StructField(deliveryId,VariantType") == 1

@@ -24,7 +24,9 @@ def test_per_record_pipeline_has_no_shuffle_and_no_python(spark, sf001):
     text = plan_text(routed.where(F.col("outcome") == F.lit("failed")))
     assert "Exchange" not in text
     assert "EvalPython" not in text
-    assert optimized_text(routed.where(F.col("outcome") == F.lit("kept"))).count("from_json") == 2
+    optimized = optimized_text(routed.where(F.col("outcome") == F.lit("kept")))
+    assert optimized.count("from_json(StructField(deliveryId,StringType") == 1
+    assert optimized.count("from_json(StructField(deliveryId,VariantType") == 1
 
 
 def test_reports_shuffle_only_narrow_rows(spark, sf001):
