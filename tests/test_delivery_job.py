@@ -43,7 +43,7 @@ def run(spark, values, policy=None, max_bytes=2048, keys=None):
 
 
 # Four valid deliveries; two have too few tires.
-F1 = [
+VALID_DELIVERIES = [
     delivery_json("DEL001", "TRK001", 18, "Bordeaux"),
     delivery_json("DEL002", "TRK002", 7, "Paris"),
     delivery_json("DEL003", "TRK003", 10, "Lyon"),
@@ -52,7 +52,7 @@ F1 = [
 
 
 def test_valid_records_are_rekeyed_and_filtered(spark):
-    out = run(spark, F1)
+    out = run(spark, VALID_DELIVERIES)
     assert [out[i].outcome for i in range(4)] == ["kept", "dropped", "kept", "dropped"]
     assert out[0].out_key == "DEL001TRK001"
     assert out[2].out_key == "DEL003TRK003"
@@ -69,7 +69,7 @@ def test_valid_records_are_rekeyed_and_filtered(spark):
 )
 def test_one_invalid_record(spark, policy_name, topic, partition):
     policy = getattr(delivery, policy_name)()
-    values = list(F1)
+    values = list(VALID_DELIVERIES)
     values[1] = delivery_json("DEL002", "TRK002", -3, "Paris")
     out = run(spark, values, policy, keys=["DEL001", "DEL002", "DEL003", "DEL004"])
     assert [out[i].outcome for i in range(4)] == ["kept", "failed", "kept", "dropped"]
@@ -82,7 +82,7 @@ def test_one_invalid_record(spark, policy_name, topic, partition):
 
 
 def test_dead_letter_keeps_the_source_key_and_bytes(spark):
-    values = list(F1)
+    values = list(VALID_DELIVERIES)
     values[1] = delivery_json("DEL002", "TRK002", -3, "Paris")
     df = envelopes(spark, values, ["DEL001", "DEL002", "DEL003", "DEL004"])
     routed = route(delivery.classify(df, 2048), delivery.delivery_rules())
