@@ -54,11 +54,15 @@ class KafkaRecordSink:
     bootstrap: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, records: DataFrame, batch_id) -> None:
-        # A NULL partition lets the producer choose, so the column can always be sent.
-        cols = ["topic", "partition", "key", "value", "headers"]
+    @staticmethod
+    def frame(records: DataFrame) -> DataFrame:
+        """The rows as Spark's Kafka writer reads them, in source order within
+        each task. A NULL partition lets the producer choose."""
         out = records.sortWithinPartitions("source_topic", "source_partition", "source_offset")
-        writer = out.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap)
+        return out.select("topic", "partition", "key", "value", "headers")
+
+    def write(self, records: DataFrame, batch_id) -> None:
+        writer = self.frame(records).write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap)
         for k, v in self.options.items():
             writer = writer.option(k, v)
         writer.save()

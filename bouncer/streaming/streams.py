@@ -127,6 +127,19 @@ def delivery_batches(
     return process
 
 
+def run_delivery_stream(
+    stream: DataFrame,
+    policy: Policy,
+    max_bytes,
+    sinks: JobSinks,
+    settings: StreamSettings,
+    between_writes: Callable[[int], None] | None = None,
+) -> None:
+    """Run the delivery job over any streaming DataFrame of envelope rows
+    (a file stream, or :func:`bouncer.sources.envelopes.read_kafka`)."""
+    run_stream(new_positions(stream), settings, delivery_batches(policy, max_bytes, sinks, between_writes))
+
+
 def start_delivery_stream(
     spark: SparkSession,
     source_folder: str,
@@ -137,8 +150,8 @@ def start_delivery_stream(
     between_writes: Callable[[int], None] | None = None,
 ) -> None:
     """Run the delivery job over a folder of envelope files read as a stream."""
-    stream = new_positions(read_envelope_stream(spark, source_folder, settings.max_files_per_trigger))
-    run_stream(stream, settings, delivery_batches(policy, max_bytes, sinks, between_writes))
+    stream = read_envelope_stream(spark, source_folder, settings.max_files_per_trigger)
+    run_delivery_stream(stream, policy, max_bytes, sinks, settings, between_writes)
 
 
 # ------------------------------------------------------------ named streams
