@@ -67,7 +67,8 @@ def _recoverer_groups(policy: Policy) -> list[tuple[Callable, list[str] | None]]
 
 
 def write_failures(routed: DataFrame, batch_id, policy: Policy, sinks: JobSinks) -> None:
-    """Write every failed row where the policy sends it."""
+    """Write every failed row where the policy sends it; ``routed`` holds one
+    row per position (see :func:`distinct_for_writes`)."""
     failed = routed.where(F.col("outcome") == F.lit(FAILED))
     recovered_phases: list[str] = []
     everything_recovered = False
@@ -83,7 +84,7 @@ def write_failures(routed: DataFrame, batch_id, policy: Policy, sinks: JobSinks)
     if everything_recovered:
         return
     rest = failed.where(~F.col("error.phase").isin(recovered_phases)) if recovered_phases else failed
-    sinks.topics.write(dead_letters(rest), batch_id)
+    sinks.topics.write(dead_letters(rest), batch_id, distinct=False)
 
 
 def slim_for_writes(routed: DataFrame) -> DataFrame:
@@ -109,16 +110,26 @@ def slim_for_writes(routed: DataFrame) -> DataFrame:
     )
 
 
+def distinct_for_writes(routed: DataFrame) -> DataFrame:
+    """:func:`slim_for_writes`, one row per position.
+
+    Copies of a record are equal, so their slim rows are equal and ``distinct``
+    keeps one. It is done once here, before the batch is persisted, rather
+    than once per write: one shuffle of slim rows, or none when the input is
+    already hash-partitioned by position."""
+    return slim_for_writes(routed).distinct()
+
+
 def write_batch(routed: DataFrame, batch_id, policy: Policy, sinks: JobSinks) -> None:
     """Write one routed batch: failures first, then kept records, then the log."""
     if not policy.routes:
         raise ValueError("fail-stop runs go through bouncer.plans.fail_stop")
-    cached = slim_for_writes(routed).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = distinct_for_writes(routed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_failures(cached, batch_id, policy, sinks)
-        sinks.topics.write(output_records(cached, sinks.output_topic), batch_id)
+        sinks.topics.write(output_records(cached, sinks.output_topic), batch_id, distinct=False)
         if sinks.outcomes is not None:
-            sinks.outcomes.write(delivery.result_columns(cached).distinct(), batch_id)
+            sinks.outcomes.write(delivery.result_columns(cached), batch_id)
     finally:
         cached.unpersist()
 

@@ -33,8 +33,13 @@ class FileRecordSink:
     root: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, records: DataFrame, batch_id) -> None:
-        out = records.select(*RECORD_COLUMNS).distinct().withColumn("batch", _batch_col(batch_id))
+    def write(self, records: DataFrame, batch_id, distinct: bool = True) -> None:
+        """Write ``records`` as batch ``batch_id``; ``distinct=False`` when the
+        caller has already removed repeated records."""
+        out = records.select(*RECORD_COLUMNS)
+        if distinct:
+            out = out.distinct()
+        out = out.withColumn("batch", _batch_col(batch_id))
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         for k, v in self.options.items():
             writer = writer.option(k, v)
@@ -80,7 +85,10 @@ class RawBytesPublisher:
     sink: FileRecordSink | KafkaRecordSink
 
     def __call__(self, failed_records: DataFrame, batch_id) -> None:
-        self.sink.write(failed_records, batch_id)
+        if isinstance(self.sink, FileRecordSink):
+            self.sink.write(failed_records, batch_id, distinct=False)
+        else:
+            self.sink.write(failed_records, batch_id)
 
 
 @dataclass

@@ -35,7 +35,7 @@ from bouncer.plans.jobs import (
     booking_records,
     output_limit,
     recoverer_for,
-    slim_for_writes,
+    distinct_for_writes,
     write_batch,
     write_failures,
 )
@@ -114,13 +114,13 @@ def delivery_batches(
         if between_writes is None:
             write_batch(routed, batch_id, policy, sinks)
             return
-        cached = slim_for_writes(routed).persist()
+        cached = distinct_for_writes(routed).persist()
         try:
             write_failures(cached, batch_id, policy, sinks)
             between_writes(batch_id)
-            sinks.topics.write(output_records(cached, sinks.output_topic), batch_id)
+            sinks.topics.write(output_records(cached, sinks.output_topic), batch_id, distinct=False)
             if sinks.outcomes is not None:
-                sinks.outcomes.write(delivery.result_columns(cached).distinct(), batch_id)
+                sinks.outcomes.write(delivery.result_columns(cached), batch_id)
         finally:
             cached.unpersist()
 
