@@ -23,6 +23,12 @@ def test_routed_stream_equals_batch(spark, sf001, batch_rows):
     assert as_map(streams.routed_delivery_stream(spark, sf001).collect()) == batch_rows
 
 
+def test_routed_stream_equals_batch_on_odd_rows(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    batch = as_map(jobs.routed_delivery_job(spark, folder).collect())
+    assert as_map(streams.routed_delivery_stream(spark, folder).collect()) == batch
+
+
 def test_fixed_and_recoverer_streams_equal_batch(spark, sf001):
     fixed = as_map(jobs.fixed_topic_delivery_job(spark, sf001).collect())
     assert as_map(streams.fixed_topic_delivery_stream(spark, sf001).collect()) == fixed
