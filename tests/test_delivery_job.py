@@ -256,3 +256,31 @@ def test_guarded_functions_fail_only_their_own_rows(spark, sf001):
             assert r.error_class in ("TypeError", "InvalidDelivery", "NULL_FIELD")
         if r.outcome == "kept":
             assert r.out_key == exp[k][1]
+
+
+def test_column_route_and_per_phase_fallback(spark, sf001):
+    from bouncer.operators.routing import ColumnRoute, FixedTopic, PerPhase, destination
+
+    def by_class(error, payload, envelope):
+        return destination(F.concat(F.lit("dlq-"), F.lower(error.getField("class"))), F.lit(-1))
+
+    records = jobs.booking_records(spark, sf001)
+    rows = delivery.run_rows(records, ColumnRoute(by_class), 2048).collect()
+    for r in rows:
+        if r.outcome == "failed":
+            assert (r.dlq_topic, r.dlq_partition) == ("dlq-" + r.error_class.lower(), None)
+        else:
+            assert r.dlq_topic is None
+    mixed = PerPhase({"deserialization": FixedTopic("bad-json")}, default=FixedTopic("other", 3))
+    for r in delivery.run_rows(records, mixed, 2048).collect():
+        if r.outcome == "failed":
+            exp = ("bad-json", None) if r.error_phase == "deserialization" else ("other", 3)
+            assert (r.dlq_topic, r.dlq_partition) == exp
+
+
+def test_fail_stop_policy_is_not_written_as_routed(spark, sf001):
+    from bouncer.operators.routing import FailStop
+
+    root = run_folder(spark, "test-fail-stop-policy")
+    with pytest.raises(ValueError):
+        jobs.run_delivery_job(jobs.booking_records(spark, sf001), FailStop(), 2048, jobs.JobSinks.under(root))
