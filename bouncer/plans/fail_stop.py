@@ -25,7 +25,8 @@ from bouncer.operators.flight import FAILED, KEPT
 from bouncer.operators.ordered import join_small, prefix_aggregate
 from bouncer.operators.records import output_records
 from bouncer.plans import delivery
-from bouncer.plans.jobs import JobSinks, booking_records, output_limit
+from bouncer.operators.routing import FailStop, route
+from bouncer.plans.jobs import JobSinks, booking_records, distinct_for_writes, output_limit
 from bouncer.plans.workspace import run_folder
 from bouncer.sources.envelopes import POSITION
 
@@ -89,7 +90,8 @@ def run_fail_stop(
     """One fail-stop run; raises :class:`DeliveryStopped` when a partition stopped."""
     starts = commits.latest(spark)
     todo = resume_from(records, starts)
-    classified = delivery.classify(todo, max_bytes).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = route(delivery.classify(todo, max_bytes), FailStop())
+    classified = distinct_for_writes(routed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stops_path = f"{work_root}/stops/run={int(run_id)}"
         (
@@ -104,7 +106,7 @@ def run_fail_stop(
         kept = join_small(
             classified.where(F.col("outcome") == F.lit(KEPT)), stops, POSITION_KEYS, "left", len(stop_rows)
         ).where(F.col("stop_offset").isNull() | (F.col("offset") < F.col("stop_offset")))
-        sinks.topics.write(output_records(kept, sinks.output_topic), run_id)
+        sinks.topics.write(output_records(kept, sinks.output_topic), run_id, distinct=False)
         ends = classified.groupBy(*POSITION_KEYS).agg((F.max("offset") + 1).alias("end_offset"))
         next_offsets = join_small(ends, stops, POSITION_KEYS, "left", len(stop_rows)).select(
             *POSITION_KEYS, F.coalesce("stop_offset", "end_offset").alias("next_offset")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from bouncer.operators.flight import FAILED, KEPT
 from bouncer.operators.ordered import join_small
 from bouncer.operators.records import output_records
-from bouncer.operators.routing import Policy, route
+from bouncer.operators.routing import FailStop, Policy, route
 from bouncer.plans import delivery
 from bouncer.plans.fail_stop import DeliveryStopped
 from bouncer.plans.jobs import (
@@ -322,7 +322,7 @@ def fail_stop_batches(max_bytes, sinks: JobSinks) -> Callable[[DataFrame, int],
     below each partition's first failure in the batch, then stop the query."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = delivery.classify(batch, max_bytes).persist()
+        classified = distinct_for_writes(route(delivery.classify(batch, max_bytes), FailStop())).persist()
         try:
             stops = (
                 classified.where(F.col("outcome") == F.lit(FAILED))
@@ -334,7 +334,7 @@ def fail_stop_batches(max_bytes, sinks: JobSinks) -> Callable[[DataFrame, int],
             kept = join_small(
                 classified.where(F.col("outcome") == F.lit(KEPT)), stops, ["topic", "partition"], "left", len(stop_rows)
             ).where(F.col("stop_offset").isNull() | (F.col("offset") < F.col("stop_offset")))
-            sinks.topics.write(output_records(kept, sinks.output_topic), batch_id)
+            sinks.topics.write(output_records(kept, sinks.output_topic), batch_id, distinct=False)
             stops.unpersist()
         finally:
             classified.unpersist()
