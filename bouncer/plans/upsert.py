@@ -101,3 +101,24 @@ def kept_deliveries_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = CompactedTable(f"{run_folder(spark, 'kept-deliveries-upsert')}/table")
     table.merge(spark, kept_deliveries(booking_records(spark, folder), output_limit(spark, folder)))
     return table.read(spark).select(*UPSERT_COLUMNS)
+
+
+def compacted_output_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept records whose new key repeats on the (compacted) output topic: per
+    such key, how many records share it and which one a compacted consumer
+    keeps (greatest source timestamp, then partition, then offset).
+
+    The count (partial aggregation) and the winner (one row per key and map
+    task before the shuffle) are each computed per key, and only those
+    one-row-per-key results are joined, so a key shared by a large share of
+    the records never meets a skewed join."""
+    kept = kept_deliveries(booking_records(spark, folder), output_limit(spark, folder)).distinct()
+    counts = kept.groupBy("out_key").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") > 1)
+    winners = newest_per_key(kept, "out_key", ["source_timestamp", "source_partition", "source_offset"])
+    return winners.join(counts, "out_key", "inner").select(
+        "out_key",
+        "records",
+        F.col("source_partition").alias("winner_partition"),
+        F.col("source_offset").alias("winner_offset"),
+        F.col("source_timestamp").alias("winner_timestamp"),
+    )

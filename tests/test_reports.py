@@ -186,3 +186,18 @@ def test_kept_deliveries_upsert(spark, sf001, rows):
     table.merge(spark, kept)
     again = sorted(map(tuple, table.read(spark).select(*upsert.UPSERT_COLUMNS).collect()))
     assert first == again == sorted(map(tuple, (got[k] for k in got)))
+
+
+def test_compacted_output_conflicts(spark, sf001, rows):
+    from bouncer.plans import upsert
+
+    groups = collections.defaultdict(list)
+    for r in rows:
+        if r["outcome"] == "kept":
+            groups[r["out_key"]].append((brute.as_utc(r["timestamp"]), r["partition"], r["offset"]))
+    exp = {k: (len(v), max(v)) for k, v in groups.items() if len(v) > 1}
+    got = {
+        x.out_key: (x.records, (brute.as_utc(x.winner_timestamp), x.winner_partition, x.winner_offset))
+        for x in upsert.compacted_output_conflicts(spark, sf001).collect()
+    }
+    assert got == exp
