@@ -15,13 +15,14 @@ from pyspark import SparkContext
 
 
 def per_context(fn: Callable) -> Callable:
-    """Cache ``fn``'s result per active SparkContext and (hashable) arguments."""
+    """Cache ``fn``'s result per Spark application and (hashable) arguments."""
     cache: dict = {}
 
     @functools.wraps(fn)
     def wrapper(*args, **kwargs):
         sc = SparkContext._active_spark_context
-        key = (id(sc), args, tuple(sorted(kwargs.items())))
+        app = sc.applicationId if sc is not None else None
+        key = (app, args, tuple(sorted(kwargs.items())))
         if key not in cache:
             if len(cache) > 256:
                 cache.clear()
