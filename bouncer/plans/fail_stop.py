@@ -190,7 +190,7 @@ def failure_rounds(records: DataFrame, max_bytes) -> DataFrame:
 
 def fail_stop_skip_and_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Operate fail-stop by rounds until no failure is left; return the skipped
-    failures with their round. Kept records are written once, under their round."""
+    failures with their round. Kept records are written once."""
     root = run_folder(spark, "fail-stop-skip-and-resume")
     sinks = JobSinks.under(root)
     rounds = failure_rounds(booking_records(spark, folder), output_limit(spark, folder))
@@ -209,27 +209,9 @@ def fail_stop_skip_and_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_rounds(rounds: DataFrame, sinks: JobSinks) -> None:
-    """Kept records to the output topic, one batch folder per round."""
-    kept = rounds.where(F.col("outcome") == F.lit(KEPT))
-    records = kept.select(
-        F.lit(sinks.output_topic).alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.col("out_key").cast("binary").alias("key"),
-        F.col("out_value").alias("value"),
-        "headers",
-        "timestamp",
-        F.col("topic").alias("source_topic"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        F.lit(None).cast("string").alias("error_phase"),
-        F.lit(None).cast("string").alias("error_stage"),
-        F.lit(None).cast("string").alias("error_class"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.col("round").cast("string").alias("batch"),
-    )
-    (
-        records.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "batch")
-        .parquet(sinks.topics.root)
-    )
+    """Kept records of all rounds to the output topic, each exactly once.
+
+    They go to one batch folder: the number of rounds grows with the failures
+    in a partition, so a folder per round would scatter the output into that
+    many small files. The round of each skipped failure is in the skip log."""
+    sinks.topics.write(output_records(rounds, sinks.output_topic), "rounds", distinct=False)
