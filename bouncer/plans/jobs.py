@@ -84,7 +84,7 @@ def write_failures(routed: DataFrame, batch_id, policy: Policy, sinks: JobSinks)
     if everything_recovered:
         return
     rest = failed.where(~F.col("error.phase").isin(recovered_phases)) if recovered_phases else failed
-    sinks.topics.write(dead_letters(rest), batch_id, distinct=False)
+    sinks.topics.write(dead_letters(rest), batch_id, distinct=False, rebalance=True)
 
 
 def slim_for_writes(routed: DataFrame) -> DataFrame:

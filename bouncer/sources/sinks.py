@@ -33,13 +33,21 @@ class FileRecordSink:
     root: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, records: DataFrame, batch_id, distinct: bool = True) -> None:
+    def write(self, records: DataFrame, batch_id, distinct: bool = True, rebalance: bool = False) -> None:
         """Write ``records`` as batch ``batch_id``; ``distinct=False`` when the
-        caller has already removed repeated records."""
+        caller has already removed repeated records.
+
+        ``rebalance`` suits a small share of the rows spread over several
+        topics (dead letters): without it every write task leaves a small file
+        per topic; with it adaptive execution regroups the rows by topic into
+        files of the advisory partition size, splitting a topic that holds
+        most of them."""
         out = records.select(*RECORD_COLUMNS)
         if distinct:
             out = out.distinct()
         out = out.withColumn("batch", _batch_col(batch_id))
+        if rebalance:
+            out = out.hint("rebalance", "topic")
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         for k, v in self.options.items():
             writer = writer.option(k, v)
