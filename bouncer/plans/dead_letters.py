@@ -98,10 +98,9 @@ def dead_letter_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     bytes and headers unchanged, and return their positions."""
     root = run_folder(spark, "dead-letter-dedupe")
     kept = deduped(spark, folder)
-    kept.select("topic", "partition", "offset", "timestamp", "key", "value", "headers").write.partitionBy("topic").parquet(
-        f"{root}/deduped"
-    )
-    out = spark.read.parquet(f"{root}/deduped")
+    kept = kept.select("partition", "offset", "timestamp", "key", "value", "headers", "topic")
+    kept.write.partitionBy("topic").parquet(f"{root}/deduped")
+    out = spark.read.schema(", ".join(f"{c} {t}" for c, t in kept.dtypes)).parquet(f"{root}/deduped")
     return with_context(out).select(*POSITION, *SOURCE)
 
 

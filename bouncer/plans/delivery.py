@@ -61,6 +61,11 @@ DELIVERY_SCHEMA = StructType(
 )
 PAYLOAD_FIELDS = [f.name for f in DELIVERY_SCHEMA.fields]
 
+RESULT_SCHEMA = (
+    "topic string, partition int, offset bigint, outcome string, out_key string, error_phase string, "
+    "error_stage string, error_class string, dlq_topic string, dlq_partition int"
+)
+
 RESULT_COLUMNS = [
     "topic",
     "partition",

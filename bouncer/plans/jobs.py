@@ -49,7 +49,7 @@ class JobSinks:
 
     @classmethod
     def under(cls, root: str) -> "JobSinks":
-        return cls(FileRecordSink(f"{root}/topics"), OutcomeLog(f"{root}/outcomes"))
+        return cls(FileRecordSink(f"{root}/topics"), OutcomeLog(f"{root}/outcomes", delivery.RESULT_SCHEMA))
 
 
 def _recoverer_groups(policy: Policy) -> list[tuple[Callable, list[str] | None]]:

@@ -21,6 +21,15 @@ from pyspark.sql import functions as F
 
 from bouncer.operators.records import RECORD_COLUMNS
 
+# Schema of a record folder as read back: the record columns, the topic and
+# batch folders as columns.
+RECORD_READ_SCHEMA = (
+    "partition int, key binary, value binary, headers array<struct<key:string,value:binary>>, "
+    "timestamp timestamp, source_topic string, source_partition int, source_offset bigint, "
+    "error_phase string, error_stage string, error_class string, error_message string, "
+    "topic string, batch string"
+)
+
 
 def _batch_col(batch_id) -> F.Column:
     return F.lit(str(batch_id))
@@ -54,10 +63,12 @@ class FileRecordSink:
         writer.partitionBy("topic", "batch").parquet(self.root)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.root)
+        """Everything written, with its topic and batch (empty when nothing was)."""
+        return spark.read.schema(RECORD_READ_SCHEMA).parquet(self.root)
 
     def read_topic(self, spark: SparkSession, topic: str) -> DataFrame:
-        return spark.read.option("basePath", self.root).parquet(f"{self.root.rstrip('/')}/topic={topic}")
+        """One topic's records; the filter on the folder column prunes the others."""
+        return self.read(spark).where(F.col("topic") == F.lit(topic))
 
 
 @dataclass
@@ -101,9 +112,12 @@ class RawBytesPublisher:
 
 @dataclass
 class OutcomeLog:
-    """Per-batch log of every record's outcome and destination (no payload bytes)."""
+    """Per-batch log of every record's outcome and destination (no payload bytes).
+
+    ``schema`` (DDL, without the batch column) lets an empty log be read back."""
 
     root: str
+    schema: str | None = None
 
     def write(self, outcomes: DataFrame, batch_id) -> None:
         out = outcomes.withColumn("batch", _batch_col(batch_id))
@@ -115,7 +129,10 @@ class OutcomeLog:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.root).drop("batch")
+        reader = spark.read
+        if self.schema:
+            reader = reader.schema(f"{self.schema}, batch string")
+        return reader.parquet(self.root).drop("batch")
 
 
 @dataclass

@@ -246,3 +246,8 @@ def test_replay_effect_summary(spark, folder):
         exp[(_inspect(r)["error_class"], res["outcome"], res["cls"], model.route_rules(res)[0])] += 1
     got = {tuple(x)[:4]: x.records for x in dead_letters.replay_effect_summary(spark, folder).collect()}
     assert got == dict(exp)
+
+
+def test_slices_without_records_are_empty(spark, sf001):
+    assert offsets.replay_from_timestamp(spark, sf001, start="2030-01-01T00:00:00Z").count() == 0
+    assert offsets.backfill_time_range(spark, sf001, start="2020-01-01T00:00:00Z", until="2020-01-02T00:00:00Z").count() == 0
