@@ -61,7 +61,7 @@ class OffsetCommits:
     def latest(self, spark: SparkSession) -> DataFrame | None:
         """The latest committed next offset of every partition, or None."""
         try:
-            df = spark.read.parquet(self.root)
+            df = spark.read.schema("topic string, partition int, next_offset bigint, run int").parquet(self.root)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None

@@ -252,7 +252,8 @@ def stream_dedupe_positions(spark: SparkSession, folder: str) -> DataFrame:
         batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     run_stream(stream, settings, write)
-    return spark.read.parquet(target).drop("batch")
+    schema = ", ".join(f"{c} {t}" for c, t in stream.dtypes) + ", batch int"
+    return spark.read.schema(schema).parquet(target).drop("batch")
 
 
 def _routed_stream(spark: SparkSession, folder: str, root: str, settings: StreamSettings) -> DataFrame:
@@ -261,9 +262,13 @@ def _routed_stream(spark: SparkSession, folder: str, root: str, settings: Stream
     return route(delivery.classify(stream, output_limit(spark, folder)), delivery.delivery_rules())
 
 
-def _latest_updates(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """Final state of an update-mode aggregation: each key's last emitted row."""
-    updates = spark.read.parquet(target)
+def _latest_updates(spark: SparkSession, target: str, keys: list[str], emitted: DataFrame) -> DataFrame:
+    """Final state of an update-mode aggregation: each key's last emitted row.
+
+    ``emitted`` is the streaming aggregation, whose schema the written
+    updates have (plus the batch id)."""
+    schema = ", ".join(f"{c} {t}" for c, t in emitted.dtypes) + ", batch int"
+    updates = spark.read.schema(schema).parquet(target)
     values = [c for c in updates.columns if c not in keys and c != "batch"]
     latest = updates.groupBy(*[F.col(k) for k in keys]).agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("_v")
@@ -273,7 +278,7 @@ def _latest_updates(spark: SparkSession, target: str, keys: list[str]) -> DataFr
 
 def _update_writer(target: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{target}/batch={int(batch_id)}")
 
     return write
 
@@ -295,7 +300,7 @@ def stream_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     ).groupBy(*GROUP_COLUMNS).agg(F.count(F.lit(1)).alias("records"), F.sum("_size").cast("long").alias("value_bytes"))
     target = f"{root}/counts"
     run_stream(counts, settings, _update_writer(target), mode="update")
-    return _latest_updates(spark, target, GROUP_COLUMNS)
+    return _latest_updates(spark, target, GROUP_COLUMNS, counts)
 
 
 def stream_windowed_failures(spark: SparkSession, folder: str, minutes: int = 15) -> DataFrame:
@@ -312,7 +317,7 @@ def stream_windowed_failures(spark: SparkSession, folder: str, minutes: int = 15
     )
     target = f"{root}/windows"
     run_stream(failures, settings, _update_writer(target), mode="update")
-    return _latest_updates(spark, target, ["dlq_topic", "window_start"]).select(
+    return _latest_updates(spark, target, ["dlq_topic", "window_start"], failures).select(
         "dlq_topic", "window_start", "window_end", "failures"
     )
 
