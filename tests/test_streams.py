@@ -85,3 +85,22 @@ def test_stream_fail_stop_writes_only_records_before_a_stop(spark, sf001, batch_
     for r in rows:
         k = (r.topic, r.partition, r.offset)
         assert batch_rows[k][0] == "kept" and batch_rows[k][1] == r.out_key
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 5])
+def test_stream_agrees_with_batch_however_it_is_batched(spark, sf001, batch_rows, files_per_batch):
+    from bouncer.plans import delivery
+    from bouncer.plans.jobs import JobSinks, booking_records, output_limit
+    from bouncer.plans.workspace import run_folder
+    from bouncer.sources.envelopes import land_as_files
+
+    root = run_folder(spark, f"test-batching-{files_per_batch}")
+    source = land_as_files(booking_records(spark, sf001), f"{root}/landing", 5)
+    sinks = JobSinks.under(root)
+    settings = streams.StreamSettings(f"{root}/checkpoint", f"test_batching_{files_per_batch}", files_per_batch)
+    streams.start_delivery_stream(spark, source, delivery.delivery_rules(), output_limit(spark, sf001), sinks, settings)
+    got = as_map(sinks.outcomes.read(spark).select(*delivery.RESULT_COLUMNS).collect())
+    assert got == batch_rows
+    written = sinks.topics.read(spark).collect()
+    positions = [(r.source_topic, r.source_partition, r.source_offset) for r in written]
+    assert len(positions) == len(set(positions)) == sum(1 for v in batch_rows.values() if v[0] != "dropped")
