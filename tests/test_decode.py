@@ -80,3 +80,35 @@ def test_each_parse_appears_once_in_the_plan(spark, sf001):
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(deliveryId,StringType") == 1
     assert plan.count("from_json(StructField(deliveryId,VariantType") == 1
+
+
+def test_decode_other_field_types(spark):
+    from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+
+    schema = StructType(
+        [
+            StructField("id", LongType()),
+            StructField("ok", BooleanType()),
+            StructField("score", DoubleType()),
+            StructField("name", StringType()),
+        ]
+    )
+    # (value, status, reason, payload) written out by hand.
+    cases = [
+        (b'{"id":9007199254740993,"ok":true,"score":1,"name":"a"}', "decoded", None, (9007199254740993, True, 1.0, "a")),
+        (b'{"id":1,"ok":false,"score":2.5}', "decoded", None, (1, False, 2.5, None)),
+        (b'{"id":1.0}', "failed", "wrong_type", None),
+        (b'{"id":18446744073709551616}', "failed", "wrong_type", None),
+        (b'{"ok":"true"}', "failed", "wrong_type", None),
+        (b'{"ok":1}', "failed", "wrong_type", None),
+        (b'{"score":"1.5"}', "failed", "wrong_type", None),
+        (b'{"score":true}', "failed", "wrong_type", None),
+        (b'{"name":{"x":1}}', "failed", "wrong_type", None),
+        (b'{"id":null,"ok":null,"score":null,"name":null}', "decoded", None, (None, None, None, None)),
+        (b'{"id":"1","id":2}', "decoded", None, (2, None, None, None)),
+    ]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, value binary")
+    for r in decode_records(df, schema).orderBy("i").collect():
+        _, status, reason, payload = cases[r.i]
+        got = None if r.payload is None else tuple(r.payload)
+        assert (r.decode_status, r.decode_reason, got) == (status, reason, payload), cases[r.i][0]
