@@ -104,3 +104,12 @@ def test_stream_agrees_with_batch_however_it_is_batched(spark, sf001, batch_rows
     written = sinks.topics.read(spark).collect()
     positions = [(r.source_topic, r.source_partition, r.source_offset) for r in written]
     assert len(positions) == len(set(positions)) == sum(1 for v in batch_rows.values() if v[0] != "dropped")
+
+
+def test_restart_on_odd_rows(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    batch = as_map(jobs.routed_delivery_job(spark, folder).collect())
+    rows = streams.delivery_stream_restart(spark, folder).collect()
+    got = {(r.topic, r.partition, r.offset): (r.outcome, r.dlq_topic) for r in rows}
+    assert len(got) == len(rows)
+    assert got == {k: (v[0], v[5]) for k, v in batch.items() if v[0] != "dropped"}
