@@ -244,3 +244,23 @@ def dead_letter_envelopes(spark: SparkSession, folder: str) -> DataFrame:
         "timestamp",
         "headers",
     ).distinct()
+
+
+def day_of(ts: Column) -> Column:
+    """The UTC calendar day of ``ts``, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def producer_failure_trend(spark: SparkSession, folder: str, header: str = "producer") -> DataFrame:
+    """Per producer (named in a header) and UTC day of record time: records,
+    failed records and the failure rate, to see whether a producer's fix landed."""
+    rows = routed_rows(
+        spark,
+        folder,
+        [header_text(F.col("headers"), header).alias("producer"), day_of(F.col("timestamp")).alias("day")],
+    )
+    agg = rows.groupBy("producer", "day").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum((F.col("outcome") == F.lit(FAILED)).cast("long")).alias("failed"),
+    )
+    return agg.withColumn("failure_rate", F.col("failed").cast("double") / F.col("records").cast("double"))

@@ -206,3 +206,15 @@ def test_compacted_output_conflicts(spark, folder, rows):
         for x in upsert.compacted_output_conflicts(spark, folder).collect()
     }
     assert got == exp
+
+
+def test_producer_failure_trend(spark, folder, rows):
+    exp = collections.defaultdict(lambda: [0, 0])
+    for r in rows:
+        e = exp[(brute.header(r["headers"], "producer"), brute.as_utc(r["timestamp"]).date())]
+        e[0] += 1
+        e[1] += r["outcome"] == "failed"
+    got = {(x.producer, x.day): (x.records, x.failed, x.failure_rate) for x in reports.producer_failure_trend(spark, folder).collect()}
+    assert {k: v[:2] for k, v in got.items()} == {k: tuple(v) for k, v in exp.items()}
+    for k, (n, f, rate) in got.items():
+        assert rate == pytest.approx(f / n)
