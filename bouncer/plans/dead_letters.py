@@ -221,3 +221,32 @@ def replay_effect_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("original_error_class", "outcome", "error_class", "dlq_topic").agg(
         F.count(F.lit(1)).alias("records")
     )
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their names):
+# the dead-letter report with the headers parsed in SQL; the last entry of a
+# name wins and source positions must be decimal integers.
+DEAD_LETTER_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", headers FROM dead_letter_landing),
+h AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         decode(list_filter(headers, lambda x: x.key = 'dlq.source.topic')[-1].value) AS source_topic,
+         decode(list_filter(headers, lambda x: x.key = 'dlq.source.partition')[-1].value) AS sp,
+         decode(list_filter(headers, lambda x: x.key = 'dlq.source.offset')[-1].value) AS so,
+         decode(list_filter(headers, lambda x: x.key = 'dlq.error.phase')[-1].value) AS error_phase,
+         decode(list_filter(headers, lambda x: x.key = 'dlq.error.class')[-1].value) AS error_class
+  FROM d),
+s AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(sp, '[+-]?[0-9]+') THEN TRY_CAST(sp AS INTEGER) END AS source_partition,
+         CASE WHEN regexp_full_match(so, '[+-]?[0-9]+') THEN TRY_CAST(so AS BIGINT) END AS source_offset
+  FROM h)
+SELECT topic, error_phase, error_class,
+       count(*) AS dead_letters,
+       count(DISTINCT CASE WHEN source_topic IS NOT NULL AND source_partition IS NOT NULL AND source_offset IS NOT NULL
+                           THEN (source_topic, source_partition, source_offset) END) AS sources,
+       min("timestamp") AS first_seen,
+       max("timestamp") AS last_seen
+FROM s
+GROUP BY topic, error_phase, error_class
+"""
