@@ -250,3 +250,35 @@ SELECT topic, error_phase, error_class,
 FROM s
 GROUP BY topic, error_phase, error_class
 """
+
+# Reference SQL (DuckDB dialect): one dead letter per dead-letter topic and
+# complete source position, the earliest by timestamp, partition, offset; a
+# dead letter with an incomplete source position is kept alone.
+DEAD_LETTER_DEDUPE_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", headers FROM dead_letter_landing),
+h AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         decode(list_filter(headers, lambda x: x.key = 'dlq.source.topic')[-1].value) AS source_topic,
+         decode(list_filter(headers, lambda x: x.key = 'dlq.source.partition')[-1].value) AS sp,
+         decode(list_filter(headers, lambda x: x.key = 'dlq.source.offset')[-1].value) AS so
+  FROM d),
+s AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(sp, '[+-]?[0-9]+') THEN TRY_CAST(sp AS INTEGER) END AS source_partition,
+         CASE WHEN regexp_full_match(so, '[+-]?[0-9]+') THEN TRY_CAST(so AS BIGINT) END AS source_offset
+  FROM h),
+k AS (
+  SELECT *, source_topic IS NOT NULL AND source_partition IS NOT NULL AND source_offset IS NOT NULL AS complete
+  FROM s),
+r AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY topic, complete,
+                   CASE WHEN complete THEN source_topic END,
+                   CASE WHEN complete THEN source_partition ELSE "partition" END,
+                   CASE WHEN complete THEN source_offset ELSE "offset" END
+      ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM k)
+SELECT topic, "partition", "offset", source_topic, source_partition, source_offset
+FROM r
+WHERE rn = 1
+"""
