@@ -284,3 +284,17 @@ def test_fail_stop_policy_is_not_written_as_routed(spark, sf001):
     root = run_folder(spark, "test-fail-stop-policy")
     with pytest.raises(ValueError):
         jobs.run_delivery_job(jobs.booking_records(spark, sf001), FailStop(), 2048, jobs.JobSinks.under(root))
+
+
+def test_recoverer_callback_receives_every_failure_with_its_bytes(spark, sf001):
+    from bouncer.plans import user_functions
+
+    rows = user_functions.recoverer_callback_custom(spark, sf001).collect()
+    exp = model.routed_job(brute.load(sf001, "booking_records"), brute.output_limit(sf001))
+    source = {brute.pos(r): r for r in brute.load(sf001, "booking_records")}
+    got = {(r.topic, r.partition, r.offset): r for r in rows}
+    assert len(got) == len(rows)
+    assert set(got) == {k for k, v in exp.items() if v[0] == "failed"}
+    for k, r in got.items():
+        assert (r.dlq_topic, r.dlq_partition, r.error_class) == ("default-dlq-topic", 0, exp[k][4])
+        assert (r.key, r.value) == (source[k]["key"], source[k]["value"])
