@@ -42,7 +42,7 @@ def run(spark, values, policy=None, max_bytes=2048, keys=None):
     return {r.offset: r for r in rows.collect()}
 
 
-# Four valid deliveries; two have too few tires.
+# Four valid deliveries, made up for the test; two have too few tires.
 VALID_DELIVERIES = [
     delivery_json("DEL001", "TRK001", 18, "Bordeaux"),
     delivery_json("DEL002", "TRK002", 7, "Paris"),
@@ -126,7 +126,8 @@ def test_routing_rules_on_handmade_failures(spark):
     }
 
 
-# (value, outcome, error_stage, error_class, dlq_topic, dlq_partition) for every kind of input.
+# Made-up values for every kind of input, including broken ones, with the
+# expected (outcome, error_stage, error_class, dlq_topic, dlq_partition).
 OUTCOMES = [
     (delivery_json("D", "T", 10, "P"), "kept", None, None, None, None),
     (delivery_json("D", "T", 10, None), "kept", None, None, None, None),
