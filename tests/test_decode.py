@@ -93,7 +93,7 @@ def test_decode_other_field_types(spark):
             StructField("name", StringType()),
         ]
     )
-    # (value, status, reason, payload) written out by hand.
+    # Made-up values with the expected (status, reason, payload) written out by hand.
     cases = [
         (b'{"id":9007199254740993,"ok":true,"score":1,"name":"a"}', "decoded", None, (9007199254740993, True, 1.0, "a")),
         (b'{"id":1,"ok":false,"score":2.5}', "decoded", None, (1, False, 2.5, None)),
