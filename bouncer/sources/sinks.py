@@ -85,8 +85,17 @@ class KafkaRecordSink:
         out = records.sortWithinPartitions("source_topic", "source_partition", "source_offset")
         return out.select("topic", "partition", "key", "value", "headers")
 
-    def write(self, records: DataFrame, batch_id) -> None:
-        writer = self.frame(records).write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap)
+    def write(self, records: DataFrame, batch_id, distinct: bool = True, rebalance: bool = False) -> None:
+        """Send ``records``; ``distinct=False`` when repeated records were
+        already removed. ``rebalance`` concerns file layout and is ignored."""
+        out = records.select(*RECORD_COLUMNS)
+        if distinct:
+            out = out.distinct()
+        self.send(self.frame(out))
+
+    def send(self, frame: DataFrame) -> None:
+        """Write the frame with Spark's Kafka writer."""
+        writer = frame.write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap)
         for k, v in self.options.items():
             writer = writer.option(k, v)
         writer.save()

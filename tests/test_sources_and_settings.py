@@ -40,3 +40,38 @@ def test_settings_for_large_inputs():
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert conf["spark.sql.adaptive.enabled"] == "true"
     assert int(settings_for(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+class CapturingKafkaSink(KafkaRecordSink):
+    """A Kafka sink that keeps what it would send instead of sending it."""
+
+    def __init__(self):
+        super().__init__("unused:9092")
+        self.sent = []
+
+    def send(self, frame):
+        self.sent.extend(frame.collect())
+
+
+def test_a_job_can_write_through_the_kafka_sink(spark, sf001):
+    import brute
+    import model
+    from bouncer.plans.jobs import JobSinks, booking_records, run_delivery_job
+    from bouncer.plans.workspace import run_folder
+    from bouncer.sources.sinks import OutcomeLog
+
+    sink = CapturingKafkaSink()
+    root = run_folder(spark, "test-kafka-sink")
+    sinks = JobSinks(sink, OutcomeLog(f"{root}/outcomes", delivery.RESULT_SCHEMA))
+    run_delivery_job(booking_records(spark, sf001), delivery.delivery_rules(), 2048, sinks)
+    exp = model.routed_job(brute.load(sf001, "booking_records"), 2048)
+    by_topic = {}
+    for r in sink.sent:
+        by_topic[r.topic] = by_topic.get(r.topic, 0) + 1
+    want = {}
+    for outcome, _, _, _, _, topic, _ in exp.values():
+        if outcome == "kept":
+            want[delivery.OUTPUT_TOPIC] = want.get(delivery.OUTPUT_TOPIC, 0) + 1
+        elif outcome == "failed":
+            want[topic] = want.get(topic, 0) + 1
+    assert by_topic == want
