@@ -16,16 +16,20 @@ become byte pieces.
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bouncer.llm.text import table
+
 SPACE = "▁"
 # A word with the spaces before it, or spaces at the end.
 SEGMENT = re.compile(r" *[^ ]+| +")
@@ -125,7 +129,7 @@ class Lattices:
         first, end, piece, weight = (np.concatenate(x) for x in zip(*hits, strict=True))
 
         # Forward: states in order of their place in the word, choices of a state side by side.
-        order = np.lexsort((first, end, end - begin[end]))
+        order = np.argsort(((end - begin[end]) * len(codes) + end) * size + (size - 1 - (end - first)))
         first, end, self.piece, weight = first[order], end[order], piece[order], weight[order]
         self.before = np.where(first == begin[first], -1, first - 1)
         groups = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
@@ -183,18 +187,16 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def encode_batch(vocabulary: Vocabulary, texts: list[str | None], keys: np.ndarray) -> list[np.ndarray]:
     """Sampled piece ids of each text; an empty text has none."""
-    distinct: dict[str, int] = {}
-    words, counts = [], []
-    for text in texts:
-        found = SEGMENT.findall(" " + text) if text else []
-        words += [distinct.setdefault(w, len(distinct)) for w in found]
-        counts.append(len(found))
-    if not words:
+    found = [SEGMENT.findall(" " + text) if text else [] for text in texts]
+    counts = np.array([*map(len, found)])
+    joined = list(chain.from_iterable(found))
+    if not joined:
         return [np.empty(0, dtype=np.int32) for _ in texts]
-    counts = np.array(counts)
+    distinct = {w: i for i, w in enumerate(dict.fromkeys(joined))}
+    words = np.fromiter(map(distinct.__getitem__, joined), dtype=np.int64, count=len(joined))
     place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
     seeds = _mix(np.repeat(_mix(keys), counts) + place.astype(np.uint64))
-    pieces, lengths = Lattices(vocabulary, list(distinct)).draw(np.array(words), seeds)
+    pieces, lengths = Lattices(vocabulary, list(distinct)).draw(words, seeds)
     stops = np.r_[0, np.cumsum(lengths)][np.cumsum(counts)]
     return [_with_bytes(vocabulary, p) for p in np.split(pieces, stops[:-1])]
 
@@ -221,7 +223,7 @@ def decode(vocabulary: Vocabulary, pieces: np.ndarray) -> str:
     return b"".join(map(vocabulary.content.__getitem__, pieces.tolist())).decode()[1:]
 
 
-def _chunks(batch: pa.RecordBatch, characters: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def _chunks(batch: pa.RecordBatch, characters: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of about so many bytes of text."""
     sizes = np.array([len(t) if t else 0 for t in batch.column("text").to_pylist()])
     group = np.cumsum(sizes) // characters
@@ -254,7 +256,14 @@ def sample_pieces(docs: DataFrame, model_file: str, seed: int = 0, sharpness: fl
     return rows.mapInArrow(encode, schema)
 
 
-def document_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """doc_id, piece_ids, n_pieces and lossless of every document."""
-    found = sample_pieces(docs.select("doc_id", "text"), model_file)
+def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """doc_id, piece_ids, n_pieces and lossless of every document.
+
+    Without a ``model_file``, the one in the folder TOKENIZER_DIR is used.
+    """
+    found = sample_pieces(table(spark, folder, "documents").select("doc_id", "text"), model_file or default_model())
     return found.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "lossless")
+
+
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
