@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 BUCKETS, SLICES = 1 << 20, 64
 RAREST, COMMONEST = 0.0005, 0.2
-# Subsets hold each lexicon term with probability 1, 1/2, 1/4 and so on; so many of each size.
-SCALES, SUBSETS_PER_SCALE = 10, 8
-HASH_DIGITS = 6
+# How many subsets hold each lexicon term with a chance of one in 2 ** key: the fewer terms, the more subsets.
+SUBSETS = {0: 1, 2: 4, 4: 16, 6: 32, 8: 64}
+HASH_DIGITS = 4
 EMPTY = "-" * HASH_DIGITS
 
 
@@ -66,17 +66,16 @@ def fit_lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = COMM
 
 def subset_hashes(terms: np.ndarray) -> str:
     """One hash of the sorted terms in each subset; dashes where a subset holds none of them."""
-    out = []
-    for subset in range(SUBSETS_PER_SCALE):
-        chance = (terms ^ np.uint64(subset * 0x9E3779B97F4A7C15 % (1 << 64))) * np.uint64(0xBF58476D1CE4E5B9)
-        chance ^= chance >> np.uint64(32)
-        held = terms
-        for scale in range(SCALES):
-            if scale:
-                stay = chance & np.uint64((1 << scale) - 1) == 0
-                held = terms[stay]
-            out.append(hashlib.blake2b(held.tobytes(), digest_size=HASH_DIGITS // 2).hexdigest() if len(held) else EMPTY)
-    return "".join(out)
+    counts = list(SUBSETS.values())
+    seeds = np.arange(sum(counts), dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+    masks = np.repeat(np.array([(1 << k) - 1 for k in SUBSETS], dtype=np.uint64), counts)[:, None]
+    chance = (terms ^ seeds) * np.uint64(0xBF58476D1CE4E5B9)
+    subset, place = np.nonzero((chance ^ (chance >> np.uint64(32))) & masks == 0)
+    held, ends = terms[place].tobytes(), (8 * np.searchsorted(subset, np.arange(1, len(seeds) + 1))).tolist()
+    size = HASH_DIGITS // 2
+    return "".join(
+        hashlib.blake2b(held[a:b], digest_size=size).hexdigest() if b > a else EMPTY for a, b in zip([0, *ends], ends, strict=False)
+    )
 
 
 def fingerprint(lexicon: np.ndarray, text: Column) -> Column:
