@@ -17,8 +17,6 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,16 +72,42 @@ def apportion(votes: Sequence[float], seats: int, most: Sequence[int]) -> list[i
     return won
 
 
-def _draw_blocks(shards: pd.DataFrame, seed: int) -> pd.DataFrame:
-    """Each shard's quota, and how often each of its blocks is taken: whole passes, then the rest in seeded order."""
-    shards = shards.sort_values("shard")
-    quotas = apportion(shards["words"].tolist(), int(shards["seats"].iloc[0]), [MOST_REPEATS * n for n in shards["blocks"]])
-    times = []
-    for shard, blocks, quota in zip(shards["shard"], shards["blocks"], quotas, strict=True):
-        taken = np.full(blocks, quota // blocks)
-        taken[np.random.default_rng([seed, shards["place"].iloc[0], shard]).permutation(blocks)[: quota % blocks]] += 1
-        times.append(taken)
-    return shards[["place", "shard", "words", "blocks"]].assign(times=times)
+def shard_quotas(shards: DataFrame) -> DataFrame:
+    """``shards`` with column quota: each source's seats dealt to its shards as ``apportion`` does.
+
+    Needs columns place (of the source), shard, words, blocks and seats. A
+    shard can win few seats more than the divisor gives it for certain, so
+    only that many quotients of each are ranked.
+    """
+    source, most = Window.partitionBy("place"), MOST_REPEATS * F.col("blocks")
+    total, count = F.greatest(F.sum("words").over(source), F.lit(1)), F.count("*").over(source)
+    certain = F.when(F.col("seats") > count, F.floor(F.col("words") * (F.col("seats") - count / 2) / total + 0.5)).otherwise(0)
+    sure = shards.withColumn("sure", F.coalesce(F.least(most, certain), F.lit(0)).cast("long")).withColumn(
+        "more", F.least(most - F.col("sure"), F.coalesce(F.ceil(F.col("words") / total * count), F.lit(0)) + 1)
+    )
+    sure = sure.withColumn("open", F.col("seats") - F.sum("sure").over(source))
+    next_seats = sure.withColumn("next", F.explode(F.sequence(F.lit(0).cast("long"), F.col("more"))))
+    quotient = F.when(F.col("next") < F.col("more"), F.col("words") / (2 * (F.col("sure") + F.col("next")) + 1)).otherwise(-1.0)
+    won = (F.row_number().over(source.orderBy(F.desc("quotient"), "shard")) <= F.col("open")) & (F.col("quotient") > 0)
+    return (
+        next_seats.withColumn("quotient", quotient)
+        .withColumn("won", won)
+        .groupBy("place", "shard", "words", "blocks")
+        .agg((F.max("sure") + F.count_if("won")).alias("quota"))
+    )
+
+
+def draw_blocks(quotas: DataFrame, seed: int) -> DataFrame:
+    """Column times instead of quota: how often each block is taken. Whole passes first, then the rest in seeded order."""
+    last = F.col("blocks") - 1
+    chance = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda b: F.xxhash64(F.lit(seed), "place", "shard", b))
+    passes, rest = F.floor(F.col("quota") / F.col("blocks")), (F.col("quota") % F.col("blocks")).cast("int")
+    # The one-element array makes all blocks use the same sorted chances.
+    drawn = F.array(F.struct(chance.alias("all"), F.get(F.array_sort(chance), rest - 1).alias("highest")))
+    times = F.transform(
+        drawn, lambda d: F.transform(d["all"], lambda c: passes + F.coalesce(c <= d["highest"], F.lit(False)).cast("long"))
+    )[0]
+    return quotas.select("place", "shard", "words", "blocks", times.alias("times"))
 
 
 def _placed(docs: DataFrame, seed: int, weights: Sequence[float]) -> DataFrame:
@@ -110,9 +134,7 @@ def _placed(docs: DataFrame, seed: int, weights: Sequence[float]) -> DataFrame:
 
     count = F.greatest(F.lit(1), F.round(F.col("words") / block)).cast("long")
     shards = rows.groupBy("place", "shard", "seats").agg(F.sum("size").alias("words")).withColumn("blocks", count)
-    taken = shards.groupBy("place").applyInPandas(
-        lambda group: _draw_blocks(group, seed), "place int, shard long, words long, blocks long, times array<long>"
-    )
+    taken = draw_blocks(shard_quotas(shards), seed)
     line = Window.partitionBy("place", "shard").orderBy("order", "doc.doc_id").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("end", F.sum("size").over(line)).withColumn("start", F.col("end") - F.col("size"))
     rows = rows.join(taken, ["place", "shard"])
