@@ -107,7 +107,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LAB
     order = F.xxhash64("doc_id")
     chosen = known.where("quality = 0").orderBy(order).limit(sample).union(known.where("quality = 1").orderBy(order).limit(sample))
     # At most twice ``sample`` rows.
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.col("text").cast("binary").alias("text"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.col("text").cast("binary").alias("text"))
     texts: dict[int, list[bytes]] = {0: [], 1: []}
     for row in rows.orderBy(order).collect():
         if row.text:

@@ -174,12 +174,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     rows = _sketch(docs, shingle_words).checkpoint()
     distinct = rows.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
-    entries = distinct.select("set", "doc_id", F.explode("bands").alias("band"))
+    entries = distinct.select("set", F.explode("bands").alias("band"))
     # Which member the others are compared with differs from band to band.
-    first = F.min(F.struct(F.xxhash64("band", "set").alias("order"), "set")).alias("first")
-    shared = entries.groupBy("band").agg(first, F.count("*").alias("members")).where("members > 1").select("band", "first.set", "members")
-    members = entries.join(shared.withColumnRenamed("set", "head"), "band").checkpoint()
-    sets = _sets(docs, members, shingle_words).checkpoint()
+    first = F.min(F.col("set").bitwiseXOR(F.col("band"))).alias("first")
+    shared = entries.groupBy("band").agg(first, F.count("*").alias("members")).where("members > 1")
+    shared = shared.select("band", F.col("first").bitwiseXOR(F.col("band")).alias("head"), "members")
+    members = entries.join(shared, "band").checkpoint()
+    wanted = distinct.select("doc_id", "set").join(members.select("set").distinct(), "set", "left_semi")
+    sets = _sets(docs, wanted, shingle_words).checkpoint()
 
     stars = members.where("set != head").select(F.col("head").alias("group"), "set").distinct()
     heads = stars.select("group", F.col("group").alias("set")).distinct()
