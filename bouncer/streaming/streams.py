@@ -11,14 +11,14 @@ its ``batch=<id>`` files. A batch that fails between two writes is not
 committed; the restart replays it and the replay replaces what it wrote.
 
 Progress is checkpointed under a stable query name. The position state
-grows with the number of records; for large inputs use the RocksDB state
-store (``state_store="rocksdb"``), which keeps it on local disk and in the
-checkpoint instead of the JVM heap.
+grows with the number of records, so the default is the RocksDB state store,
+which keeps it on local disk and in the checkpoint instead of the JVM heap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,6 @@ from bouncer.plans import delivery
 from bouncer.plans.fail_stop import DeliveryStopped
 from bouncer.plans.jobs import (
     JobSinks,
-    booking_records,
     output_limit,
     recoverer_for,
     distinct_for_writes,
@@ -41,7 +40,7 @@ from bouncer.plans.jobs import (
 )
 from bouncer.plans.reports import GROUP_COLUMNS
 from bouncer.plans.workspace import run_folder
-from bouncer.sources.envelopes import POSITION, land_as_files, read_envelope_stream
+from bouncer.sources.envelopes import POSITION, read_envelope_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -66,15 +65,23 @@ class InterruptAfterFailures:
 class StreamSettings:
     checkpoint: str
     query_name: str
-    max_files_per_trigger: int | None = 2
+    max_files_per_trigger: int | None = 1000
     available_now: bool = True
     processing_time: str | None = None
-    state_store: str | None = None
+    state_store: str | None = "rocksdb"
 
 
-def _use_state_store(spark: SparkSession, state_store: str | None) -> None:
+@contextmanager
+def _state_store(spark: SparkSession, state_store: str | None) -> Iterator[None]:
+    """The state store of queries that start within; those of other queries stay as they are."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
     if state_store == "rocksdb":
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def new_positions(stream: DataFrame) -> DataFrame:
@@ -95,8 +102,8 @@ def _start(df: DataFrame, settings: StreamSettings, fn: Callable | None = None,
 
 def run_stream(df: DataFrame, settings: StreamSettings, fn: Callable | None = None, mode: str = "append") -> None:
     """Start a query and, for an ``availableNow`` run, wait for it to finish."""
-    _use_state_store(df.sparkSession, settings.state_store)
-    query = _start(df, settings, fn, mode)
+    with _state_store(df.sparkSession, settings.state_store):
+        query = _start(df, settings, fn, mode)
     if settings.available_now:
         query.awaitTermination()
 
@@ -156,17 +163,18 @@ def start_delivery_stream(
 
 # ------------------------------------------------------------ named streams
 
-LANDING_FILES = 4
-
+def _input_files(folder: str) -> str:
+    """A path pattern for the input table where it lies.
 
-def _land(spark: SparkSession, folder: str, root: str) -> str:
-    """Land the input table as a few files, to be read back one per micro-batch."""
-    return land_as_files(booking_records(spark, folder), f"{root}/landing", LANDING_FILES)
+    A stream source takes folders or patterns only; this one matches the
+    table whether it is a single file or a folder of files.
+    """
+    return f"{folder.rstrip('/')}/booking_records.parq*"
 
 
 def _policy_stream(spark: SparkSession, folder: str, name: str, policy_for: Callable[[str], Policy]) -> DataFrame:
     root = run_folder(spark, name)
-    source = _land(spark, folder, root)
+    source = _input_files(folder)
     sinks = JobSinks.under(root)
     settings = StreamSettings(f"{root}/checkpoint", name.replace("-", "_"))
     start_delivery_stream(spark, source, policy_for(root), output_limit(spark, folder), sinks, settings)
@@ -202,14 +210,14 @@ def _read_destinations(spark: SparkSession, sinks: JobSinks) -> DataFrame:
 
 def _interrupted_then_resumed(spark: SparkSession, folder: str, name: str) -> tuple[JobSinks, str]:
     """Run the routed stream, interrupt it between the two writes of its
-    second micro-batch, then restart it from the checkpoint to the end."""
+    first micro-batch, then restart it from the checkpoint to the end."""
     root = run_folder(spark, name)
-    source = _land(spark, folder, root)
+    source = _input_files(folder)
     sinks = JobSinks.under(root)
     settings = StreamSettings(f"{root}/checkpoint", name.replace("-", "_"))
     policy, limit = delivery.delivery_rules(), output_limit(spark, folder)
     try:
-        start_delivery_stream(spark, source, policy, limit, sinks, settings, InterruptAfterFailures(1))
+        start_delivery_stream(spark, source, policy, limit, sinks, settings, InterruptAfterFailures(0))
     except Exception as exc:
         if "interrupted after the dead letters" not in str(exc):
             raise
@@ -243,7 +251,7 @@ def stream_dead_letter_sink(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Drop records landed more than once at a position, as the input streams in."""
     root = run_folder(spark, "stream-dedupe-positions")
-    source = _land(spark, folder, root)
+    source = _input_files(folder)
     settings = StreamSettings(f"{root}/checkpoint", "stream_dedupe_positions")
     stream = new_positions(read_envelope_stream(spark, source, settings.max_files_per_trigger))
     target = f"{root}/records"
@@ -257,7 +265,7 @@ def stream_dedupe_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _routed_stream(spark: SparkSession, folder: str, root: str, settings: StreamSettings) -> DataFrame:
-    source = _land(spark, folder, root)
+    source = _input_files(folder)
     stream = new_positions(read_envelope_stream(spark, source, settings.max_files_per_trigger))
     return route(delivery.classify(stream, output_limit(spark, folder)), delivery.delivery_rules())
 
@@ -354,7 +362,7 @@ def stream_fail_stop(spark: SparkSession, folder: str) -> DataFrame:
     a failure, after writing the kept records that precede each partition's
     first failure. Returns the kept records written before the stop."""
     root = run_folder(spark, "stream-fail-stop")
-    source = _land(spark, folder, root)
+    source = _input_files(folder)
     sinks = JobSinks.under(root)
     settings = StreamSettings(f"{root}/checkpoint", "stream_fail_stop")
     stream = new_positions(read_envelope_stream(spark, source, settings.max_files_per_trigger))

@@ -42,7 +42,7 @@ def run(spark, values, policy=None, max_bytes=2048, keys=None):
     return {r.offset: r for r in rows.collect()}
 
 
-# Four valid deliveries, made up for the test; two have too few tires.
+# The four valid deliveries of inputs F1 and F2 in FIXTURES.md; two have too few tires.
 VALID_DELIVERIES = [
     delivery_json("DEL001", "TRK001", 18, "Bordeaux"),
     delivery_json("DEL002", "TRK002", 7, "Paris"),
@@ -111,6 +111,7 @@ def test_routing_rules_on_handmade_failures(spark):
     )
     err = StructType([StructField(n, StringType()) for n in ("phase", "stage", "class", "message")])
     schema = StructType([StructField("i", IntegerType()), StructField("payload", payload), StructField("error", err)])
+    # The failures of input F3 in FIXTURES.md.
     rows = [
         (0, ("DEL001", "TRK001", None, "Bordeaux"), ("processing", None, "GENERIC", "x")),
         (1, ("DEL002", "TRK002", 7, "Paris"), ("processing", None, "INVALID_DELIVERY", "x")),
