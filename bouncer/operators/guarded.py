@@ -10,11 +10,12 @@ tombstones) are passed as NULL and skipped without a call.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
 from bouncer.functions.python_udf import ship_package_by_value
@@ -32,30 +33,32 @@ def _result_schema(result_type: DataType) -> StructType:
     )
 
 
-def guarded_call(fn: Callable[[dict], object], result_type: DataType, arg: Column) -> Column:
-    """Apply ``fn`` to each non-NULL struct ``arg`` (as a dict), catching exceptions."""
-    ship_package_by_value()
+def guarded_call(
+    fn: Callable[[dict], object], result_type: DataType, arg: Column, error_classes: Mapping[str, str] | None = None
+) -> Column:
+    """Apply ``fn`` to each non-NULL struct ``arg`` (as a dict), catching exceptions.
 
-    @F.pandas_udf(_result_schema(result_type))
-    def call(batch: pd.DataFrame) -> pd.DataFrame:
-        results, classes, messages = [], [], []
-        present = batch.notna().any(axis=1) if len(batch.columns) else pd.Series([False] * len(batch))
-        for row, has_value in zip(batch.to_dict("records"), present):
-            if not has_value:
-                results.append(None)
-                classes.append(None)
-                messages.append(None)
-                continue
-            clean = {k: (None if not isinstance(v, (list, dict)) and pd.isna(v) else v) for k, v in row.items()}
-            try:
-                results.append(fn(clean))
-                classes.append(None)
-                messages.append(None)
-            except Exception as exc:
-                results.append(None)
-                classes.append(type(exc).__name__)
-                messages.append(str(exc))
-        return pd.DataFrame({"result": results, "error_class": classes, "error_message": messages})
+    A struct whose fields are all NULL is a value like any other. Fields arrive
+    as exact Python values, whatever the other rows hold. ``error_classes``
+    names the error class to record for an exception type; others are recorded
+    under the type's own name.
+    """
+    ship_package_by_value()
+    schema, named = _result_schema(result_type), dict(error_classes or {})
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def call(batch: pa.Array) -> pa.Array:
+        out = []
+        for value in batch.to_pylist():
+            result = error_class = message = None
+            if value is not None:
+                try:
+                    result = fn(value)
+                except Exception as exc:
+                    error_class, message = named.get(type(exc).__name__, type(exc).__name__), str(exc)
+            out.append({"result": result, "error_class": error_class, "error_message": message})
+        return pa.array(out, type=arrow_type)
 
     return call(arg)
 
@@ -74,7 +77,9 @@ def _no_payload(stage: str, payload: Column) -> Fail:
     return Fail(payload.isNull(), error_struct(PROCESSING, stage, NULL_FIELD, "Record value is null"))
 
 
-def guarded_key(stage: str, fn: Callable[[dict], str], payload: Column | None = None) -> tuple[list[Fail], Column, Column]:
+def guarded_key(
+    stage: str, fn: Callable[[dict], str], payload: Column | None = None, error_classes: Mapping[str, str] | None = None
+) -> tuple[list[Fail], Column, Column]:
     """Steps, guard column and new key for a user key mapper over the payload.
 
     Materialise the guard column (for example with ``withColumn``) before
@@ -82,16 +87,18 @@ def guarded_key(stage: str, fn: Callable[[dict], str], payload: Column | None =
     payload fails the stage with ``NULL_FIELD`` before the function is called.
     """
     arg = payload if payload is not None else F.col("payload")
-    guard = guarded_call(fn, StringType(), arg)
+    guard = guarded_call(fn, StringType(), arg, error_classes)
     col = F.col(guard_column(stage))
     return [_no_payload(stage, arg), _failure(stage, col)], guard, col.getField("result")
 
 
-def guarded_predicate(stage: str, fn: Callable[[dict], bool], payload: Column | None = None) -> tuple[list, Column]:
+def guarded_predicate(
+    stage: str, fn: Callable[[dict], bool], payload: Column | None = None, error_classes: Mapping[str, str] | None = None
+) -> tuple[list, Column]:
     """Steps and guard column for a user predicate: a row without a payload
     fails, a throw fails the row, a false result drops it."""
     arg = payload if payload is not None else F.col("payload")
-    guard = guarded_call(fn, BooleanType(), arg)
+    guard = guarded_call(fn, BooleanType(), arg, error_classes)
     col = F.col(guard_column(stage))
     return [_no_payload(stage, arg), _failure(stage, col), Drop(~col.getField("result"))], guard
 

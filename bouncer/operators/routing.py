@@ -17,9 +17,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from bouncer.functions.python_udf import ship_package_by_value
@@ -133,8 +134,8 @@ class RouteFunction(Policy):
     """A plain Python function choosing a destination per failed record.
 
     ``fn(record)`` receives a dict with ``stage``, ``phase``, ``error_class``,
-    ``message``, ``topic``, ``partition``, ``offset``, ``key``, ``value`` and
-    the payload fields (``payload`` is None unless decoded) and returns
+    ``message``, ``topic``, ``partition``, ``offset``, ``timestamp``, ``key``,
+    ``value``, ``headers`` and the payload fields (``payload`` is None unless decoded) and returns
     ``(topic, partition)``; partition -1 or None means unspecified. It runs in
     an Arrow-batched UDF; rows that did not fail enter it as NULL and are
     skipped without a call.
@@ -146,20 +147,18 @@ class RouteFunction(Policy):
         ship_package_by_value()
         fn = self.fn
 
-        @F.pandas_udf(_DEST_SCHEMA)
-        def choose(ctx: pd.DataFrame) -> pd.DataFrame:
-            topics, parts = [], []
-            for rec in ctx.to_dict("records"):
-                if rec.get("offset") is None or pd.isna(rec.get("offset")):
-                    topics.append(None)
-                    parts.append(None)
+        arrow_type = to_arrow_type(_DEST_SCHEMA)
+
+        @F.arrow_udf(_DEST_SCHEMA)
+        def choose(records: pa.Array) -> pa.Array:
+            out = []
+            for record in records.to_pylist():
+                if record is None:
+                    out.append(None)
                     continue
-                payload = rec.get("payload")
-                rec["payload"] = payload if isinstance(payload, dict) else None
-                topic, part = fn(rec)
-                topics.append(topic)
-                parts.append(None if part is None or int(part) == -1 else int(part))
-            return pd.DataFrame({"topic": topics, "partition": pd.array(parts, dtype="Int32")})
+                topic, part = fn(record)
+                out.append({"topic": topic, "partition": None if part is None or int(part) == -1 else int(part)})
+            return pa.array(out, type=arrow_type)
 
         ctx = F.struct(
             F.col("error.phase").alias("phase"),
@@ -169,8 +168,10 @@ class RouteFunction(Policy):
             "topic",
             "partition",
             "offset",
+            "timestamp",
             "key",
             "value",
+            "headers",
             F.col("payload").alias("payload"),
         )
         return choose(F.when(failed(), ctx))
@@ -188,7 +189,10 @@ class FailStop(Policy):
 
 @dataclass(frozen=True)
 class PerPhase(Policy):
-    """A policy for each failure phase; phases without one fall back to ``default``."""
+    """A policy for each failure phase; phases without one fall back to ``default``.
+
+    A failure of a phase that has neither, or that has :class:`FailStop`, stops the run.
+    """
 
     policies: Mapping[str, Policy]
     default: Policy | None = None
@@ -208,6 +212,10 @@ class PerPhase(Policy):
     def policy_for(self, phase: str) -> Policy | None:
         return self.policies.get(phase, self.default)
 
+    def stopping_phases(self) -> list[str]:
+        found = {p: self.policy_for(p) for p in (DESERIALIZATION, PROCESSING, PRODUCTION)}
+        return [phase for phase, policy in found.items() if policy is None or not policy.routes]
+
 
 def route(df: DataFrame, policy: Policy) -> DataFrame:
     """Add ``dlq_topic`` and ``dlq_partition``; NULL for rows that did not fail."""

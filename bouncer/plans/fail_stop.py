@@ -89,7 +89,7 @@ def run_fail_stop(
 ) -> None:
     """One fail-stop run; raises :class:`DeliveryStopped` when a partition stopped."""
     starts = commits.latest(spark)
-    todo = resume_from(records, starts)
+    todo = resume_from(records, starts, starts.count() if starts else None)
     routed = route(delivery.classify(todo, max_bytes), FailStop())
     classified = distinct_for_writes(routed).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -120,12 +120,27 @@ def distinct_for_writes(routed: DataFrame) -> DataFrame:
     return slim_for_writes(routed).distinct()
 
 
+class StoppedByPhase(RuntimeError):
+    """A batch holds a failure of a phase whose policy is to stop; nothing of it was written."""
+
+
+def _stop_if_told(batch: DataFrame, policy: Policy) -> None:
+    phases = policy.stopping_phases() if isinstance(policy, PerPhase) else []
+    if phases:
+        found = batch.where((F.col("outcome") == F.lit(FAILED)) & F.col("error.phase").isin(phases)).select(
+            "topic", "partition", "offset", "error.phase"
+        ).first()
+        if found:
+            raise StoppedByPhase(f"{found.phase} failure at {found.topic}-{found.partition}@{found.offset}")
+
+
 def write_batch(routed: DataFrame, batch_id, policy: Policy, sinks: JobSinks) -> None:
     """Write one routed batch: failures first, then kept records, then the log."""
     if not policy.routes:
         raise ValueError("fail-stop runs go through bouncer.plans.fail_stop")
     cached = distinct_for_writes(routed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        _stop_if_told(cached, policy)
         write_failures(cached, batch_id, policy, sinks)
         sinks.topics.write(output_records(cached, sinks.output_topic), batch_id, distinct=False)
         if sinks.outcomes is not None:

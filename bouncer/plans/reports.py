@@ -82,14 +82,16 @@ def first_failure_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     to the checkpoint folder (``checkpoint()``) and read back."""
     rows = routed_rows(spark, folder).select("topic", "partition", "offset", "outcome", "error_phase", "error_class").checkpoint()
     failed = rows.where(F.col("outcome") == F.lit(FAILED))
-    stops = failed.groupBy("topic", "partition").agg(F.min("offset").alias("stop_offset"))
+    stops = failed.groupBy("topic", "partition").agg(F.min("offset").alias("stop_offset")).checkpoint()
+    partitions = stops.count()
     first = join_small(
         failed.select("topic", "partition", F.col("offset").alias("stop_offset"), "error_phase", "error_class"),
         stops,
         ["topic", "partition", "stop_offset"],
+        known_rows=partitions,
     )
     kept_before = (
-        join_small(rows.where(F.col("outcome") == F.lit(KEPT)).select("topic", "partition", "offset"), stops, ["topic", "partition"])
+        join_small(rows.where(F.col("outcome") == F.lit(KEPT)).select("topic", "partition", "offset"), stops, ["topic", "partition"], known_rows=partitions)
         .where(F.col("offset") < F.col("stop_offset"))
         .groupBy("topic", "partition")
         .agg(F.count(F.lit(1)).alias("kept_before"))

@@ -56,7 +56,11 @@ def classify_with_functions(records: DataFrame, key_fn, predicate_fn, max_bytes)
     """The delivery pipeline with a user key mapper and a user predicate."""
     decoded = decode_records(records, delivery.DELIVERY_SCHEMA)
     key_steps, key_guard, new_key = guarded_key(delivery.SELECT_KEY_STAGE, key_fn)
-    keep_steps, keep_guard = guarded_predicate(delivery.FILTER_TIRES_STAGE, predicate_fn)
+    # A record whose key mapper threw never reaches the predicate.
+    keyed_payload = F.when(F.col(f"{guard_column(delivery.SELECT_KEY_STAGE)}.error_class").isNull(), F.col("payload"))
+    keep_steps, keep_guard = guarded_predicate(
+        delivery.FILTER_TIRES_STAGE, predicate_fn, keyed_payload, {InvalidDelivery.__name__: delivery.INVALID_DELIVERY}
+    )
     guarded = decoded.withColumn(guard_column(delivery.SELECT_KEY_STAGE), key_guard).withColumn(
         guard_column(delivery.FILTER_TIRES_STAGE), keep_guard
     )

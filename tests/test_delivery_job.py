@@ -255,7 +255,7 @@ def test_guarded_functions_fail_only_their_own_rows(spark, sf001):
         assert r.outcome == exp[k][0]
         if r.outcome == "failed" and exp[k][2] == "processing":
             assert r.error_stage == exp[k][3]
-            assert r.error_class in ("TypeError", "InvalidDelivery", "NULL_FIELD")
+            assert r.error_class in ("TypeError", "INVALID_DELIVERY", "NULL_FIELD")
         if r.outcome == "kept":
             assert r.out_key == exp[k][1]
 
@@ -300,3 +300,23 @@ def test_recoverer_callback_receives_every_failure_with_its_bytes(spark, sf001):
     for k, r in got.items():
         assert (r.dlq_topic, r.dlq_partition, r.error_class) == ("default-dlq-topic", 0, exp[k][4])
         assert (r.key, r.value) == (source[k]["key"], source[k]["value"])
+
+
+def test_guarded_functions_see_empty_objects_and_exact_integers(spark):
+    from bouncer.operators.guarded import guarded_call
+    from pyspark.sql.types import StringType
+
+    rows = spark.createDataFrame([(1, (None, None)), (2, (12, "a")), (3, None)], "i int, p struct<n: int, s: string>").coalesce(1)
+    got = {r.i: r.g for r in rows.select("i", guarded_call(lambda p: f"{p['n']}", StringType(), F.col("p")).alias("g")).collect()}
+    assert (got[1].result, got[2].result, got[3].result) == ("None", "12", None)
+
+
+def test_a_phase_told_to_stop_writes_nothing(spark, tmp_path):
+    from bouncer.operators.routing import FailStop, FixedTopic, PerPhase
+    from bouncer.plans.jobs import JobSinks, StoppedByPhase, run_delivery_job
+
+    records = envelopes(spark, [delivery_json("DEL1", "TRK1", -4, "Lyon"), delivery_json("DEL2", "TRK1", 14, "Lyon")])
+    for policies in ({"processing": FailStop(), "deserialization": FixedTopic("bad")}, {"deserialization": FixedTopic("bad")}):
+        with pytest.raises(StoppedByPhase):
+            run_delivery_job(records, PerPhase(policies), 2048, JobSinks.under(str(tmp_path)))
+        assert not any(tmp_path.iterdir())
