@@ -15,10 +15,11 @@ a key repeated across a third of the input moves one row per task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bouncer.operators.flight import KEPT
@@ -56,20 +57,24 @@ class CompactedTable:
     def _log(self) -> str:
         return f"{self.root.rstrip('/')}/_versions"
 
-    def current_version(self, spark: SparkSession) -> int | None:
+    def _current(self, spark: SparkSession) -> Row | None:
+        """The latest logged version and its folder."""
         try:
-            rows = spark.read.parquet(self._log()).agg(F.max("version")).collect()
+            return spark.read.parquet(self._log()).orderBy(F.desc("version")).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        return rows[0][0]
+
+    def current_version(self, spark: SparkSession) -> int | None:
+        current = self._current(spark)
+        return current and current.version
 
     def read(self, spark: SparkSession) -> DataFrame:
-        version = self.current_version(spark)
-        if version is None:
+        current = self._current(spark)
+        if current is None:
             raise FileNotFoundError(f"no version of {self.root} has been written")
-        return spark.read.parquet(f"{self.root.rstrip('/')}/version={version}")
+        return spark.read.parquet(f"{self.root.rstrip('/')}/{current.folder}")
 
     def merge(self, spark: SparkSession, updates: DataFrame) -> int:
         """Insert new keys, replace rows by newer ones, keep the rest; returns the new version."""
@@ -79,8 +84,10 @@ class CompactedTable:
             rows = self.read(spark).select(*updates.columns).unionByName(updates)
         merged = newest_per_key(rows, self.key, list(self.order))
         nxt = 0 if version is None else version + 1
-        merged.write.parquet(f"{self.root.rstrip('/')}/version={nxt}")
-        spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(self._log())
+        # A merge that ended before its log entry leaves a folder that no version names; the next one takes a new folder.
+        target = f"version={nxt}-{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(f"{self.root.rstrip('/')}/{target}")
+        spark.createDataFrame([(nxt, target)], "version int, folder string").write.mode("append").parquet(self._log())
         return nxt
 
 
