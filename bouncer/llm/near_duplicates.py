@@ -175,10 +175,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rows = _sketch(docs, shingle_words).checkpoint()
     distinct = rows.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
     entries = distinct.select("set", F.explode("bands").alias("band"))
-    # Which member the others are compared with differs from band to band.
-    first = F.min(F.col("set").bitwiseXOR(F.col("band"))).alias("first")
-    shared = entries.groupBy("band").agg(first, F.count("*").alias("members")).where("members > 1")
-    shared = shared.select("band", F.col("first").bitwiseXOR(F.col("band")).alias("head"), "members")
+    # The smallest member stands for its bucket, so that the buckets of a group of copies mostly share one.
+    shared = entries.groupBy("band").agg(F.min("set").alias("head"), F.count("*").alias("members")).where("members > 1")
     members = entries.join(shared, "band").checkpoint()
     wanted = distinct.select("doc_id", "set").join(members.select("set").distinct(), "set", "left_semi")
     sets = _sets(docs, wanted, shingle_words).checkpoint()
