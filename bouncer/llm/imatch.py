@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts[np.unique(term_hashes(text) % np.uint64(BUCKETS)).astype(np.int64)] += 1
     if counts.any():
         parts = counts.reshape(SLICES, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([p.tobytes() for p in parts])], ["slice", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([zstandard.compress(p.tobytes()) for p in parts])], ["slice", "counts"])
 
 
 def fit_lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = COMMONEST) -> np.ndarray:
@@ -53,7 +54,7 @@ def fit_lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = COMM
     total = docs.count()
 
     def within(group: pd.DataFrame) -> pd.DataFrame:
-        counts = sum(np.frombuffer(c, dtype=np.uint32).astype(np.int64) for c in group["counts"])
+        counts = sum(np.frombuffer(zstandard.decompress(c), dtype=np.uint32).astype(np.int64) for c in group["counts"])
         flags = (counts >= max(2, rarest * total)) & (counts <= commonest * total)
         return pd.DataFrame({"slice": group["slice"].iloc[:1], "flags": [np.packbits(flags).tobytes()]})
 

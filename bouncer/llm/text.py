@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +28,25 @@ def word_count(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only; every other character stays."""
     return F.translate(text, UPPER, LOWER)
+
+
+def compressed(text: Column) -> Column:
+    """A text as Zstandard bytes, to shuffle whole texts in less space. NULL stays NULL."""
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor().compress
+        return pd.Series([None if t is None else compress(t.encode()) for t in texts], dtype=object)
+
+    return pack(text)
+
+
+def decompressed(packed: Column) -> Column:
+    """The text that ``compressed`` was given."""
+
+    @F.pandas_udf("string")
+    def unpack(blocks: pd.Series) -> pd.Series:
+        decompress = zstandard.ZstdDecompressor().decompress
+        return pd.Series([None if b is None else decompress(b).decode() for b in blocks], dtype=object)
+
+    return unpack(packed)
