@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,15 +59,27 @@ class OffsetCommits:
             .parquet(self.root)
         )
 
-    def latest(self, spark: SparkSession) -> DataFrame | None:
-        """The latest committed next offset of every partition, or None."""
+    def _read(self, spark: SparkSession) -> DataFrame | None:
         try:
-            df = spark.read.schema("topic string, partition int, next_offset bigint, run int").parquet(self.root)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.read.schema("topic string, partition int, next_offset bigint, run int").parquet(self.root)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
-        return df.groupBy("topic", "partition").agg(F.max_by("next_offset", "run").alias("next_offset"))
+
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        """The latest committed next offset of every partition, or None."""
+        df = self._read(spark)
+        return None if df is None else df.groupBy("topic", "partition").agg(F.max_by("next_offset", "run").alias("next_offset"))
+
+    def next_run(self, spark: SparkSession) -> int:
+        """The id after the last committed run's.
+
+        A run that crashed between its output and its commit leaves no commit,
+        so the restart has the same id and replaces what that run wrote."""
+        df = self._read(spark)
+        last = None if df is None else df.agg(F.max("run")).first()[0]
+        return 0 if last is None else last + 1
 
 
 def resume_from(records: DataFrame, starts: DataFrame | None, known_rows: int | None = None) -> DataFrame:
@@ -84,16 +97,16 @@ def run_fail_stop(
     max_bytes,
     sinks: JobSinks,
     commits: OffsetCommits,
-    run_id: int,
     work_root: str,
 ) -> None:
     """One fail-stop run; raises :class:`DeliveryStopped` when a partition stopped."""
+    run_id = commits.next_run(spark)
     starts = commits.latest(spark)
     todo = resume_from(records, starts, starts.count() if starts else None)
     routed = route(delivery.classify(todo, max_bytes), FailStop())
     classified = distinct_for_writes(routed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stops_path = f"{work_root}/stops/run={int(run_id)}"
+        stops_path = f"{work_root}/stops/run={run_id}"
         (
             classified.where(F.col("outcome") == F.lit(FAILED))
             .groupBy(*POSITION_KEYS)
@@ -129,9 +142,9 @@ def read_output(spark: SparkSession, sinks: JobSinks) -> DataFrame:
     )
 
 
-def _run_catching(spark, records, max_bytes, sinks, commits, run_id, root) -> DeliveryStopped | None:
+def _run_catching(spark, records, max_bytes, sinks, commits, root) -> DeliveryStopped | None:
     try:
-        run_fail_stop(spark, records, max_bytes, sinks, commits, run_id, root)
+        run_fail_stop(spark, records, max_bytes, sinks, commits, root)
     except DeliveryStopped as stopped:
         return stopped
     return None
@@ -141,7 +154,7 @@ def fail_stop_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the fail-stop job once; return the kept records it wrote before stopping."""
     root = run_folder(spark, "fail-stop-delivery-job")
     sinks = JobSinks.under(root)
-    _run_catching(spark, booking_records(spark, folder), output_limit(spark, folder), sinks, OffsetCommits(f"{root}/commits"), 0, root)
+    _run_catching(spark, booking_records(spark, folder), output_limit(spark, folder), sinks, OffsetCommits(f"{root}/commits"), root)
     return read_output(spark, sinks)
 
 
@@ -153,8 +166,8 @@ def fail_stop_restart(spark: SparkSession, folder: str) -> DataFrame:
     commits = OffsetCommits(f"{root}/commits")
     records = booking_records(spark, folder)
     limit = output_limit(spark, folder)
-    first = _run_catching(spark, records, limit, sinks, commits, 0, root)
-    second = _run_catching(spark, records, limit, sinks, commits, 1, root)
+    first = _run_catching(spark, records, limit, sinks, commits, root)
+    second = _run_catching(spark, records, limit, sinks, commits, root)
     first_stops = first.stops if first else []
     second_stops = second.stops if second else []
     if first_stops != second_stops:

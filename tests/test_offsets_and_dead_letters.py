@@ -5,6 +5,8 @@ import pytest
 import brute
 import model
 from bouncer.plans import dead_letters, fail_stop, offsets
+from bouncer.plans.jobs import JobSinks, booking_records
+from bouncer.plans.workspace import run_folder
 
 SCALES = ["sf0.001", "odd"]
 
@@ -218,17 +220,14 @@ def test_fail_stop_rounds(spark, folder):
 
 
 def test_fail_stop_raises_with_positions(spark, sf001):
-    from bouncer.plans.jobs import JobSinks, booking_records
-    from bouncer.plans.workspace import run_folder
-
     rows, stop = _stops(sf001)
     root = run_folder(spark, "test-fail-stop")
     commits = fail_stop.OffsetCommits(f"{root}/commits")
     with pytest.raises(fail_stop.DeliveryStopped) as first:
-        fail_stop.run_fail_stop(spark, booking_records(spark, sf001), brute.output_limit(sf001), JobSinks.under(root), commits, 0, root)
+        fail_stop.run_fail_stop(spark, booking_records(spark, sf001), brute.output_limit(sf001), JobSinks.under(root), commits, root)
     assert first.value.stops == sorted((t, p, o) for (t, p), o in stop.items())
     with pytest.raises(fail_stop.DeliveryStopped) as second:
-        fail_stop.run_fail_stop(spark, booking_records(spark, sf001), brute.output_limit(sf001), JobSinks.under(root), commits, 1, root)
+        fail_stop.run_fail_stop(spark, booking_records(spark, sf001), brute.output_limit(sf001), JobSinks.under(root), commits, root)
     assert second.value.stops == first.value.stops
 
 
@@ -251,3 +250,22 @@ def test_replay_effect_summary(spark, folder):
 def test_slices_without_records_are_empty(spark, sf001):
     assert offsets.replay_from_timestamp(spark, sf001, start="2030-01-01T00:00:00Z").count() == 0
     assert offsets.backfill_time_range(spark, sf001, start="2020-01-01T00:00:00Z", until="2020-01-02T00:00:00Z").count() == 0
+
+
+def test_fail_stop_restart_after_a_crash_before_the_commit(spark, sf001, monkeypatch):
+    root = run_folder(spark, "test-fail-stop-crash")
+    sinks, commits = JobSinks.under(root), fail_stop.OffsetCommits(f"{root}/commits")
+    run = lambda: fail_stop.run_fail_stop(spark, booking_records(spark, sf001), brute.output_limit(sf001), sinks, commits, root)
+
+    def crash(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(fail_stop.OffsetCommits, "write", crash)
+        with pytest.raises(OSError):
+            run()
+    written = fail_stop.read_output(spark, sinks).count()
+    for _ in range(2):
+        with pytest.raises(fail_stop.DeliveryStopped):
+            run()
+    assert written and fail_stop.read_output(spark, sinks).count() == written
