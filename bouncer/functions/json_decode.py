@@ -161,6 +161,15 @@ def valid_json_root(text: Column, first_char: Column) -> Column:
     return F.try_parse_json(text).isNotNull() | ((first_char == F.lit("[")) & as_array.isNotNull())
 
 
+def repeats_nested_name(text: Column, first_char: Column) -> Column:
+    """TRUE when ``text`` is an object that only the VARIANT parse rejects.
+
+    That parse doesn't allow a repeated name in a nested object. It only looks
+    into known fields, and none of those may hold an object."""
+    as_map = F.from_json(text, "map<string,string>", _PARSE_OPTIONS_NO_CORRUPT)
+    return (first_char == F.lit("{")) & as_map.isNotNull()
+
+
 def status_columns(value: Column, text: Column, typed: Column, parsed: Column, schema: StructType) -> dict[str, Column]:
     """Status, failure reason and typed payload from the materialised parses.
 
@@ -184,6 +193,7 @@ def status_columns(value: Column, text: Column, typed: Column, parsed: Column, s
         .when(~valid_utf8, F.lit("invalid_utf8"))
         .when(blank, F.lit("blank"))
         .when(unparsed & not_object, F.lit("not_object"))
+        .when(unparsed & rechecked & repeats_nested_name(text, first_char), F.lit("wrong_type"))
         .when(unparsed, F.lit("not_json"))
         .when(wrong_type, F.lit("wrong_type"))
     )

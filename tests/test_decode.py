@@ -43,6 +43,9 @@ ODD_VALUES = [
     b'{"deliveryId":"D20","numberOfTires":012}',
     b'{"deliveryId":"\xff"}',
     b'\n {"deliveryId":"D21","numberOfTires":-1}',
+    b'{"deliveryId":"D22","destination":{"a":1,"a":2}}',
+    b'{"deliveryId":"D23","notes":{"a":1,"a":2}}',
+    b'{"deliveryId":"D24","destination":{"a":1,"a":2}',
     b"{}",
     None,
 ]

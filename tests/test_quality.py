@@ -5,8 +5,9 @@ import pytest
 
 import brute
 import model
+from bouncer.operators.decode import decode_records
 from bouncer.operators.ordered import prefix_aggregate, with_predecessor
-from bouncer.plans import quality
+from bouncer.plans import delivery, quality
 
 SCALES = ["sf0.001", "odd"]
 
@@ -201,3 +202,12 @@ def test_ordered_scans_across_small_buckets(spark):
             total += r[3]
             high = r[4] if high is None else max(high, r[4])
             last = (r[2], r[4])
+
+
+def test_a_repeated_name_in_a_nested_object_is_a_wrong_type(spark):
+    # Made-up record values.
+    values = [b'{"deliveryId":"D1","destination":{"a":1,"a":2},"numberOfTires":3}', b'{"deliveryId":null}']
+    rows = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, partition int, offset long, value binary")
+    parsed = decode_records(rows, delivery.DELIVERY_SCHEMA, keep_parse=True)
+    kinds = {r.offset: (r.deliveryId, r.truckId, r.numberOfTires, r.destination) for r in quality.field_kinds(parsed).collect()}
+    assert kinds == {0: ("valid", "missing", "valid", "wrong_type"), 1: ("null_value", "missing", "missing", "missing")}
