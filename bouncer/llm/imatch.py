@@ -79,16 +79,20 @@ def subset_hashes(terms: np.ndarray) -> str:
     )
 
 
+def text_fingerprint(lexicon: np.ndarray, text: bytes) -> str:
+    """The fingerprint of one text: its subset hashes one after the other."""
+    terms = term_hashes(text)
+    return subset_hashes(terms[lexicon[(terms % np.uint64(BUCKETS)).astype(np.int64)]])
+
+
 def fingerprint(lexicon: np.ndarray, text: Column) -> Column:
-    """The fingerprint of a text: its subset hashes one after the other. NULL counts as empty."""
+    """The fingerprints of a column of texts. NULL counts as empty."""
     shared = np.packbits(lexicon)
 
     @F.pandas_udf("string")
-    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def hashes(texts: pd.Series) -> pd.Series:
         flags = np.unpackbits(shared).astype(bool)
-        for batch in batches:
-            terms = map(term_hashes, batch)
-            yield pd.Series([subset_hashes(t[flags[(t % np.uint64(BUCKETS)).astype(np.int64)]]) for t in terms], dtype=object)
+        return pd.Series([text_fingerprint(flags, t) for t in texts], dtype=object)
 
     return hashes(F.coalesce(text, F.lit("")).cast("binary"))
 
