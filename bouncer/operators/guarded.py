@@ -40,8 +40,8 @@ def guarded_call(
 
     A struct whose fields are all NULL is a value like any other. Fields arrive
     as exact Python values, whatever the other rows hold. ``error_classes``
-    names the error class to record for an exception type; others are recorded
-    under the type's own name.
+    names the error class to record for an exception type and its subtypes; others
+    are recorded under the type's own name.
     """
     ship_package_by_value()
     schema, named = _result_schema(result_type), dict(error_classes or {})
@@ -56,7 +56,8 @@ def guarded_call(
                 try:
                     result = fn(value)
                 except Exception as exc:
-                    error_class, message = named.get(type(exc).__name__, type(exc).__name__), str(exc)
+                    types = [t.__name__ for t in type(exc).__mro__]
+                    error_class, message = next((named[t] for t in types if t in named), types[0]), str(exc)
             out.append({"result": result, "error_class": error_class, "error_message": message})
         return pa.array(out, type=arrow_type)
 

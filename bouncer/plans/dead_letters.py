@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bouncer.functions.headers import header_int, header_text
 from bouncer.operators.decode import decode_records
+from bouncer.operators.flight import DROPPED, KEPT
 from bouncer.operators.records import (
     H_CLASS,
     H_MESSAGE,
@@ -23,12 +24,14 @@ from bouncer.operators.records import (
     H_SOURCE_TOPIC,
     H_STAGE,
     RECORD_COLUMNS,
+    output_value,
 )
 from bouncer.operators.routing import route
 from bouncer.plans import delivery
 from bouncer.plans.jobs import JobSinks, output_limit, run_delivery_job
+from bouncer.plans.offsets import utc_timestamp
 from bouncer.plans.workspace import run_folder
-from bouncer.sources.envelopes import POSITION, read_envelopes, table_path
+from bouncer.sources.envelopes import POSITION, read_envelopes, read_table, table_path
 from bouncer.sources.sinks import FileRecordSink
 
 SOURCE = ["source_topic", "source_partition", "source_offset"]
@@ -223,6 +226,56 @@ def replay_effect_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dead_letter_backlog(spark: SparkSession, folder: str, as_of: str = "2026-03-03T00:00:00Z") -> DataFrame:
+    """Dead letters that no replay has settled yet, per topic, error class and age.
+
+    A replay settles a dead letter when it was kept or dropped. It settles the
+    dead letters of the same source record in every topic too."""
+    replays = read_table(spark, folder, "dead_letter_replays").where(F.col("outcome").isin(KEPT, DROPPED))
+    settled = replays.select(*POSITION).distinct()
+    sources = with_context(landed(spark, folder)).where(source_complete()).join(settled, POSITION, "left_semi")
+    waiting = (
+        deduped(spark, folder)
+        .select(*POSITION, "timestamp", *SOURCE, "error_class")
+        .join(settled, POSITION, "left_anti")
+        .join(sources.select(*SOURCE).distinct(), SOURCE, "left_anti")
+    )
+    now = utc_timestamp(as_of)
+    age = (
+        F.when(F.col("timestamp") > now - F.make_dt_interval(F.lit(1)), "under 1 day")
+        .when(F.col("timestamp") > now - F.make_dt_interval(F.lit(7)), "1 to 7 days")
+        .otherwise("7 days or more")
+    )
+    return waiting.groupBy("topic", "error_class", age.alias("age_bucket")).agg(F.count(F.lit(1)).alias("dead_letters"))
+
+
+def with_delivery_id_from_key(records: DataFrame) -> DataFrame:
+    """The records whose payload lacks only its delivery id's value, with the key's text as that id.
+
+    The key must be text and must not be the truck's id, which some producers
+    send as the key."""
+    rows = decode_records(records, delivery.DELIVERY_SCHEMA)
+    payload = F.col("payload")
+    text = F.try_validate_utf8(F.col("key").cast("string"))
+    lacks_id = (F.col("decode_status") == F.lit("decoded")) & payload.getField("deliveryId").isNull()
+    usable = (F.length(text) > 0) & ~text.eqNullSafe(payload.getField("truckId"))
+    repaired = rows.where(lacks_id & usable).withColumn("payload", payload.withField("deliveryId", text))
+    return repaired.withColumn("value", output_value(delivery.PAYLOAD_FIELDS)).select(*records.columns)
+
+
+def repair_and_replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Give landed dead letters without a delivery id the id in their source key,
+    and replay those through the delivery job. The others are left alone."""
+    root = run_folder(spark, "repair-and-replay")
+    with_delivery_id_from_key(replay_input(spark, folder)).write.parquet(f"{root}/repaired")
+    records = spark.read.parquet(f"{root}/repaired")
+    rules, limit = delivery.delivery_rules(), output_limit(spark, folder)
+    run_delivery_job(records, rules, limit, JobSinks.under(root), "repair")
+    rows = delivery.run_rows(records, rules, limit, [F.col("key").cast("string").alias("deliveryId")])
+    source = [F.col(c).alias(f"source_{c}") for c in POSITION]
+    return rows.select(*source, "deliveryId", *delivery.RESULT_COLUMNS[3:])
+
+
 # Reference SQL (DuckDB dialect, over tables registered under their names):
 # the dead-letter report with the headers parsed in SQL; the last entry of a
 # name wins and source positions must be decimal integers.

@@ -22,12 +22,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bouncer.operators.flight import FAILED, KEPT
+from bouncer.operators.flight import DESERIALIZATION, FAILED, PHASES, PROCESSING
 from bouncer.operators.ordered import join_small, prefix_aggregate
 from bouncer.operators.records import output_records
 from bouncer.plans import delivery
-from bouncer.operators.routing import FailStop, route
-from bouncer.plans.jobs import JobSinks, booking_records, distinct_for_writes, output_limit
+from bouncer.operators.routing import FailStop, PerPhase, Policy, route
+from bouncer.plans.jobs import JobSinks, booking_records, distinct_for_writes, output_limit, write_failures
 from bouncer.plans.workspace import run_folder
 from bouncer.sources.envelopes import POSITION
 
@@ -98,17 +98,22 @@ def run_fail_stop(
     sinks: JobSinks,
     commits: OffsetCommits,
     work_root: str,
+    policy: Policy = FailStop(),
 ) -> None:
-    """One fail-stop run; raises :class:`DeliveryStopped` when a partition stopped."""
+    """One run that stops each partition at its first failure; raises :class:`DeliveryStopped` when one stopped.
+
+    With a :class:`PerPhase` policy only the phases that it tells to stop do so.
+    Other failures before a stop are routed, and an outcome log is written."""
+    phases = policy.stopping_phases() if isinstance(policy, PerPhase) else [] if policy.routes else list(PHASES)
     run_id = commits.next_run(spark)
     starts = commits.latest(spark)
     todo = resume_from(records, starts, starts.count() if starts else None)
-    routed = route(delivery.classify(todo, max_bytes), FailStop())
+    routed = route(delivery.classify(todo, max_bytes), policy)
     classified = distinct_for_writes(routed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stops_path = f"{work_root}/stops/run={run_id}"
         (
-            classified.where(F.col("outcome") == F.lit(FAILED))
+            classified.where((F.col("outcome") == F.lit(FAILED)) & F.col("error.phase").isin(phases))
             .groupBy(*POSITION_KEYS)
             .agg(F.min("offset").alias("stop_offset"))
             .write.mode("overwrite")
@@ -116,10 +121,14 @@ def run_fail_stop(
         )
         stops = spark.read.parquet(stops_path)
         stop_rows = [(r["topic"], r["partition"], r["stop_offset"]) for r in stops.collect()]
-        kept = join_small(
-            classified.where(F.col("outcome") == F.lit(KEPT)), stops, POSITION_KEYS, "left", len(stop_rows)
-        ).where(F.col("stop_offset").isNull() | (F.col("offset") < F.col("stop_offset")))
-        sinks.topics.write(output_records(kept, sinks.output_topic), run_id, distinct=False)
+        passed = join_small(classified, stops, POSITION_KEYS, "left", len(stop_rows)).where(
+            F.col("stop_offset").isNull() | (F.col("offset") < F.col("stop_offset"))
+        )
+        if policy.routes:
+            write_failures(passed, run_id, policy, sinks)
+        sinks.topics.write(output_records(passed, sinks.output_topic), run_id, distinct=False)
+        if policy.routes and sinks.outcomes is not None:
+            sinks.outcomes.write(delivery.result_columns(passed), run_id)
         ends = classified.groupBy(*POSITION_KEYS).agg((F.max("offset") + 1).alias("end_offset"))
         next_offsets = join_small(ends, stops, POSITION_KEYS, "left", len(stop_rows)).select(
             *POSITION_KEYS, F.coalesce("stop_offset", "end_offset").alias("next_offset")
@@ -142,9 +151,9 @@ def read_output(spark: SparkSession, sinks: JobSinks) -> DataFrame:
     )
 
 
-def _run_catching(spark, records, max_bytes, sinks, commits, root) -> DeliveryStopped | None:
+def _run_catching(spark, records, max_bytes, sinks, commits, root, policy=FailStop()) -> DeliveryStopped | None:
     try:
-        run_fail_stop(spark, records, max_bytes, sinks, commits, root)
+        run_fail_stop(spark, records, max_bytes, sinks, commits, root, policy)
     except DeliveryStopped as stopped:
         return stopped
     return None
@@ -158,6 +167,21 @@ def fail_stop_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(spark, sinks)
 
 
+def stop_on_write_failures() -> PerPhase:
+    """Route undecodable and invalid records; stop at a record that can't be written."""
+    return PerPhase({DESERIALIZATION: delivery.delivery_rules(), PROCESSING: delivery.delivery_rules()})
+
+
+def write_stop_delivery_job(spark: SparkSession, folder: str, policy: PerPhase | None = None) -> DataFrame:
+    """Run the delivery job so that each partition stops at its first failure of
+    a stopping phase; return the outcomes of the records before the stops."""
+    root = run_folder(spark, "write-stop-delivery-job")
+    sinks = JobSinks.under(root)
+    records, limit = booking_records(spark, folder), output_limit(spark, folder)
+    _run_catching(spark, records, limit, sinks, OffsetCommits(f"{root}/commits"), root, policy or stop_on_write_failures())
+    return sinks.outcomes.read(spark).select(*delivery.RESULT_COLUMNS)
+
+
 def fail_stop_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Run the fail-stop job, then restart it from its committed offsets on the
     same input; the restart must stop at the same positions and add nothing."""

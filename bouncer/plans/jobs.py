@@ -19,12 +19,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bouncer.functions.headers import header_text
 from bouncer.operators.flight import FAILED
 from bouncer.operators.records import dead_letters, output_records, raw_failures
-from bouncer.operators.routing import PerPhase, Policy, Recoverer, route
+from bouncer.operators.routing import ColumnRoute, PerPhase, Policy, Recoverer, destination, route
 from bouncer.plans import delivery
 from bouncer.plans.delivery import (
     DEFAULT_DLQ_TOPIC,
@@ -38,6 +39,10 @@ from bouncer.plans.workspace import run_folder
 from bouncer.sources.envelopes import read_envelopes, read_table, table_path
 from bouncer.sources.sinks import FileRecordSink, OutcomeLog, RawBytesPublisher
 
+# A producer's dead-letter topic is its name with this ending; topic names have at most this many characters.
+PRODUCER_TOPIC_ENDING = "-dlq-topic"
+MAX_TOPIC_LENGTH = 249
+
 
 @dataclass
 class JobSinks:
@@ -236,6 +241,26 @@ def mixed_phase_policies(spark: SparkSession, folder: str) -> DataFrame:
     return run_and_read_back(spark, booking_records(spark, folder), mixed_policy(root), output_limit(spark, folder), root)
 
 
+def producer_topics(header: str = "producer") -> ColumnRoute:
+    """Each failure to the dead-letter topic of the producer named in a header.
+
+    Failures without a producer, or whose producer makes no legal topic name,
+    go to the default topic."""
+
+    def choose(error: Column, payload: Column, envelope: Column) -> Column:
+        topic = F.concat(header_text(envelope.getField("headers"), header), F.lit(PRODUCER_TOPIC_ENDING))
+        legal = topic.rlike(rf"^[A-Za-z0-9._-]+{PRODUCER_TOPIC_ENDING}\z") & (F.length(topic) <= MAX_TOPIC_LENGTH)
+        return F.when(legal, destination(topic)).otherwise(destination(DEFAULT_DLQ_TOPIC, 0))
+
+    return ColumnRoute(choose)
+
+
+def producer_dead_letter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the delivery job sending each failure to a topic of the producer that sent the record."""
+    root = run_folder(spark, "producer-dead-letter-job")
+    return run_and_read_back(spark, booking_records(spark, folder), producer_topics(), output_limit(spark, folder), root)
+
+
 def delivery_rules_as_function(record: dict) -> tuple:
     """The delivery routing rules written as a plain Python function of a
     failed record; an example of a user-written destination function.

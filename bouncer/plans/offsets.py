@@ -77,7 +77,7 @@ def first_offset_at(records: DataFrame, when, name: str) -> DataFrame:
     return records.where(F.col("timestamp") >= when).groupBy(*PARTITION).agg(F.min("offset").alias(name))
 
 
-def _bounded(records: DataFrame, bounds: DataFrame, how: str, start: str | None = None) -> DataFrame:
+def bounded(records: DataFrame, bounds: DataFrame, how: str, start: str | None = None) -> DataFrame:
     """Join per-partition ``bounds`` (one row per source partition) to the records.
 
     The bounds are cut from their lineage with ``checkpoint()`` into the
@@ -97,7 +97,7 @@ def _bounded(records: DataFrame, bounds: DataFrame, how: str, start: str | None
 def slice_from(records: DataFrame, start: str) -> DataFrame:
     """Records at or above each partition's first offset at or after ``start``."""
     starts = first_offset_at(records, utc_timestamp(start), "start_offset")
-    joined = _bounded(records, starts, "inner", "start_offset")
+    joined = bounded(records, starts, "inner", "start_offset")
     return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
@@ -106,7 +106,7 @@ def slice_between(records: DataFrame, start: str, until: str) -> DataFrame:
     starts = first_offset_at(records, utc_timestamp(start), "start_offset")
     ends = first_offset_at(records, utc_timestamp(until), "end_offset")
     bounds = starts.join(ends, PARTITION, "left")
-    joined = _bounded(records, bounds, "inner", "start_offset")
+    joined = bounded(records, bounds, "inner", "start_offset")
     keep = (F.col("offset") >= F.col("start_offset")) & (F.col("end_offset").isNull() | (F.col("offset") < F.col("end_offset")))
     return joined.where(keep).drop("start_offset", "end_offset")
 
@@ -137,7 +137,7 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str, group: str =
     records = booking_records(spark, folder)
     commits = latest_commits(read_table(spark, folder, "consumer_offsets").where(F.col("group_id") == F.lit(group)))
     starts = commits.select(*PARTITION, F.col("committed_offset").alias("start_offset"))
-    joined = _bounded(records, starts, "left")
+    joined = bounded(records, starts, "left")
     todo = joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).drop("start_offset")
     sinks = JobSinks.under(root)
     run_delivery_job(todo, delivery.delivery_rules(), output_limit(spark, folder), sinks)

@@ -21,6 +21,7 @@ from bouncer.operators.routing import route
 from bouncer.plans import delivery
 from bouncer.plans.jobs import booking_records, output_limit
 from bouncer.plans.workspace import run_folder
+from bouncer.sources.envelopes import POSITION
 
 GROUP_COLUMNS = ["outcome", "error_phase", "error_stage", "error_class", "dlq_topic", "dlq_partition"]
 
@@ -266,3 +267,30 @@ def producer_failure_trend(spark: SparkSession, folder: str, header: str = "prod
         F.sum((F.col("outcome") == F.lit(FAILED)).cast("long")).alias("failed"),
     )
     return agg.withColumn("failure_rate", F.col("failed").cast("double") / F.col("records").cast("double"))
+
+
+def superseded_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed records whose delivery was booked again later and is now valid, with that booking.
+
+    A failed record belongs to the delivery named by its source key; the last
+    kept or dropped record of a delivery, by time, is its current booking."""
+    failed = F.col("outcome") == F.lit(FAILED)
+    delivery_id = F.when(failed, F.col("key")).otherwise(F.col("payload.deliveryId").cast("binary"))
+    path = run_folder(spark, "superseded-failures")
+    routed_rows(spark, folder, [F.col("timestamp"), delivery_id.alias("delivery")]).write.parquet(path)
+    rows = spark.read.parquet(path)
+    place = F.struct("timestamp", "partition", "offset")
+    bookings = rows.where(~failed).groupBy("topic", "delivery").agg(F.max(place).alias("place"), F.max_by("outcome", place).alias("current_outcome"))
+    return (
+        rows.where(failed)
+        .join(bookings, ["topic", "delivery"])
+        .where(place < F.col("place"))
+        .select(
+            *POSITION,
+            "error_class",
+            "dlq_topic",
+            F.col("place.partition").alias("current_partition"),
+            F.col("place.offset").alias("current_offset"),
+            "current_outcome",
+        )
+    )

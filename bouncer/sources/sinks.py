@@ -137,11 +137,15 @@ class OutcomeLog:
             .parquet(self.root)
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read_batches(self, spark: SparkSession) -> DataFrame:
+        """Every logged outcome with its batch id."""
         reader = spark.read
         if self.schema:
             reader = reader.schema(f"{self.schema}, batch string")
-        return reader.parquet(self.root).drop("batch")
+        return reader.parquet(self.root)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.read_batches(spark).drop("batch")
 
 
 @dataclass
