@@ -1,15 +1,15 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 Every source's documents lie end to end in seeded order, in shards of about
-``BLOCKS_PER_SHARD`` blocks of equally many words. All seats (blocks) of the
-mix go to the sources by highest quotients, then those of a source to its
-shards, again by highest quotients. So every shard gets an integer quota, and
-a shard can be selected from without looking at any other: whole passes over
-its blocks first, then the rest of its quota in seeded order.
-
-A block may begin or end inside a document, so what the mix takes of a
-document is counted in words. Nothing is taken more than ``MOST_REPEATS``
-times. The same rows and seed give the same mix, however they are partitioned.
+``SHARD_WORDS`` words. All seats of the mix go to the sources by highest
+quotients, then those of a source to its shards, again by highest quotients.
+So every shard gets an integer quota of words, and a shard can be selected
+from without looking at any other: whole passes over its documents first, then
+the rest of its quota from its start. As the order is seeded, that start is a
+random choice of documents, and only the last of them can be cut.
+
+Nothing is taken more than ``MOST_REPEATS`` times. The same rows and seed give
+the same mix, however they are partitioned.
 """
 
 from __future__ import annotations
@@ -17,16 +17,16 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bouncer.llm.text import table, word_count, words
+from bouncer.llm.text import first_words, table, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 # A block has this many words at most, and fewer where the whole table has under BLOCKS times as many.
 BLOCK_WORDS, BLOCKS = 1024, 200_000
-BLOCKS_PER_SHARD = 1000
+SHARD_WORDS = 1 << 18
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], most_repeats: int = MOST_REPEATS) -> list[float]:
@@ -75,11 +75,11 @@ def apportion(votes: Sequence[float], seats: int, most: Sequence[int]) -> list[i
 def shard_quotas(shards: DataFrame) -> DataFrame:
     """``shards`` with column quota: each source's seats dealt to its shards as ``apportion`` does.
 
-    Needs columns place (of the source), shard, words, blocks and seats. A
+    Needs columns place (of the source), shard, words and seats; a seat is a word. A
     shard can win few seats more than the divisor gives it for certain, so
     only that many quotients of each are ranked.
     """
-    source, most = Window.partitionBy("place"), MOST_REPEATS * F.col("blocks")
+    source, most = Window.partitionBy("place"), MOST_REPEATS * F.col("words")
     total, count = F.greatest(F.sum("words").over(source), F.lit(1)), F.count("*").over(source)
     certain = F.when(F.col("seats") > count, F.floor(F.col("words") * (F.col("seats") - count / 2) / total + 0.5)).otherwise(0)
     sure = shards.withColumn("sure", F.coalesce(F.least(most, certain), F.lit(0)).cast("long")).withColumn(
@@ -92,26 +92,13 @@ def shard_quotas(shards: DataFrame) -> DataFrame:
     return (
         next_seats.withColumn("quotient", quotient)
         .withColumn("won", won)
-        .groupBy("place", "shard", "words", "blocks")
+        .groupBy("place", "shard", "words")
         .agg((F.max("sure") + F.count_if("won")).alias("quota"))
     )
 
 
-def draw_blocks(quotas: DataFrame, seed: int) -> DataFrame:
-    """Column times instead of quota: how often each block is taken. Whole passes first, then the rest in seeded order."""
-    last = F.col("blocks") - 1
-    chance = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda b: F.xxhash64(F.lit(seed), "place", "shard", b))
-    passes, rest = F.floor(F.col("quota") / F.col("blocks")), (F.col("quota") % F.col("blocks")).cast("int")
-    # The one-element array makes all blocks use the same sorted chances.
-    drawn = F.array(F.struct(chance.alias("all"), F.get(F.array_sort(chance), rest - 1).alias("highest")))
-    times = F.transform(
-        drawn, lambda d: F.transform(d["all"], lambda c: passes + F.coalesce(c <= d["highest"], F.lit(False)).cast("long"))
-    )[0]
-    return quotas.select("place", "shard", "words", "blocks", times.alias("times"))
-
-
 def _placed(docs: DataFrame, seed: int, weights: Sequence[float]) -> DataFrame:
-    """``docs`` as column doc, with size, source_size, target and pieces: its parts by block, with how often each is taken."""
+    """``docs`` as column doc, with size, source_size, target, passes (how often it is taken whole) and rest (words of one more pass)."""
     spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("doc")).select(
         "doc",
@@ -125,30 +112,21 @@ def _placed(docs: DataFrame, seed: int, weights: Sequence[float]) -> DataFrame:
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
     block = min(BLOCK_WORDS, max(1, sum(sizes) // BLOCKS))
     seats = apportion(wanted, round(sum(wanted) / block), [MOST_REPEATS * max(1, s // block) for s in sizes])
-    parts = [-(-s // (block * BLOCKS_PER_SHARD)) or 1 for s in sizes]
+    seats = [min(n * block, MOST_REPEATS * s) for n, s in zip(seats, sizes, strict=True)]
+    parts = [-(-s // SHARD_WORDS) or 1 for s in sizes]
     plan = spark.createDataFrame(
         [(i, r.source, s, float(t), n, p) for i, (r, s, t, n, p) in enumerate(zip(found, sizes, wanted, seats, parts, strict=True))],
         "place int, of string, source_size long, target double, seats long, shards long",
     )
     rows = rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("shard", F.pmod("order", "shards"))
 
-    count = F.greatest(F.lit(1), F.round(F.col("words") / block)).cast("long")
-    shards = rows.groupBy("place", "shard", "seats").agg(F.sum("size").alias("words")).withColumn("blocks", count)
-    taken = draw_blocks(shard_quotas(shards), seed)
+    quotas = shard_quotas(rows.groupBy("place", "shard", "seats").agg(F.sum("size").alias("words")))
+    words = F.greatest("words", F.lit(1))
+    taken = quotas.select("place", "shard", F.floor(F.col("quota") / words).alias("passes"), (F.col("quota") % words).alias("open"))
     line = Window.partitionBy("place", "shard").orderBy("order", "doc.doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("end", F.sum("size").over(line)).withColumn("start", F.col("end") - F.col("size"))
-    rows = rows.join(taken, ["place", "shard"])
-
-    def block_at(word: Column) -> Column:
-        return F.floor(((word + 1) * F.col("blocks") - 1) / F.col("words"))
-
-    def piece(b: Column) -> Column:
-        low = F.greatest(F.floor(b * F.col("words") / F.col("blocks")), F.col("start"))
-        high = F.least(F.floor((b + 1) * F.col("words") / F.col("blocks")), F.col("end"))
-        return F.struct((low - F.col("start")).alias("low"), (high - low).alias("words"), F.get("times", b.cast("int")).alias("times"))
-
-    pieces = F.when(F.col("size") > 0, F.transform(F.sequence(block_at(F.col("start")), block_at(F.col("end") - 1)), piece))
-    return rows.select("doc", "size", "source_size", "target", pieces.alias("pieces"))
+    rows = rows.withColumn("start", F.sum("size").over(line) - F.col("size")).join(taken, ["place", "shard"])
+    rest = F.greatest(F.lit(0), F.least(F.col("size"), F.col("open") - F.col("start")))
+    return rows.select("doc", "size", "source_size", "target", "passes", rest.alias("rest"))
 
 
 def mix_sizes(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS) -> DataFrame:
@@ -157,31 +135,22 @@ def mix_sizes(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS
     Sources in code point order, NULL last, weigh ``weights`` in turn.
     Documents without words, also those with NULL text, have size and taken 0.
     """
-    total = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p.words * p.times)
-    return _placed(docs, seed, weights).select(
-        "doc.doc_id", "size", "source_size", "target", F.coalesce(total, F.lit(0).cast("long")).alias("taken")
-    )
+    taken = F.col("passes") * F.col("size") + F.col("rest")
+    return _placed(docs, seed, weights).select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix_documents(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS) -> DataFrame:
     """The mix itself: ``docs`` with each document as often as it is taken, and its columns unchanged.
 
-    A document of which one pass takes only some blocks appears in that pass
-    with just their words, joined by single spaces. Documents without words
-    are not in the mix.
+    Totals are exact to the word, so in each shard one document may appear
+    once with only the start of its text. Documents without words are not in
+    the mix.
     """
-    placed = _placed(docs, seed, weights)
-    passes = placed.where(F.col("size") > 0).withColumn(
-        "turn", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(MOST_REPEATS).cast("long")))
-    )
-    passes = passes.withColumn("now", F.filter("pieces", lambda p: p.times >= F.col("turn"))).where(F.size("now") > 0)
-    # The one-element array makes every piece use the same split of the text.
-    cut = F.transform(
-        F.array(words(F.col("doc.text"))),
-        lambda w: F.array_join(F.flatten(F.transform("now", lambda p: F.slice(w, (p.low + 1).cast("int"), p.words.cast("int")))), " "),
-    )[0]
-    text = F.when(F.size("now") == F.size("pieces"), F.col("doc.text")).otherwise(cut)
-    return passes.select([text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    whole = F.array_repeat("size", F.col("passes").cast("int"))
+    part = F.array_repeat("rest", F.when(F.col("rest") > 0, 1).otherwise(0))
+    taken = _placed(docs, seed, weights).where("size > 0").select("doc", "size", F.explode(F.concat(whole, part)).alias("take"))
+    text = F.when(F.col("take") == F.col("size"), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), F.col("take")))
+    return taken.select([text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
