@@ -1,12 +1,13 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 Every source's documents lie end to end in seeded order, in shards of about
-``SHARD_WORDS`` words. All seats of the mix go to the sources by highest
-quotients, then those of a source to its shards, again by highest quotients.
-So every shard gets an integer quota of words, and a shard can be selected
-from without looking at any other: whole passes over its documents first, then
-the rest of its quota from its start. As the order is seeded, that start is a
-random choice of documents, and only the last of them can be cut.
+``SHARD_WORDS`` words. A seat of the mix is one word, so that small sources get
+their share too. All seats go to the sources by highest quotients, then those
+of a source to its shards, again by highest quotients. So every shard gets an
+integer quota of words, and a shard can be selected from without looking at any
+other: whole passes over its documents first, then the rest of its quota from
+its start. As the order is seeded, that start is a random choice of documents,
+and only the last of them can be cut.
 
 Nothing is taken more than ``MOST_REPEATS`` times. The same rows and seed give
 the same mix, however they are partitioned.
@@ -24,8 +25,6 @@ from bouncer.llm.text import first_words, table, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
-# A block has this many words at most, and fewer where the whole table has under BLOCKS times as many.
-BLOCK_WORDS, BLOCKS = 1024, 200_000
 SHARD_WORDS = 1 << 18
 
 
@@ -75,9 +74,9 @@ def apportion(votes: Sequence[float], seats: int, most: Sequence[int]) -> list[i
 def shard_quotas(shards: DataFrame) -> DataFrame:
     """``shards`` with column quota: each source's seats dealt to its shards as ``apportion`` does.
 
-    Needs columns place (of the source), shard, words and seats; a seat is a word. A
-    shard can win few seats more than the divisor gives it for certain, so
-    only that many quotients of each are ranked.
+    Needs columns place (of the source), shard, words and seats. A shard can
+    win few seats more than the divisor gives it for certain, so only that
+    many quotients of each are ranked.
     """
     source, most = Window.partitionBy("place"), MOST_REPEATS * F.col("words")
     total, count = F.greatest(F.sum("words").over(source), F.lit(1)), F.count("*").over(source)
@@ -110,9 +109,7 @@ def _placed(docs: DataFrame, seed: int, weights: Sequence[float]) -> DataFrame:
     found.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = [r["size"] for r in found]
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
-    block = min(BLOCK_WORDS, max(1, sum(sizes) // BLOCKS))
-    seats = apportion(wanted, round(sum(wanted) / block), [MOST_REPEATS * max(1, s // block) for s in sizes])
-    seats = [min(n * block, MOST_REPEATS * s) for n, s in zip(seats, sizes, strict=True)]
+    seats = apportion(wanted, round(sum(wanted)), [MOST_REPEATS * s for s in sizes])
     parts = [-(-s // SHARD_WORDS) or 1 for s in sizes]
     plan = spark.createDataFrame(
         [(i, r.source, s, float(t), n, p) for i, (r, s, t, n, p) in enumerate(zip(found, sizes, wanted, seats, parts, strict=True))],
