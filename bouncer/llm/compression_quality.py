@@ -8,7 +8,8 @@ are in neither dictionary turns it into the probability of a good text. The
 curve also knows how short a text is, as little text is little evidence.
 
 The model is fitted on a bounded sample of labelled rows
-(``SAMPLE_PER_LABEL``). Every text is scored whole.
+(``SAMPLE_PER_LABEL``). The curve is then shifted to the share of good labels
+among all, as the sample may hold another. Every text is scored whole.
 """
 
 from __future__ import annotations
@@ -129,7 +130,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LAB
     compressors = Compressors(dictionaries)
     evidence = np.array([compressors.evidence(t) for q in (0, 1) for t in texts[q][1::2]])
     good = np.repeat([0.0, 1.0], [len(texts[q][1::2]) for q in (0, 1)])
-    return QualityModel(dictionaries, _fit_curve(evidence, good))
+    level, *slopes = _fit_curve(evidence, good)
+    level += math.log(counts[1] / counts[0]) - math.log(good.sum() / (len(good) - good.sum()))
+    return QualityModel(dictionaries, (level, *slopes))
 
 
 def held_out(doc_id: Column) -> Column:
