@@ -89,7 +89,7 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def _sketch(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, set (NULL without words) and bands of each document."""
+    """doc_id, digest (of the text), n_shingles, set (NULL without words) and bands of each document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,15 +101,16 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("digest"),
                     pa.array(map(len, sets), pa.int64()),
                     pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array(keys, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set", "bands"],
+                ["doc_id", "digest", "n_shingles", "set", "bands"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(sketch, "doc_id long, n_shingles long, set long, bands array<long>")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(sketch, "doc_id long, digest long, n_shingles long, set long, bands array<long>")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -162,16 +163,8 @@ def _links(probes: DataFrame, targets: DataFrame, sets: DataFrame, percent: int)
     return rows.mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for each row.
-
-    Rows are linked when their shingle sets have ``percent`` of their union
-    in common; ``component_id`` is the smallest doc_id a row reaches. Words
-    are split at ASCII white space and compared after lower-casing A to Z. A
-    text without words, or NULL, has no shingles and no links. Of rows that
-    repeat a doc_id every one is kept if one is. NULL ids reach no others'
-    component, but link them.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rows of ``_sketch`` with component: the same for all rows that links connect, NULL without words."""
     rows = _sketch(docs, shingle_words).checkpoint()
     distinct = rows.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
     entries = distinct.select("set", F.explode("bands").alias("band"))
@@ -196,16 +189,48 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     more = _links(outside, inside.unionByName(outside).distinct(), sets, percent)
     groups = components(links.unionByName(more))
 
-    grouped = rows.join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    return rows.join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for each row.
+
+    Rows are linked when their shingle sets have ``percent`` of their union
+    in common; ``component_id`` is the smallest doc_id a row reaches. Words
+    are split at ASCII white space and compared after lower-casing A to Z. A
+    text without words, or NULL, has no shingles and no links. Of rows that
+    repeat a doc_id every one is kept if one is. NULL ids reach no others'
+    component, but link them.
+    """
+    grouped = _grouped(docs, shingle_words, percent)
     least = grouped.where("set IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = grouped.join(least, "component", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id of each group."""
-    gone = near_duplicates(docs, shingle_words, percent).where("NOT kept").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["__gone"]), "left_anti")
+    """``docs`` with one row of each group, that of the smallest doc_id; all rows without words stay.
+
+    NULL ids rank above all others. Rows are told apart by id and text, so
+    rows of other texts stay, whatever id they share with a dropped one.
+    """
+    rows = _grouped(docs, shingle_words, percent).where("set IS NOT NULL")
+    keys = rows.groupBy("component", "doc_id", "digest").agg(F.count("*").alias("copies")).checkpoint()
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    best = keys.groupBy("component").agg(F.min(rank).alias("best"))
+    marked = keys.join(best, "component").select(
+        F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"), "copies", rank.eqNullSafe(F.col("best")).alias("kept")
+    )
+
+    def matching(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+        same = (F.xxhash64(rows["text"]) == wanted["__digest"]) & rows["doc_id"].eqNullSafe(wanted["__id"])
+        return rows.join(wanted, same, how)
+
+    left = matching(docs, marked.where("NOT kept"), "left_anti")
+    repeated = marked.where("kept AND copies > 1")
+    if repeated.isEmpty():
+        return left
+    return matching(left, repeated, "left_anti").unionByName(matching(left, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
