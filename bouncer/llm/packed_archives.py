@@ -17,6 +17,7 @@ import base64
 import gzip
 import hashlib
 import io
+import itertools
 import json
 import re
 import struct
@@ -37,6 +38,7 @@ from bouncer.plans.workspace import run_folder
 # A package is closed once its archive is this large. A range is read by one task at a time.
 PACKAGE_BYTES = 1 << 30
 RANGE_BYTES = 16 << 20
+MOST_TASKS = 20_000
 BATCH_BYTES = 8 << 20
 # Shorter payloads aren't worth a reference.
 LEAST_SHARED_BYTES = 1000
@@ -79,18 +81,13 @@ def write_packages(records: DataFrame, folder: str, package_bytes: int = PACKAGE
         rows = (dict(zip(batch.schema.names, (v.as_py() for v in row), strict=True)) for batch in batches for row in zip(*batch.columns, strict=True))
         while (first := next(rows, None)) is not None:
             path = f"{folder}/packages/{uuid.uuid4().hex}.wacz"
-            count = write_package(path, _chain(first, rows), date, package_bytes)
+            count = write_package(path, itertools.chain([first], rows), date, package_bytes)
             yield pa.RecordBatch.from_pylist([{"path": path, "records": count}])
 
     rows.mapInArrow(write, "path string, records long").write.parquet(f"{folder}/list")
     return records.sparkSession.read.schema("path string, records long").parquet(f"{folder}/list")
 
 
-def _chain(first: dict, rest: Iterator[dict]) -> Iterator[dict]:
-    yield first
-    yield from rest
-
-
 def write_package(path: str, records: Iterator[dict], date: datetime, package_bytes: int) -> int:
     """Write records until the archive has ``package_bytes``; returns how many."""
     store, place = fs.FileSystem.from_uri(path)
@@ -299,8 +296,10 @@ def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, _RECORD)
 
-    ranges = packages.select("path").mapInArrow(find, "path string, start long, size long, compressed boolean")
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD_FIELDS)
+    ranges = packages.select("path").mapInArrow(find, "path string, start long, size long, compressed boolean").checkpoint()
+    # Without a number, adaptive execution would take these few bytes for little work and join them in one task.
+    tasks = max(1, min(ranges.count(), MOST_TASKS))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, RECORD_FIELDS)
 
 
 _RANGE = pa.schema([("path", pa.string()), ("start", pa.int64()), ("size", pa.int64()), ("compressed", pa.bool_())])
