@@ -78,3 +78,16 @@ def test_broken_packages(tmp_path):
     for name, problem in (("not.zip", "no end record"), ("squeezed.zip", "compressed by ZIP")):
         with pa.OSFile(str(tmp_path / name)) as file, pytest.raises(ValueError, match=problem):
             archives.read_members(file)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_archived_pages_of_a_table(spark, data_dir, scale):
+    rows = [(r.page_id, (r.html or "").encode()) for r in spark.read.parquet(f"{data_dir}/{scale}/pages.parquet").collect()]
+    largest = {}
+    for page, payload in rows:
+        largest[payload] = max(page, largest.get(payload, page))
+    want = []
+    for page, payload in rows:
+        target = largest[payload] if len(payload) >= 1000 and largest[payload] != page else None
+        want.append((page, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if target is not None else "response", target))
+    assert sorted(map(tuple, archives.archived_pages(spark, f"{data_dir}/{scale}").collect()), key=repr) == sorted(want, key=repr)
