@@ -11,6 +11,10 @@ last-value-wins for a repeated field hold exactly. Unknown fields are ignored
 and text after the closing brace is ignored, which is how ``from_json`` reads
 an object.
 
+Either parse normalises a bare number that it reads into a string field
+(``1.50`` becomes ``1.5``). Where a string field may hold one, the value is
+parsed once more with all its numbers quoted and marked, which keeps their characters.
+
 Statuses:
 
 ``tombstone``  the value is NULL, or the text ``null`` with optional white space
@@ -58,6 +62,11 @@ _PARSE_OPTIONS = {
     "allowNumericLeadingZeros": "false",
 }
 
+# A number together with all that precedes it since the last one: whole strings, and characters that begin neither.
+_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+# Can't occur in the text of a JSON string, where it has to be escaped.
+_MARK = "\x01"
+
 _PARSE_OPTIONS_NO_CORRUPT = {k: v for k, v in _PARSE_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
 
 SUPPORTED_TYPES = (StringType(), IntegerType(), LongType(), BooleanType(), DoubleType())
@@ -151,6 +160,27 @@ def variant_column(text: Column, typed: Column, schema: StructType) -> Column:
     return F.when(needs_variant(typed, schema), parse_object(text, schema))
 
 
+def exact_numbers(text: Column, typed: Column, schema: StructType) -> Column:
+    """The string fields of a value whose numbers are marked (see :func:`exact_text`).
+
+    NULL where no string field can hold a number. The typed parse tells, unless it
+    reported a corrupt record: then its fields may be missing."""
+    names = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    if not names:
+        return F.lit(None).cast("struct<_none:string>")
+    suspect = typed.getField(_CORRUPT).isNotNull()
+    for name in names:
+        suspect = suspect | F.coalesce(F.left(typed.getField(name), F.lit(1)).isin(*"-0123456789"), F.lit(False))
+    marked = F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"')
+    texts = StructType([StructField(name, StringType()) for name in names])
+    return F.when(typed.isNotNull() & suspect, F.from_json(marked, texts, _PARSE_OPTIONS_NO_CORRUPT | {"allowUnquotedControlChars": "true"}))
+
+
+def exact_text(value: Column, marked: Column) -> Column:
+    """``value``, or the characters of the number that it was read from."""
+    return F.when(F.startswith(marked, F.lit(_MARK)), F.substring(marked, 2, 2**31 - 1)).otherwise(value)
+
+
 def valid_json_root(text: Column, first_char: Column) -> Column:
     """TRUE when ``text`` is one valid JSON value (trailing text ignored).
 
@@ -170,11 +200,14 @@ def repeats_nested_name(text: Column, first_char: Column) -> Column:
     return (first_char == F.lit("{")) & as_map.isNotNull()
 
 
-def status_columns(value: Column, text: Column, typed: Column, parsed: Column, schema: StructType) -> dict[str, Column]:
+def status_columns(
+    value: Column, text: Column, typed: Column, parsed: Column, numbers: Column, schema: StructType
+) -> dict[str, Column]:
     """Status, failure reason and typed payload from the materialised parses.
 
     ``parsed`` is the VARIANT parse where the typed parse ``typed`` could not
-    settle the row, NULL elsewhere.
+    settle the row, and ``numbers`` the parse that keeps the text of numbers;
+    both are NULL elsewhere.
     """
     valid_utf8 = F.is_valid_utf8(text)
     is_tombstone = value.isNull() | (valid_utf8 & text.rlike(_TOMBSTONE_TEXT))
@@ -202,8 +235,12 @@ def status_columns(value: Column, text: Column, typed: Column, parsed: Column, s
         .when(reason.isNotNull(), F.lit(FAILED))
         .otherwise(F.lit(DECODED))
     )
-    from_variant = F.struct(*[field_value(parsed.getField(f.name), f.dataType).alias(f.name) for f in schema.fields])
-    from_typed = F.struct(*[typed.getField(f.name).alias(f.name) for f in schema.fields])
+
+    def exact(f: StructField, found: Column) -> Column:
+        return (exact_text(found, numbers.getField(f.name)) if isinstance(f.dataType, StringType) else found).alias(f.name)
+
+    from_variant = F.struct(*[exact(f, field_value(parsed.getField(f.name), f.dataType)) for f in schema.fields])
+    from_typed = F.struct(*[exact(f, typed.getField(f.name)) for f in schema.fields])
     payload = F.when(status == F.lit(DECODED), F.when(rechecked, from_variant).otherwise(from_typed))
     return {"status": status, "reason": reason, "payload": payload}
 

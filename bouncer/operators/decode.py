@@ -33,7 +33,7 @@ def decode_records(df: DataFrame, schema: StructType, value_col: str = "value",
     """
     ex = _expressions(schema.json(), value_col, keep_parse)
     typed = materialise(df, {"_text": ex["text"], "_typed": ex["typed"]})
-    parsed = materialise(typed, {"_parsed": ex["recheck"]})
+    parsed = materialise(typed, {"_parsed": ex["recheck"], "_numbers": ex["numbers"]})
     st = ex["status"]
     extra = []
     if keep_parse:
@@ -55,8 +55,10 @@ def _expressions(schema_json: str, value_col: str, keep_parse: bool) -> dict:
         recheck = json_decode.parse_object(F.col("_text"), schema)
     else:
         recheck = json_decode.variant_column(F.col("_text"), F.col("_typed"), schema)
-    status = json_decode.status_columns(F.col(value_col), F.col("_text"), F.col("_typed"), F.col("_parsed"), schema)
-    return {"text": cols["text"], "typed": cols["typed"], "recheck": recheck, "status": status}
+    numbers = json_decode.exact_numbers(F.col("_text"), F.col("_typed"), schema)
+    parses = [F.col(c) for c in ("_text", "_typed", "_parsed", "_numbers")]
+    status = json_decode.status_columns(F.col(value_col), *parses, schema)
+    return {"text": cols["text"], "typed": cols["typed"], "recheck": recheck, "numbers": numbers, "status": status}
 
 
 @per_context

@@ -4,7 +4,7 @@ When a key mapper or predicate cannot be written as Column expressions, it
 runs in Python inside an Arrow-batched UDF. Each call is guarded: a raised
 exception becomes data, ``STRUCT<result, error_class, error_message>``, and
 fails only its own row, at the stage that called it, with the exception's
-class name and message. Rows without a payload (undecodable values,
+class name and message. So does a result of another type than the stage needs, as a ``TypeError``. Rows without a payload (undecodable values,
 tombstones) are passed as NULL and skipped without a call.
 """
 
@@ -33,6 +33,23 @@ def _result_schema(result_type: DataType) -> StructType:
     )
 
 
+def _checked(result: object, wanted: pa.DataType) -> object:
+    """``result``, if a column of type ``wanted`` can hold it as it is."""
+    try:
+        pa.scalar(result, wanted)
+    except (pa.ArrowException, TypeError, ValueError, OverflowError) as exc:
+        raise TypeError(f"returned {type(result).__name__}, not {wanted}") from exc
+    return result
+
+
+def _message(exc: Exception) -> str:
+    """The exception's text. Text that isn't valid Unicode is repaired, and an exception that can't be printed gives its type."""
+    try:
+        return str(exc).encode("utf-8", "replace").decode()
+    except Exception:
+        return type(exc).__name__
+
+
 def guarded_call(
     fn: Callable[[dict], object], result_type: DataType, arg: Column, error_classes: Mapping[str, str] | None = None
 ) -> Column:
@@ -46,6 +63,7 @@ def guarded_call(
     ship_package_by_value()
     schema, named = _result_schema(result_type), dict(error_classes or {})
     arrow_type = to_arrow_type(schema)
+    wanted = to_arrow_type(result_type)
 
     @F.arrow_udf(schema)
     def call(batch: pa.Array) -> pa.Array:
@@ -54,10 +72,10 @@ def guarded_call(
             result = error_class = message = None
             if value is not None:
                 try:
-                    result = fn(value)
+                    result = _checked(fn(value), wanted)
                 except Exception as exc:
                     types = [t.__name__ for t in type(exc).__mro__]
-                    error_class, message = next((named[t] for t in types if t in named), types[0]), str(exc)
+                    error_class, message = next((named[t] for t in types if t in named), types[0]), _message(exc)
             out.append({"result": result, "error_class": error_class, "error_message": message})
         return pa.array(out, type=arrow_type)
 
@@ -97,11 +115,13 @@ def guarded_predicate(
     stage: str, fn: Callable[[dict], bool], payload: Column | None = None, error_classes: Mapping[str, str] | None = None
 ) -> tuple[list, Column]:
     """Steps and guard column for a user predicate: a row without a payload
-    fails, a throw fails the row, a false result drops it."""
+    fails, a throw fails the row, a false result drops it. A predicate that
+    returns None doesn't tell whether to keep the record, so that fails too."""
     arg = payload if payload is not None else F.col("payload")
     guard = guarded_call(fn, BooleanType(), arg, error_classes)
     col = F.col(guard_column(stage))
-    return [_no_payload(stage, arg), _failure(stage, col), Drop(~col.getField("result"))], guard
+    undecided = Fail(col.getField("result").isNull(), error_struct(PROCESSING, stage, NULL_FIELD, "Predicate returned no result"))
+    return [_no_payload(stage, arg), _failure(stage, col), undecided, Drop(~col.getField("result"))], guard
 
 
 def guard_column(stage: str) -> str:

@@ -15,6 +15,23 @@ STRING_FIELDS = ("deliveryId", "truckId", "destination")
 FIELDS = ("deliveryId", "truckId", "numberOfTires", "destination")
 
 
+class Whole(int):
+    """A whole number that remembers its characters."""
+
+
+class Fraction(float):
+    """Any other number that remembers its characters."""
+
+
+def _with_text(kind):
+    def parse(text):
+        number = kind(text)
+        number.text = text
+        return number
+
+    return parse
+
+
 def _pairs_last(pairs):
     out = {}
     for k, v in pairs:
@@ -25,7 +42,7 @@ def _pairs_last(pairs):
 def parse_object(text: str):
     """(ok, obj): obj is the parsed root object with last-wins duplicates."""
     body = text.lstrip(WS)
-    dec = json.JSONDecoder(object_pairs_hook=_pairs_last, parse_constant=_reject)
+    dec = json.JSONDecoder(object_pairs_hook=_pairs_last, parse_constant=_reject, parse_int=_with_text(Whole), parse_float=_with_text(Fraction))
     try:
         obj, _end = dec.raw_decode(body)
     except (ValueError, RecursionError):
@@ -59,7 +76,7 @@ def _as_text(v):
         return "true" if v else "false"
     if isinstance(v, str):
         return v
-    return str(v)
+    return v.text
 
 
 def decode(value: bytes | None):

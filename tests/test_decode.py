@@ -46,6 +46,11 @@ ODD_VALUES = [
     b'{"deliveryId":"D22","destination":{"a":1,"a":2}}',
     b'{"deliveryId":"D23","notes":{"a":1,"a":2}}',
     b'{"deliveryId":"D24","destination":{"a":1,"a":2}',
+    b'{"deliveryId":1.50,"truckId":1e3,"destination":-0.0}',
+    b'{"deliveryId":123456789012345678901234567890123456789012,"truckId":"1.50","destination":"[x"}',
+    b'{"deliveryId":1E+05,"truckId":"\\"9.0\\"","notes":{"deliveryId":2.0},"numberOfTires":"x","numberOfTires":3}',
+    b'{"deliveryId":-0,"truckId":"-5","destination":"\\"deliveryId\\":7.0"}',
+    b'{"deliveryId":5.0,"notes":[' + b'"a\\n",' * 20_000 + b"1.0]}",
     b"{}",
     None,
 ]
@@ -76,12 +81,15 @@ def test_decode_matches_model_on_tables(spark, data_dir, scale):
 
 
 def test_each_parse_appears_once_in_the_plan(spark, sf001):
-    """The typed parse and the conditional VARIANT re-parse each appear once in
-    the optimised plan, even when the result is filtered on a decoded field."""
+    """The typed parse and the two conditional ones, into VARIANT fields and with
+    the text of numbers, each appear once in the optimised plan, even when the
+    result is filtered on a decoded field."""
     df = spark.read.parquet(f"{sf001}/booking_records.parquet")
     out = decode_records(df, DELIVERY_SCHEMA).where(F.col("payload.numberOfTires") > 10)
     plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(StructField(deliveryId,StringType") == 1
+    typed = "from_json(StructField(deliveryId,StringType,true), StructField(truckId,StringType,true), StructField("
+    assert plan.count(typed + "numberOfTires") == 1
+    assert plan.count(typed + "destination") == 1
     assert plan.count("from_json(StructField(deliveryId,VariantType") == 1
 
 

@@ -320,3 +320,29 @@ def test_a_phase_told_to_stop_writes_nothing(spark, tmp_path):
         with pytest.raises(StoppedByPhase):
             run_delivery_job(records, PerPhase(policies), 2048, JobSinks.under(str(tmp_path)))
         assert not any(tmp_path.iterdir())
+
+
+def test_a_wrong_result_fails_only_its_record(spark):
+    """User functions made up for the test that return other types, nothing, or raise errors that can't be printed."""
+    from bouncer.plans.user_functions import classify_with_functions
+
+    class Unprintable(Exception):
+        def __str__(self):
+            raise ValueError
+
+    def key(payload):
+        if payload["deliveryId"] == "D4":
+            raise Unprintable
+        return {"D1": 5, "D2": "\ud800"}.get(payload["deliveryId"], "key")
+
+    def keep(payload):
+        return {3: 0, 5: None, 6: False}.get(payload["numberOfTires"], True)
+
+    values = [b'{"deliveryId":"D%d","numberOfTires":%d}' % (i, i) for i in range(1, 8)]
+    records = [("t", 0, i, None, None, value, None) for i, value in enumerate(values, 1)]
+    rows = classify_with_functions(spark.createDataFrame(records, ENVELOPE_SCHEMA), key, keep, None).collect()
+    found = {r.offset: (r.outcome, r.error and r.error["class"]) for r in rows}
+    assert found == {
+        1: ("failed", "TypeError"), 2: ("failed", "TypeError"), 3: ("failed", "TypeError"), 4: ("failed", "Unprintable"),
+        5: ("failed", "NULL_FIELD"), 6: ("dropped", None), 7: ("kept", None),
+    }

@@ -25,7 +25,8 @@ def test_per_record_pipeline_has_no_shuffle_and_no_python(spark, sf001):
     assert "Exchange" not in text
     assert "EvalPython" not in text
     optimized = optimized_text(routed.where(F.col("outcome") == F.lit("kept")))
-    assert optimized.count("from_json(StructField(deliveryId,StringType") == 1
+    typed = "from_json(StructField(deliveryId,StringType,true), StructField(truckId,StringType,true), StructField("
+    assert optimized.count(typed + "numberOfTires") == optimized.count(typed + "destination") == 1
     assert optimized.count("from_json(StructField(deliveryId,VariantType") == 1
 
 
