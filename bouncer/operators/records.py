@@ -47,6 +47,11 @@ RECORD_COLUMNS = [
 ]
 
 
+def batch_column(rows: DataFrame) -> list[str]:
+    """The column that names each row's batch, where rows of several batches are written together."""
+    return [c for c in rows.columns if c == "batch"]
+
+
 def error_columns() -> list[Column]:
     return [
         F.col("error.phase").alias("error_phase"),
@@ -84,6 +89,7 @@ def dead_letters(routed: DataFrame) -> DataFrame:
         F.col("offset").alias("source_offset"),
         *error_columns(),
         F.col("error.message").alias("error_message"),
+        *batch_column(routed),
     )
 
 
@@ -101,6 +107,7 @@ def raw_failures(routed: DataFrame) -> DataFrame:
         F.col("offset").alias("source_offset"),
         *error_columns(),
         F.col("error.message").alias("error_message"),
+        *batch_column(routed),
     )
 
 
@@ -125,4 +132,5 @@ def output_records(routed: DataFrame, output_topic: str) -> DataFrame:
         F.lit(None).cast("string").alias("error_stage"),
         F.lit(None).cast("string").alias("error_class"),
         F.lit(None).cast("string").alias("error_message"),
+        *batch_column(routed),
     )

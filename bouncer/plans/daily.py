@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bouncer.operators.flight import DROPPED, FAILED, KEPT
-from bouncer.operators.ordered import prefix_aggregate
+from bouncer.operators.ordered import join_small, prefix_aggregate
 from bouncer.plans import delivery
 from bouncer.plans.fail_stop import OffsetCommits
 from bouncer.plans.jobs import JobSinks, booking_records, output_limit, run_delivery_job
@@ -30,6 +30,20 @@ def day_ends(records: DataFrame) -> DataFrame:
     return scanned.groupBy(*PARTITION, day.alias("run_date")).agg((F.max("offset") + 1).alias("next_offset"))
 
 
+def with_run_date(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """``records`` with the day whose run takes them (``run_date``), from :func:`day_ends`, which has a row per partition and day."""
+    days = ends.groupBy(*PARTITION).agg(F.collect_list(F.struct("next_offset", "run_date")).alias("_days"))
+    dated = join_small(records, days, PARTITION)
+    later = F.filter("_days", lambda day: day.next_offset > F.col("offset"))
+    return dated.withColumn("run_date", F.array_min(later).run_date).drop("_days")
+
+
+def stored_day_ends(records: DataFrame, path: str) -> DataFrame:
+    """:func:`day_ends` as written to ``path``, so that all runs agree on them."""
+    day_ends(records).write.parquet(path)
+    return records.sparkSession.read.parquet(path)
+
+
 def run_day(records: DataFrame, ends: DataFrame, max_bytes: int, sinks: JobSinks, commits: OffsetCommits, day) -> None:
     """Process the records between the last commits and ``ends``, then commit ``ends``.
 
@@ -42,7 +56,7 @@ def run_day(records: DataFrame, ends: DataFrame, max_bytes: int, sinks: JobSinks
     else:
         bounds = bounds.join(starts, PARTITION, "left").withColumn("start_offset", F.coalesce("next_offset", F.lit(0)))
     bounds = bounds.select(*PARTITION, "start_offset", "end_offset")
-    todo = bounded(records, bounds, "inner", "start_offset").where(
+    todo = bounded(records, bounds, "inner", "start_offset", "end_offset").where(
         (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
     )
     run_delivery_job(todo.select(*records.columns), delivery.delivery_rules(), max_bytes, sinks, day)
@@ -54,8 +68,7 @@ def daily_delivery_runs(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "daily-delivery-runs")
     sinks, commits = JobSinks.under(root), OffsetCommits(f"{root}/commits")
     records, limit = booking_records(spark, folder), output_limit(spark, folder)
-    day_ends(records).write.parquet(f"{root}/day-ends")
-    ends = spark.read.parquet(f"{root}/day-ends")
+    ends = stored_day_ends(records, f"{root}/day-ends")
     for row in ends.select("run_date").distinct().orderBy("run_date").collect():
         day = row["run_date"]
         run_day(records, ends.where(F.col("run_date") == F.lit(day)).drop("run_date"), limit, sinks, commits, day)

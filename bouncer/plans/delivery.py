@@ -34,7 +34,7 @@ from bouncer.functions.json_encode import utf8_bytes
 from bouncer.operators import stages
 from bouncer.operators.decode import decode_failure, decode_records
 from bouncer.operators.flight import KEPT, settle
-from bouncer.operators.records import output_value
+from bouncer.operators.records import batch_column, output_value
 from bouncer.operators.routing import FixedTopic, Recoverer, RoutingRules, Rule, route
 
 # Topic and stage names of the delivery job.
@@ -154,6 +154,7 @@ def result_columns(routed: DataFrame) -> DataFrame:
         F.col("error.class").alias("error_class"),
         "dlq_topic",
         "dlq_partition",
+        *batch_column(routed),
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bouncer.functions.headers import header_text
 from bouncer.operators.flight import FAILED
-from bouncer.operators.records import dead_letters, output_records, raw_failures
+from bouncer.operators.records import batch_column, dead_letters, output_records, raw_failures
 from bouncer.operators.routing import ColumnRoute, PerPhase, Policy, Recoverer, destination, route
 from bouncer.plans import delivery
 from bouncer.plans.delivery import (
@@ -37,6 +37,7 @@ from bouncer.plans.delivery import (
 )
 from bouncer.plans.workspace import run_folder
 from bouncer.sources.envelopes import read_envelopes, read_table, table_path
+from bouncer.sources.publication import Attempt
 from bouncer.sources.sinks import FileRecordSink, OutcomeLog, RawBytesPublisher
 
 # A producer's dead-letter topic is its name with this ending; topic names have at most this many characters.
@@ -56,6 +57,11 @@ class JobSinks:
     def under(cls, root: str) -> "JobSinks":
         return cls(FileRecordSink(f"{root}/topics"), OutcomeLog(f"{root}/outcomes", delivery.RESULT_SCHEMA))
 
+    @classmethod
+    def of(cls, attempt: Attempt) -> "JobSinks":
+        """Sinks of a batch that is published as a whole, see :mod:`bouncer.sources.publication`."""
+        return cls(attempt.topics, attempt.outcomes)
+
 
 def _recoverer_groups(policy: Policy) -> list[tuple[Callable, list[str] | None]]:
     """(publish, phases) for every recoverer in the policy; phases None = all."""
@@ -112,6 +118,7 @@ def slim_for_writes(routed: DataFrame) -> DataFrame:
         "out_value",
         "dlq_topic",
         "dlq_partition",
+        *batch_column(routed),
     )
 
 
@@ -140,7 +147,9 @@ def _stop_if_told(batch: DataFrame, policy: Policy) -> None:
 
 
 def write_batch(routed: DataFrame, batch_id, policy: Policy, sinks: JobSinks) -> None:
-    """Write one routed batch: failures first, then kept records, then the log."""
+    """Write one routed batch: failures first, then kept records, then the log.
+
+    With ``batch_id`` None the rows' column ``batch`` deals them out over several batches."""
     if not policy.routes:
         raise ValueError("fail-stop runs go through bouncer.plans.fail_stop")
     cached = distinct_for_writes(routed).persist(StorageLevel.MEMORY_AND_DISK)

@@ -77,20 +77,27 @@ def first_offset_at(records: DataFrame, when, name: str) -> DataFrame:
     return records.where(F.col("timestamp") >= when).groupBy(*PARTITION).agg(F.min("offset").alias(name))
 
 
-def bounded(records: DataFrame, bounds: DataFrame, how: str, start: str | None = None) -> DataFrame:
+def bounded(
+    records: DataFrame, bounds: DataFrame, how: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Join per-partition ``bounds`` (one row per source partition) to the records.
 
     The bounds are cut from their lineage with ``checkpoint()`` into the
     shared checkpoint folder, counted and broadcast under the row bound.
     With ``start`` naming the bounds' start column, the lowest start offset
-    (one value) also filters the scan, so Parquet skips row groups below it.
+    (one value) also filters the scan, so Parquet skips row groups below it;
+    likewise with ``end`` and the highest end offset, unless a bound has none.
     """
     bounds = bounds.checkpoint()
     n = bounds.count()
     if start is not None and how == "inner":
-        low = bounds.agg(F.min(start)).collect()[0][0]
+        highest = F.max(end) if end else F.lit(None)
+        unbounded = F.count_if(F.col(end).isNull()) if end else F.lit(1)
+        low, high, endless = bounds.agg(F.min(start), highest, unbounded).first()
         if low is not None:
             records = records.where(F.col("offset") >= F.lit(int(low)))
+        if high is not None and not endless:
+            records = records.where(F.col("offset") < F.lit(int(high)))
     return join_small(records, bounds, PARTITION, how, n)
 
 
@@ -106,7 +113,7 @@ def slice_between(records: DataFrame, start: str, until: str) -> DataFrame:
     starts = first_offset_at(records, utc_timestamp(start), "start_offset")
     ends = first_offset_at(records, utc_timestamp(until), "end_offset")
     bounds = starts.join(ends, PARTITION, "left")
-    joined = bounded(records, bounds, "inner", "start_offset")
+    joined = bounded(records, bounds, "inner", "start_offset", "end_offset")
     keep = (F.col("offset") >= F.col("start_offset")) & (F.col("end_offset").isNull() | (F.col("offset") < F.col("end_offset")))
     return joined.where(keep).drop("start_offset", "end_offset")
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bouncer.operators.records import RECORD_COLUMNS
+from bouncer.operators.records import RECORD_COLUMNS, batch_column
 
 # Schema of a record folder as read back: the record columns, the topic and
 # batch folders as columns.
@@ -44,17 +44,19 @@ class FileRecordSink:
 
     def write(self, records: DataFrame, batch_id, distinct: bool = True, rebalance: bool = False) -> None:
         """Write ``records`` as batch ``batch_id``; ``distinct=False`` when the
-        caller has already removed repeated records.
+        caller has already removed repeated records. With ``batch_id`` None
+        their column ``batch`` names each record's batch.
 
         ``rebalance`` suits a small share of the rows spread over several
         topics (dead letters): without it every write task leaves a small file
         per topic; with it adaptive execution regroups the rows by topic into
         files of the advisory partition size, splitting a topic that holds
         most of them."""
-        out = records.select(*RECORD_COLUMNS)
+        out = records.select(*RECORD_COLUMNS, *batch_column(records))
         if distinct:
             out = out.distinct()
-        out = out.withColumn("batch", _batch_col(batch_id))
+        if batch_id is not None:
+            out = out.withColumn("batch", _batch_col(batch_id))
         if rebalance:
             out = out.hint("rebalance", "topic")
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -129,7 +131,7 @@ class OutcomeLog:
     schema: str | None = None
 
     def write(self, outcomes: DataFrame, batch_id) -> None:
-        out = outcomes.withColumn("batch", _batch_col(batch_id))
+        out = outcomes if batch_id is None else outcomes.withColumn("batch", _batch_col(batch_id))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
