@@ -29,6 +29,27 @@ from bouncer.operators.flight import DESERIALIZATION, PROCESSING, PRODUCTION
 DESTINATION_TYPE = "struct<topic:string,partition:int>"
 
 
+@dataclass(frozen=True)
+class ErrorTypes:
+    """A tree of error classes, as (class, parent) pairs.
+
+    A rule on a class then also catches the classes below it, as a handler
+    for an exception type catches its subtypes."""
+
+    parents: tuple[tuple[str, str], ...] = ()
+
+    def subtypes(self, name: str) -> list[str]:
+        """``name`` and all classes that descend from it, at any depth."""
+        found = [name]
+        for known in found:
+            found += [child for child, parent in self.parents if parent == known and child not in found]
+        return found
+
+    def is_a(self, error_class: Column, name: str) -> Column:
+        """TRUE when ``error_class`` is ``name`` or descends from it; never NULL."""
+        return F.coalesce(error_class.isin(self.subtypes(name)), F.lit(False))
+
+
 def failed() -> Column:
     return F.col("error").isNotNull()
 

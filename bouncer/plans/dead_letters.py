@@ -164,36 +164,29 @@ def reroute_dead_letters_by_rules(spark: SparkSession, folder: str) -> DataFrame
     return spark.read.parquet(f"{root}/result")
 
 
-def replay_input(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated dead letters as source records, one per identity.
+def identity() -> list[Column]:
+    """What a dead letter stands for, as topic, partition and offset: its source record, or itself when the source is incomplete."""
+    complete = source_complete()
+    return [F.when(complete, F.col(f"source_{c}")).otherwise(F.col(c)).alias(f"_{c}") for c in POSITION]
 
-    The identity is the source position, or the dead letter's own position
-    when the source is incomplete. Copies of one source record in several
-    dead-letter topics count once: the earliest by timestamp, partition, offset.
-    """
-    df = deduped(spark, folder)
-    ident = df.select(
-        F.when(source_complete(), F.col("source_topic")).otherwise(F.col("topic")).alias("_t"),
-        F.when(source_complete(), F.col("source_partition")).otherwise(F.col("partition")).alias("_p"),
-        F.when(source_complete(), F.col("source_offset")).otherwise(F.col("offset")).alias("_o"),
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "key",
-        "value",
-        "headers",
-    )
-    first = _first_per(ident, [F.col("_t"), F.col("_p"), F.col("_o")])
-    return first.select(
-        F.col("_t").alias("topic"),
-        F.col("_p").alias("partition"),
-        F.col("_o").alias("offset"),
-        "timestamp",
-        "key",
-        "value",
-        "headers",
-    )
+
+def first_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """The dead letter that a replay takes for each source record: the earliest by timestamp, partition, offset.
+
+    Copies of one source record in several dead-letter topics count once. The
+    source record's position is in _topic, _partition and _offset."""
+    df = deduped(spark, folder).select(*identity(), *POSITION, "timestamp", "key", "value", "headers")
+    return _first_per(df, [F.col(f"_{c}") for c in POSITION])
+
+
+def as_source_records(letters: DataFrame) -> DataFrame:
+    """:func:`first_dead_letters` as the source records they hold."""
+    return letters.select(*[F.col(f"_{c}").alias(c) for c in POSITION], "timestamp", "key", "value", "headers")
+
+
+def replay_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated dead letters as source records, one per identity."""
+    return as_source_records(first_dead_letters(spark, folder))
 
 
 def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:

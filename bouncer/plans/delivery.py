@@ -25,6 +25,8 @@ raw values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -35,7 +37,7 @@ from bouncer.operators import stages
 from bouncer.operators.decode import decode_failure, decode_records
 from bouncer.operators.flight import KEPT, settle
 from bouncer.operators.records import batch_column, output_value
-from bouncer.operators.routing import FixedTopic, Recoverer, RoutingRules, Rule, route
+from bouncer.operators.routing import ErrorTypes, FixedTopic, Recoverer, RoutingRules, Rule, route
 
 # Topic and stage names of the delivery job.
 INPUT_TOPIC = "delivery-booked-topic"
@@ -121,11 +123,11 @@ def _classify_expressions(max_bytes: int | None) -> tuple:
 
 # Ordered routing rules of the delivery job; the first match wins.
 @per_context
-def delivery_rules() -> RoutingRules:
+def delivery_rules(types: ErrorTypes = ErrorTypes()) -> RoutingRules:
     return RoutingRules(
         rules=[
             Rule(F.col("payload").isNotNull() & F.col("payload.numberOfTires").isNull(), NULL_TIRES_DLQ_TOPIC, -1),
-            Rule(F.col("error.class") == F.lit(INVALID_DELIVERY), INVALID_DELIVERY_DLQ_TOPIC, -1),
+            Rule(types.is_a(F.col("error.class"), INVALID_DELIVERY), INVALID_DELIVERY_DLQ_TOPIC, -1),
             Rule(F.col("error.stage").eqNullSafe(F.lit(SELECT_KEY_STAGE)), SELECT_KEY_DLQ_TOPIC, -1),
         ],
         default_topic=DEFAULT_DLQ_TOPIC,
@@ -141,8 +143,8 @@ def recoverer(publish=None) -> Recoverer:
     return Recoverer(DEFAULT_DLQ_TOPIC, 0, publish)
 
 
-def result_columns(routed: DataFrame) -> DataFrame:
-    """The narrow per-record result of a run."""
+def result_columns(routed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The narrow per-record result of a run, and the ``carried`` columns."""
     return routed.select(
         "topic",
         "partition",
@@ -155,6 +157,7 @@ def result_columns(routed: DataFrame) -> DataFrame:
         "dlq_topic",
         "dlq_partition",
         *batch_column(routed),
+        *carried,
     )
 
 

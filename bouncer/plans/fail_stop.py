@@ -15,6 +15,7 @@ source partition, a table bounded by the topic's partition count.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bouncer.operators.flight import DESERIALIZATION, FAILED, PHASES, PROCESSING
-from bouncer.operators.ordered import join_small, prefix_aggregate
+from bouncer.operators.ordered import DEFAULT_BUCKET_SIZE, join_small, prefix_aggregate
 from bouncer.operators.records import output_records
 from bouncer.plans import delivery
 from bouncer.operators.routing import FailStop, PerPhase, Policy, route
@@ -91,6 +92,11 @@ def resume_from(records: DataFrame, starts: DataFrame | None, known_rows: int |
     return joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
 
 
+def first_offsets(stopping: DataFrame) -> DataFrame:
+    """Each partition's lowest offset in ``stopping``, as its stop."""
+    return stopping.groupBy(*POSITION_KEYS).agg(F.min("offset").alias("stop_offset"))
+
+
 def run_fail_stop(
     spark: SparkSession,
     records: DataFrame,
@@ -99,9 +105,13 @@ def run_fail_stop(
     commits: OffsetCommits,
     work_root: str,
     policy: Policy = FailStop(),
+    find_stops: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """One run that stops each partition at its first failure; raises :class:`DeliveryStopped` when one stopped.
 
+    ``find_stops`` may stop partitions elsewhere: from the classified records
+    it returns topic, partition and stop_offset of each partition to stop.
+
     With a :class:`PerPhase` policy only the phases that it tells to stop do so.
     Other failures before a stop are routed, and an outcome log is written."""
     phases = policy.stopping_phases() if isinstance(policy, PerPhase) else [] if policy.routes else list(PHASES)
@@ -112,13 +122,9 @@ def run_fail_stop(
     classified = distinct_for_writes(routed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stops_path = f"{work_root}/stops/run={run_id}"
-        (
-            classified.where((F.col("outcome") == F.lit(FAILED)) & F.col("error.phase").isin(phases))
-            .groupBy(*POSITION_KEYS)
-            .agg(F.min("offset").alias("stop_offset"))
-            .write.mode("overwrite")
-            .parquet(stops_path)
-        )
+        stopping = classified.where((F.col("outcome") == F.lit(FAILED)) & F.col("error.phase").isin(phases))
+        found = find_stops(classified) if find_stops else first_offsets(stopping)
+        found.write.mode("overwrite").parquet(stops_path)
         stops = spark.read.parquet(stops_path)
         stop_rows = [(r["topic"], r["partition"], r["stop_offset"]) for r in stops.collect()]
         passed = join_small(classified, stops, POSITION_KEYS, "left", len(stop_rows)).where(
@@ -151,9 +157,9 @@ def read_output(spark: SparkSession, sinks: JobSinks) -> DataFrame:
     )
 
 
-def _run_catching(spark, records, max_bytes, sinks, commits, root, policy=FailStop()) -> DeliveryStopped | None:
+def _run_catching(spark, records, max_bytes, sinks, commits, root, policy=FailStop(), find_stops=None) -> DeliveryStopped | None:
     try:
-        run_fail_stop(spark, records, max_bytes, sinks, commits, root, policy)
+        run_fail_stop(spark, records, max_bytes, sinks, commits, root, policy, find_stops)
     except DeliveryStopped as stopped:
         return stopped
     return None
@@ -182,6 +188,34 @@ def write_stop_delivery_job(spark: SparkSession, folder: str, policy: PerPhase |
     return sinks.outcomes.read(spark).select(*delivery.RESULT_COLUMNS)
 
 
+def crowded_failures(rows: DataFrame, window: int, limit: int, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+    """The failures that are preceded by so many others that the last ``window`` records up to them hold more than ``limit``.
+
+    Every record gets its rank in its partition and the number of failures
+    before it. Those are enough to compare a failure with the one ``limit``
+    failures earlier by an equi-join, so no task sees a whole partition."""
+    flag = (F.col("outcome") == F.lit(FAILED)).cast("long")
+    ranked = prefix_aggregate(rows.select(*POSITION, flag.alias("failed")), F.lit(1), "rank", bucket_size=bucket_size)
+    failures = prefix_aggregate(ranked, F.col("failed"), "nth", bucket_size=bucket_size).where("failed = 1")
+    earlier = failures.select(*POSITION_KEYS, (F.col("nth") + limit).alias("nth"), F.col("rank").alias("earlier_rank"))
+    return failures.join(earlier, [*POSITION_KEYS, "nth"]).where(F.col("rank") - F.col("earlier_rank") < window).select(*POSITION)
+
+
+def failure_limit_delivery_job(spark: SparkSession, folder: str, window: int = 100, limit: int = 10) -> DataFrame:
+    """Route single failures, but stop a partition at the record where more than ``limit`` of the last ``window`` failed.
+
+    Returns the outcomes of the records before the stops."""
+    root = run_folder(spark, "failure-limit-delivery-job")
+    sinks = JobSinks.under(root)
+    records, max_bytes = booking_records(spark, folder), output_limit(spark, folder)
+
+    def find_stops(classified: DataFrame) -> DataFrame:
+        return first_offsets(crowded_failures(classified, window, limit))
+
+    _run_catching(spark, records, max_bytes, sinks, OffsetCommits(f"{root}/commits"), root, delivery.delivery_rules(), find_stops)
+    return sinks.outcomes.read(spark).select(*delivery.RESULT_COLUMNS)
+
+
 def fail_stop_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Run the fail-stop job, then restart it from its committed offsets on the
     same input; the restart must stop at the same positions and add nothing."""

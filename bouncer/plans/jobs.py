@@ -15,7 +15,7 @@ would have.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -98,7 +98,7 @@ def write_failures(routed: DataFrame, batch_id, policy: Policy, sinks: JobSinks)
     sinks.topics.write(dead_letters(rest), batch_id, distinct=False, rebalance=True)
 
 
-def slim_for_writes(routed: DataFrame) -> DataFrame:
+def slim_for_writes(routed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Only what the writes need: raw bytes for failed rows, the encoded output
     for kept rows, and the narrow outcome columns for every row. Dropped rows
     keep no bytes at all, so persisting a batch costs far less than its input."""
@@ -119,17 +119,18 @@ def slim_for_writes(routed: DataFrame) -> DataFrame:
         "dlq_topic",
         "dlq_partition",
         *batch_column(routed),
+        *carried,
     )
 
 
-def distinct_for_writes(routed: DataFrame) -> DataFrame:
-    """:func:`slim_for_writes`, one row per position.
+def distinct_for_writes(routed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """:func:`slim_for_writes` with the ``carried`` columns, one row per position.
 
     Copies of a record are equal, so their slim rows are equal and ``distinct``
     keeps one. It is done once here, before the batch is persisted, rather
     than once per write: one shuffle of slim rows, or none when the input is
     already hash-partitioned by position."""
-    return slim_for_writes(routed).distinct()
+    return slim_for_writes(routed, carried).distinct()
 
 
 class StoppedByPhase(RuntimeError):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from bouncer.plans.workspace import run_folder
 from bouncer.sources.envelopes import POSITION, read_table
 
 PARTITION = ["topic", "partition"]
+COMMIT_SCHEMA = "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp"
 
 
 def utc_timestamp(text: str):
@@ -137,18 +139,58 @@ def backfill_time_range(
     return run_slice(spark, folder, slice_between(booking_records(spark, folder), start, until), "backfill-time-range")
 
 
-def resume_from_committed_offsets(spark: SparkSession, folder: str, group: str = "delivery-router") -> DataFrame:
+def read_ranges(commits: DataFrame, records: DataFrame, group: str) -> DataFrame:
+    """What ``group``'s next run reads from each partition of ``records``, and how many offsets left the topic before it read them.
+
+    A commit outside a partition's offsets is moved to its nearest end."""
+    low, end = F.min("offset").alias("low"), (F.max("offset") + 1).alias("end_offset")
+    committed = latest_commits(commits.where(F.col("group_id") == F.lit(group))).select(*PARTITION, "committed_offset")
+    found = records.groupBy(*PARTITION).agg(low, end).join(committed, PARTITION, "left")
+    start = F.least(F.greatest(F.coalesce("committed_offset", "low"), "low"), "end_offset")
+    lost = F.coalesce(F.greatest(F.col("low") - F.col("committed_offset"), F.lit(0)), F.lit(0))
+    return found.select(*PARTITION, "committed_offset", start.alias("start_offset"), "end_offset", lost.cast("long").alias("lost_offsets"))
+
+
+def committed_read_ranges(spark: SparkSession, folder: str, group: str = "delivery-router") -> DataFrame:
+    """The range that ``group``'s next run reads from each partition of the input topic.
+
+    :func:`bouncer.sources.envelopes.kafka_ranges` turns these rows into the Kafka reader's options."""
+    return read_ranges(read_table(spark, folder, "consumer_offsets"), read_table(spark, folder, "booking_records"), group)
+
+
+def stored_commits(spark: SparkSession, path: str) -> DataFrame | None:
+    """Commits that earlier runs appended to ``path``; None before the first."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def resume_from_committed_offsets(
+    spark: SparkSession, folder: str, group: str = "delivery-router", root: str | None = None
+) -> DataFrame:
     """Restart the delivery job for ``group`` from its latest committed offsets,
-    process the rest of each partition and commit the new offsets."""
-    root = run_folder(spark, "resume-from-committed-offsets")
+    process the rest of each partition and commit the new offsets.
+
+    ``root`` holds the job's outputs and commits. A later run with the same one
+    goes on from those commits and adds to those outputs; by default each run has its own."""
+    root = root or run_folder(spark, "resume-from-committed-offsets")
     records = booking_records(spark, folder)
-    commits = latest_commits(read_table(spark, folder, "consumer_offsets").where(F.col("group_id") == F.lit(group)))
+    known = read_table(spark, folder, "consumer_offsets")
+    own = stored_commits(spark, f"{root}/commits")
+    if own is not None:
+        known = known.unionByName(own, allowMissingColumns=True)
+    commits = latest_commits(known.where(F.col("group_id") == F.lit(group)))
     starts = commits.select(*PARTITION, F.col("committed_offset").alias("start_offset"))
     joined = bounded(records, starts, "left")
     todo = joined.where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))).drop("start_offset")
     sinks = JobSinks.under(root)
-    run_delivery_job(todo, delivery.delivery_rules(), output_limit(spark, folder), sinks)
-    result = sinks.outcomes.read(spark).select(*delivery.RESULT_COLUMNS)
+    # The batch is named for the commits it starts from, so a run repeated after a crash replaces what it wrote.
+    batch = str(own.select("commit_ts").distinct().count() if own is not None else 0)
+    run_delivery_job(todo, delivery.delivery_rules(), output_limit(spark, folder), sinks, batch)
+    result = sinks.outcomes.read_batches(spark).where(F.col("batch") == F.lit(batch)).select(*delivery.RESULT_COLUMNS)
     new_commits = result.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("committed_offset"))
     (
         new_commits.select(

@@ -7,6 +7,8 @@ record more than once at the same position; the copies are equal.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -81,15 +83,27 @@ def read_envelope_stream(spark: SparkSession, folder: str, max_files_per_trigger
     return reader.parquet(folder).select(*ENVELOPE_COLUMNS)
 
 
-def read_kafka(spark: SparkSession, bootstrap: str, topics: str, stream: bool = True, **options: str) -> DataFrame:
-    """Envelope rows from Kafka (needs the Spark Kafka connector on the classpath)."""
+def kafka_ranges(ranges: DataFrame) -> dict[str, str]:
+    """Options that make Spark's Kafka reader read exactly ``ranges``: topic, partition, start_offset and end_offset (not read itself).
+
+    There is one row per topic partition, so the rows may go to the driver."""
+    starts: dict[str, dict[str, int]] = {}
+    ends: dict[str, dict[str, int]] = {}
+    for row in ranges.select("topic", "partition", "start_offset", "end_offset").orderBy("topic", "partition").collect():
+        starts.setdefault(row.topic, {})[str(row.partition)] = row.start_offset
+        ends.setdefault(row.topic, {})[str(row.partition)] = row.end_offset
+    assigned = {topic: [int(partition) for partition in found] for topic, found in starts.items()}
+    return {"assign": json.dumps(assigned), "startingOffsets": json.dumps(starts), "endingOffsets": json.dumps(ends)}
+
+
+def read_kafka(spark: SparkSession, bootstrap: str, topics: str | None = None, stream: bool = True, **options: str) -> DataFrame:
+    """Envelope rows from Kafka (needs the Spark Kafka connector on the classpath).
+
+    Give ``topics``, or the options of :func:`kafka_ranges` to read those ranges as a batch."""
     reader = spark.readStream if stream else spark.read
-    reader = (
-        reader.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap)
-        .option("subscribe", topics)
-        .option("includeHeaders", "true")
-    )
+    reader = reader.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("includeHeaders", "true")
+    if topics is not None:
+        reader = reader.option("subscribe", topics)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().select(*ENVELOPE_COLUMNS)
