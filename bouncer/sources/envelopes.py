@@ -23,6 +23,8 @@ from pyspark.sql.types import (
 )
 
 POSITION = ["topic", "partition", "offset"]
+# Session setting: into how many partitions batch inputs are spread after reading; unset, they stay as read.
+INPUT_PARTITIONS = "spark.bouncer.inputPartitions"
 
 HEADER_SCHEMA = StructType([StructField("key", StringType(), True), StructField("value", BinaryType(), True)])
 
@@ -49,30 +51,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_by_position(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition a batch input by position when it has too few splits.
+def spread_by_position(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition a batch input by position into as many ``partitions``.
 
-    Decoding is CPU-bound per row, so an input read as fewer splits than the
-    cluster has cores (a small table stored as one row group, say) would
-    leave most cores idle. Such an input is spread by a hash of its position;
-    a later de-duplication over columns that include the position then needs
-    no further shuffle. An input with enough splits is returned unchanged,
-    since re-shuffling raw values at scale would cost far more than it saves.
+    Decoding is CPU-bound per row, so an input that is read as fewer splits than
+    the cluster has cores (a table stored as one row group, say) leaves cores
+    idle. Spreading it helps then, and a later de-duplication over columns that
+    include the position needs no further shuffle. It shuffles all raw values,
+    though, which costs more than it gains on a large table. So it is done only if the
+    caller or the session setting :data:`INPUT_PARTITIONS` gives a number.
     """
-    target = int(min_partitions or df.sparkSession.sparkContext.defaultParallelism)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *[F.col(c) for c in POSITION])
+    partitions = partitions or int(df.sparkSession.conf.get(INPUT_PARTITIONS, "0"))
+    return df.repartition(partitions, *[F.col(c) for c in POSITION]) if partitions else df
 
 
-def read_envelopes(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """Envelope rows from Parquet, with the envelope schema enforced.
-
-    With ``spread``, a table read as too few splits is spread across the
-    cluster first (see :func:`spread_by_position`).
-    """
-    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS)
-    return spread_by_position(df) if spread else df
+def read_envelopes(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Envelope rows from Parquet, with the envelope schema enforced, spread over ``partitions`` if asked (see :func:`spread_by_position`)."""
+    return spread_by_position(spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS), partitions)
 
 
 def read_envelope_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

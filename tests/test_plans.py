@@ -16,7 +16,7 @@ def optimized_text(df) -> str:
 
 
 def records(spark, sf001):
-    return read_envelopes(spark, f"{sf001}/booking_records.parquet", spread=False)
+    return read_envelopes(spark, f"{sf001}/booking_records.parquet")
 
 
 def test_per_record_pipeline_has_no_shuffle_and_no_python(spark, sf001):
@@ -39,7 +39,7 @@ def test_reports_shuffle_only_narrow_rows(spark, sf001):
 
 
 def test_spread_input_is_deduplicated_without_a_second_shuffle(spark, sf001):
-    spread = read_envelopes(spark, f"{sf001}/booking_records.parquet")
+    spread = read_envelopes(spark, f"{sf001}/booking_records.parquet", 4)
     rows = delivery.run_rows(spread, delivery.delivery_rules(), 2048)
     text = plan_text(rows)
     assert text.count("Exchange hashpartitioning") == 1

@@ -4,7 +4,7 @@ from bouncer.operators.records import RECORD_COLUMNS, dead_letters, output_recor
 from bouncer.operators.routing import route
 from bouncer.plans import delivery
 from bouncer.plans.scale import settings_for
-from bouncer.sources.envelopes import ENVELOPE_SCHEMA, read_envelopes, spread_by_position
+from bouncer.sources.envelopes import INPUT_PARTITIONS, read_envelopes, spread_by_position
 from bouncer.sources.sinks import KafkaRecordSink
 
 
@@ -24,12 +24,17 @@ def test_records_carry_their_destination_in_kafka_columns(spark, sf001):
         assert frame.where(F.col("topic") == F.lit(delivery.INPUT_TOPIC)).count() == 0
 
 
-def test_spread_only_when_the_input_has_too_few_splits(spark, sf001):
-    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{sf001}/booking_records.parquet")
-    spread = spread_by_position(df, 6)
+def test_input_is_spread_only_if_asked(spark, sf001):
+    path = f"{sf001}/booking_records.parquet"
+    df = read_envelopes(spark, path)
+    assert spread_by_position(df) is df
+    spread = read_envelopes(spark, path, 6)
     assert spread.rdd.getNumPartitions() == 6
-    many = df.repartition(12)
-    assert spread_by_position(many, 6) is many
+    spark.conf.set(INPUT_PARTITIONS, "5")
+    try:
+        assert read_envelopes(spark, path).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(INPUT_PARTITIONS)
     assert sorted(map(tuple, spread.select("topic", "partition", "offset").collect())) == sorted(
         map(tuple, df.select("topic", "partition", "offset").collect())
     )
