@@ -66,3 +66,12 @@ def limit_record_size(max_bytes: Column | int, key_bytes: Column, value_bytes: C
     size = F.coalesce(key_bytes, F.lit(0)) + F.coalesce(value_bytes, F.lit(0))
     message = F.concat(F.lit("Record of "), size.cast("string"), F.lit(" bytes exceeds "), limit.cast("string"))
     return [Fail(size > limit, error_struct(PRODUCTION, None, RECORD_TOO_LARGE, message))]
+
+
+def check_output(ok: Column, error_class: str, message: str) -> list[Fail]:
+    """Fail rows whose output record must not be written: those where ``ok``, a
+    condition on ``out_key``, ``out_value`` or the payload, is false or NULL.
+
+    Like :func:`limit_record_size` this catches before the write what the
+    destination would refuse, as a ``production`` failure."""
+    return [Fail(~ok, error_struct(PRODUCTION, None, error_class, message))]

@@ -35,7 +35,7 @@ from bouncer.functions.expressions import per_context
 from bouncer.functions.json_encode import utf8_bytes
 from bouncer.operators import stages
 from bouncer.operators.decode import decode_failure, decode_records
-from bouncer.operators.flight import KEPT, settle
+from bouncer.operators.flight import KEPT, Fail, settle
 from bouncer.operators.records import batch_column, output_value
 from bouncer.operators.routing import ErrorTypes, FixedTopic, Recoverer, RoutingRules, Rule, route
 
@@ -98,17 +98,18 @@ def delivery_steps(max_bytes: int | None) -> tuple[list, Column]:
     return steps, new_key
 
 
-def classify(records: DataFrame, max_bytes: int | None) -> DataFrame:
+def classify(records: DataFrame, max_bytes: int | None, output_checks: Sequence[Fail] = ()) -> DataFrame:
     """Every input row with its ``outcome``, ``error``, ``out_key`` and ``out_value``.
 
     ``max_bytes`` is the output topic's record size limit; None disables the
-    production check. One row per input row: duplicates are not removed here.
+    production check. ``output_checks`` (see :func:`bouncer.operators.stages.check_output`)
+    judge the encoded rows that would be written. One row per input row: duplicates are not removed here.
     ``out_value`` is the encoded output value of rows that would be written.
     """
     decoded = decode_records(records, DELIVERY_SCHEMA)
     steps, new_key, out_value, kept_value = _classify_expressions(max_bytes)
     keyed = decoded.withColumns({"out_key": new_key, "out_value": out_value})
-    return settle(keyed, steps).withColumn("out_value", kept_value)
+    return settle(keyed, [*steps, *output_checks]).withColumn("out_value", kept_value)
 
 
 @per_context

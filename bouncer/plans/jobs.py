@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bouncer.functions.headers import header_text
-from bouncer.operators.flight import FAILED
+from bouncer.operators.flight import FAILED, Fail
 from bouncer.operators.records import batch_column, dead_letters, output_records, raw_failures
 from bouncer.operators.routing import ColumnRoute, PerPhase, Policy, Recoverer, destination, route
 from bouncer.plans import delivery
@@ -164,9 +164,11 @@ def write_batch(routed: DataFrame, batch_id, policy: Policy, sinks: JobSinks) ->
         cached.unpersist()
 
 
-def run_delivery_job(records: DataFrame, policy: Policy, max_bytes, sinks: JobSinks, batch_id="0") -> None:
+def run_delivery_job(
+    records: DataFrame, policy: Policy, max_bytes, sinks: JobSinks, batch_id="0", output_checks: Sequence[Fail] = ()
+) -> None:
     """Classify, route and write ``records`` as one batch."""
-    routed = route(delivery.classify(records, max_bytes), policy)
+    routed = route(delivery.classify(records, max_bytes, output_checks), policy)
     write_batch(routed, batch_id, policy, sinks)
 
 

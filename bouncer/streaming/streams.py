@@ -17,13 +17,19 @@ which keeps it on local disk and in the checkpoint instead of the JVM heap.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from bouncer.functions.python_udf import ship_package_by_value
 from bouncer.operators.flight import FAILED, KEPT
 from bouncer.operators.ordered import join_small
 from bouncer.operators.records import output_records
@@ -34,14 +40,18 @@ from bouncer.plans.jobs import (
     JobSinks,
     output_limit,
     recoverer_for,
+    run_delivery_job,
     distinct_for_writes,
     write_batch,
     write_failures,
 )
 from bouncer.plans.reports import GROUP_COLUMNS
 from bouncer.plans.workspace import run_folder
-from bouncer.sources.envelopes import POSITION, read_envelope_stream
+from bouncer.sources.envelopes import ENVELOPE_SCHEMA, POSITION, read_envelope_stream, read_envelopes
+from bouncer.sources.publication import Publication
 
+# Offsets that share a row of position state.
+RANGE_OFFSETS = 1 << 16
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -89,6 +99,44 @@ def new_positions(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(POSITION)
 
 
+def new_positions_by_range(stream: DataFrame) -> DataFrame:
+    """:func:`new_positions` with one bit of state a position instead of a row.
+
+    A state row holds the seen offsets of one range of a source partition as a
+    compressed bitmap; a range without gaps takes a few bytes. Records pass through
+    Python workers, so this suits streams whose state would grow too large otherwise."""
+    names = [f.name for f in ENVELOPE_SCHEMA.fields]
+    packed = stream.select(
+        *POSITION,
+        F.floor(F.col("offset") / RANGE_OFFSETS).cast("long").alias("_range"),
+        F.unix_micros("timestamp").alias("timestamp"),
+        "key",
+        "value",
+        # Python gets the headers as two plain arrays.
+        F.transform("headers", lambda h: h.key).alias("names"),
+        F.transform("headers", lambda h: h.value).alias("values"),
+    )
+    fields = StructType([f for f in packed.schema.fields if f.name != "_range"])
+    ship_package_by_value()
+    new = packed.groupBy("topic", "partition", "_range").applyInPandasWithState(
+        lambda key, rows, state: _unseen(key[2] * RANGE_OFFSETS, rows, state), fields, "seen binary", "append", "NoTimeout"
+    )
+    pairs = F.zip_with("names", "values", lambda k, v: F.struct(k.alias("key"), v.alias("value")))
+    return new.withColumns({"timestamp": F.timestamp_micros("timestamp"), "headers": pairs}).select(*names)
+
+
+def _unseen(first: int, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The rows at offsets of a range that aren't marked in its state yet; marks them."""
+    packed = zlib.decompress(state.get[0]) if state.exists else bytes(RANGE_OFFSETS // 8)
+    seen = np.unpackbits(np.frombuffer(packed, np.uint8))
+    for batch in rows:
+        at = batch["offset"].to_numpy() - first
+        new = (seen[at] == 0) & ~batch["offset"].duplicated().to_numpy()
+        seen[at] = 1
+        yield batch[new].drop(columns="_range", errors="ignore")
+    state.update((zlib.compress(np.packbits(seen).tobytes()),))
+
+
 def _start(df: DataFrame, settings: StreamSettings, fn: Callable | None = None, mode: str = "append"):
     writer = df.writeStream.queryName(settings.query_name).option("checkpointLocation", settings.checkpoint).outputMode(mode)
     if fn is not None:
@@ -100,12 +148,13 @@ def _start(df: DataFrame, settings: StreamSettings, fn: Callable | None = None,
     return writer.start()
 
 
-def run_stream(df: DataFrame, settings: StreamSettings, fn: Callable | None = None, mode: str = "append") -> None:
+def run_stream(df: DataFrame, settings: StreamSettings, fn: Callable | None = None, mode: str = "append") -> StreamingQuery:
     """Start a query and, for an ``availableNow`` run, wait for it to finish."""
     with _state_store(df.sparkSession, settings.state_store):
         query = _start(df, settings, fn, mode)
     if settings.available_now:
         query.awaitTermination()
+    return query
 
 
 def delivery_batches(
@@ -141,10 +190,23 @@ def run_delivery_stream(
     sinks: JobSinks,
     settings: StreamSettings,
     between_writes: Callable[[int], None] | None = None,
+    dedupe: Callable[[DataFrame], DataFrame] = new_positions,
 ) -> None:
     """Run the delivery job over any streaming DataFrame of envelope rows
-    (a file stream, or :func:`bouncer.sources.envelopes.read_kafka`)."""
-    run_stream(new_positions(stream), settings, delivery_batches(policy, max_bytes, sinks, between_writes))
+    (a file stream, or :func:`bouncer.sources.envelopes.read_kafka`).
+
+    ``dedupe`` drops positions seen before: :func:`new_positions` or :func:`new_positions_by_range`."""
+    run_stream(dedupe(stream), settings, delivery_batches(policy, max_bytes, sinks, between_writes))
+
+
+def published_batches(policy: Policy, max_bytes, publication: Publication) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of a delivery stream whose readers find each micro-batch as a whole or not at all."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with publication.publishing(batch.sparkSession, batch_id) as attempt:
+            run_delivery_job(batch, policy, max_bytes, JobSinks.of(attempt), batch_id)
+
+    return process
 
 
 def start_delivery_stream(
@@ -209,15 +271,19 @@ def _read_destinations(spark: SparkSession, sinks: JobSinks) -> DataFrame:
 
 
 def _interrupted_then_resumed(spark: SparkSession, folder: str, name: str) -> tuple[JobSinks, str]:
-    """Run the routed stream, interrupt it between the two writes of its
-    first micro-batch, then restart it from the checkpoint to the end."""
+    """Run the routed stream, interrupt it between the two writes of a
+    micro-batch, then restart it from the checkpoint to the end.
+
+    An input of several files is read in about four micro-batches and
+    interrupted in the second, so that the restart resumes after committed progress."""
     root = run_folder(spark, name)
     source = _input_files(folder)
     sinks = JobSinks.under(root)
-    settings = StreamSettings(f"{root}/checkpoint", name.replace("-", "_"))
+    files = len(read_envelopes(spark, source).inputFiles())
+    settings = StreamSettings(f"{root}/checkpoint", name.replace("-", "_"), max_files_per_trigger=-(-files // 4) or 1)
     policy, limit = delivery.delivery_rules(), output_limit(spark, folder)
     try:
-        start_delivery_stream(spark, source, policy, limit, sinks, settings, InterruptAfterFailures(0))
+        start_delivery_stream(spark, source, policy, limit, sinks, settings, InterruptAfterFailures(min(1, files - 1)))
     except Exception as exc:
         if "interrupted after the dead letters" not in str(exc):
             raise
@@ -253,7 +319,7 @@ def stream_dedupe_positions(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream-dedupe-positions")
     source = _input_files(folder)
     settings = StreamSettings(f"{root}/checkpoint", "stream_dedupe_positions")
-    stream = new_positions(read_envelope_stream(spark, source, settings.max_files_per_trigger))
+    stream = new_positions_by_range(read_envelope_stream(spark, source, settings.max_files_per_trigger))
     target = f"{root}/records"
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -346,3 +346,12 @@ def test_a_wrong_result_fails_only_its_record(spark):
         1: ("failed", "TypeError"), 2: ("failed", "TypeError"), 3: ("failed", "TypeError"), 4: ("failed", "Unprintable"),
         5: ("failed", "NULL_FIELD"), 6: ("dropped", None), 7: ("kept", None),
     }
+
+
+def test_a_caller_can_refuse_encoded_records(spark):
+    from bouncer.operators.stages import check_output
+
+    records = envelopes(spark, [delivery_json("DEL1", "TRK1", 14, "Lyon"), delivery_json("DEL2", "TRK1", 14, "Paris"), delivery_json("DEL3", "TRK1", 4, "Lyon")])
+    check = check_output(~F.col("out_value").cast("string").contains("Lyon"), "CLOSED_CITY", "No deliveries to Lyon")
+    rows = delivery.classify(records, 2048, check).orderBy("offset").collect()
+    assert [(r.outcome, r.error and (r.error.phase, r.error["class"])) for r in rows] == [("failed", ("production", "CLOSED_CITY")), ("kept", None), ("dropped", None)]

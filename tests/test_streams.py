@@ -1,10 +1,13 @@
 import collections
+import os
 from datetime import timedelta
 
 import pytest
 
 import brute
-from bouncer.plans import jobs, reports
+from bouncer.plans import delivery, jobs, reports
+from bouncer.sources.envelopes import read_envelope_stream
+from bouncer.sources.publication import Publication
 from bouncer.streaming import streams
 
 
@@ -113,3 +116,41 @@ def test_restart_on_odd_rows(spark, data_dir):
     got = {(r.topic, r.partition, r.offset): (r.outcome, r.dlq_topic) for r in rows}
     assert len(got) == len(rows)
     assert got == {k: (v[0], v[5]) for k, v in batch.items() if v[0] != "dropped"}
+
+
+def split_input(spark, sf001, tmp_path, files):
+    """The input table as a folder of several files, each landed later than the one before."""
+    records = spark.read.parquet(f"{sf001}/booking_records.parquet")
+    records.repartition(files, "offset").write.parquet(f"{tmp_path}/booking_records.parquet")
+    spark.read.parquet(f"{sf001}/topic_configs.parquet").write.parquet(f"{tmp_path}/topic_configs.parquet")
+    return str(tmp_path)
+
+
+def test_restart_resumes_after_committed_batches(spark, sf001, batch_rows, tmp_path, monkeypatch):
+    started = []
+    start = streams.start_delivery_stream
+    monkeypatch.setattr(streams, "start_delivery_stream", lambda *a: (started.append(a[5].checkpoint), start(*a)))
+    rows = streams.delivery_stream_restart(spark, split_input(spark, sf001, tmp_path, 8)).collect()
+    committed = sorted(f for f in os.listdir(f"{started[0]}/commits") if f.isdigit())
+    assert len(started) == 2 and len(committed) >= 4
+    assert len(rows) == len({(r.topic, r.partition, r.offset) for r in rows}) == sum(r[0] != "dropped" for r in batch_rows.values())
+
+
+def test_position_state_grows_with_ranges(spark, sf001, tmp_path):
+    folder = split_input(spark, sf001, tmp_path, 5)
+    records = spark.read.parquet(f"{folder}/booking_records.parquet")
+    stream = streams.new_positions_by_range(read_envelope_stream(spark, f"{folder}/booking_records.parquet", 1))
+    found = []
+    query = streams.run_stream(stream, streams.StreamSettings(f"{tmp_path}/checkpoint", "ranges"), lambda batch, _: found.extend(batch.collect()))
+    assert sorted(map(repr, found)) == sorted(map(repr, records.distinct().select(*stream.columns).collect()))
+    ranges = records.selectExpr("topic", "partition", f"offset div {streams.RANGE_OFFSETS}").distinct().count()
+    assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) == ranges < records.count() / 10
+
+
+def test_micro_batches_are_published_as_a_whole(spark, sf001, batch_rows, tmp_path):
+    publication = Publication(f"{tmp_path}/published", delivery.RESULT_SCHEMA)
+    process = streams.published_batches(delivery.delivery_rules(), 2048, publication)
+    stream = streams.new_positions(read_envelope_stream(spark, f"{split_input(spark, sf001, tmp_path, 2)}/booking_records.parquet", 1))
+    streams.run_stream(stream, streams.StreamSettings(f"{tmp_path}/checkpoint", "published"), process)
+    assert publication.read(spark).select("batch").distinct().count() == 2
+    assert publication.read_outcomes(spark).count() == len(batch_rows)
