@@ -16,10 +16,11 @@ from bouncer.operators.ordered import join_small, prefix_aggregate
 from bouncer.plans import delivery
 from bouncer.plans.fail_stop import OffsetCommits
 from bouncer.plans.jobs import JobSinks, booking_records, output_limit, run_delivery_job
-from bouncer.plans.offsets import PARTITION, bounded
+from bouncer.plans.offsets import PARTITION, booking_index, bounded
 from bouncer.plans.reports import day_of
 from bouncer.plans.workspace import run_folder
-from bouncer.sources.envelopes import POSITION
+from bouncer.sources.envelopes import POSITION, spread_by_position
+from bouncer.sources.offset_index import OffsetIndex
 
 
 def day_ends(records: DataFrame) -> DataFrame:
@@ -44,11 +45,11 @@ def stored_day_ends(records: DataFrame, path: str) -> DataFrame:
     return records.sparkSession.read.parquet(path)
 
 
-def run_day(records: DataFrame, ends: DataFrame, max_bytes: int, sinks: JobSinks, commits: OffsetCommits, day) -> None:
-    """Process the records between the last commits and ``ends``, then commit ``ends``.
+def run_day(index: OffsetIndex, ends: DataFrame, max_bytes: int, sinks: JobSinks, commits: OffsetCommits, day) -> None:
+    """Process the records between the last commits and ``ends``, from the files that hold them, then commit ``ends``.
 
     The day names the batch, so a run repeated after a crash replaces what it wrote."""
-    spark = records.sparkSession
+    spark = ends.sparkSession
     run_id, starts = commits.next_run(spark), commits.latest(spark)
     bounds = ends.withColumnRenamed("next_offset", "end_offset")
     if starts is None:
@@ -56,6 +57,7 @@ def run_day(records: DataFrame, ends: DataFrame, max_bytes: int, sinks: JobSinks
     else:
         bounds = bounds.join(starts, PARTITION, "left").withColumn("start_offset", F.coalesce("next_offset", F.lit(0)))
     bounds = bounds.select(*PARTITION, "start_offset", "end_offset")
+    records = spread_by_position(index.overlapping(spark, bounds))
     todo = bounded(records, bounds, "inner", "start_offset", "end_offset").where(
         (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
     )
@@ -69,9 +71,10 @@ def daily_delivery_runs(spark: SparkSession, folder: str) -> DataFrame:
     sinks, commits = JobSinks.under(root), OffsetCommits(f"{root}/commits")
     records, limit = booking_records(spark, folder), output_limit(spark, folder)
     ends = stored_day_ends(records, f"{root}/day-ends")
+    index = booking_index(spark, folder, f"{root}/offset-index")
     for row in ends.select("run_date").distinct().orderBy("run_date").collect():
         day = row["run_date"]
-        run_day(records, ends.where(F.col("run_date") == F.lit(day)).drop("run_date"), limit, sinks, commits, day)
+        run_day(index, ends.where(F.col("run_date") == F.lit(day)).drop("run_date"), limit, sinks, commits, day)
 
     def rows_with(outcome: str):
         return F.count_if(F.col("outcome") == F.lit(outcome)).alias(outcome)

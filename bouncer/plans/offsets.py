@@ -18,7 +18,8 @@ from bouncer.operators.ordered import join_small
 from bouncer.plans import delivery
 from bouncer.plans.jobs import JobSinks, booking_records, output_limit, run_delivery_job
 from bouncer.plans.workspace import run_folder
-from bouncer.sources.envelopes import POSITION, read_table
+from bouncer.sources.envelopes import POSITION, read_table, table_path
+from bouncer.sources.offset_index import OffsetIndex
 
 PARTITION = ["topic", "partition"]
 COMMIT_SCHEMA = "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp"
@@ -49,19 +50,23 @@ def latest_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return latest_commits(read_table(spark, folder, "consumer_offsets"))
 
 
-def consumer_lag_per_partition(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each consumer group is behind the input topic, per partition."""
+def consumer_lag_per_partition(spark: SparkSession, folder: str, range_offsets: int = 1 << 20) -> DataFrame:
+    """How far each consumer group is behind the input topic, per partition.
+
+    Records are counted once per range of offsets. Only those in the range that
+    holds a group's commit are compared with the commit itself."""
     commits = latest_commits(read_table(spark, folder, "consumer_offsets")).drop("commit_ts")
-    positions = booking_records(spark, folder).select(*POSITION).distinct()
-    ends = positions.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
+    range_of = lambda c: F.floor(F.col(c) / range_offsets).alias("_range")
+    positions = read_table(spark, folder, "booking_records").select(*POSITION).distinct().select("*", range_of("offset"))
+    ranges = positions.groupBy(*PARTITION, "_range").agg(F.count(F.lit(1)).alias("records"), F.max("offset").alias("last")).checkpoint()
+    ends = ranges.groupBy(*PARTITION).agg((F.max("last") + 1).alias("end_offset"))
     commits = commits.checkpoint()
     n = commits.count()
-    behind = (
-        join_small(positions, commits, PARTITION, "inner", n)
-        .where(F.col("offset") >= F.col("committed_offset"))
-        .groupBy("group_id", *PARTITION)
-        .agg(F.count(F.lit(1)).alias("records_behind"))
-    )
+    own = ["group_id", *PARTITION, "committed_offset"]
+    later = commits.join(ranges, PARTITION).where(F.col("_range") > range_of("committed_offset")).select(*own, "records")
+    within = join_small(positions, commits.select("*", range_of("committed_offset")), [*PARTITION, "_range"], "inner", n)
+    within = within.where(F.col("offset") >= F.col("committed_offset")).select(*own, F.lit(1).alias("records"))
+    behind = later.unionByName(within).groupBy("group_id", *PARTITION).agg(F.sum("records").alias("records_behind"))
     out = commits.join(ends, PARTITION, "left").join(behind, ["group_id", *PARTITION], "left")
     return out.select(
         "group_id",
@@ -103,18 +108,27 @@ def bounded(
     return join_small(records, bounds, PARTITION, how, n)
 
 
-def slice_from(records: DataFrame, start: str) -> DataFrame:
-    """Records at or above each partition's first offset at or after ``start``."""
-    starts = first_offset_at(records, utc_timestamp(start), "start_offset")
-    joined = bounded(records, starts, "inner", "start_offset")
-    return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+def slice_from(records: DataFrame, start: str, index: OffsetIndex | None = None) -> DataFrame:
+    """Records at or above each partition's first offset at or after ``start``; with an ``index``, from the files that hold them."""
+    return slice_between(records, start, None, index)
+
 
+def slice_between(records: DataFrame, start: str, until: str | None, index: OffsetIndex | None = None) -> DataFrame:
+    """Records between the offsets that ``start`` and ``until`` (None: the end) resolve to, per partition."""
+    spark = records.sparkSession
 
-def slice_between(records: DataFrame, start: str, until: str) -> DataFrame:
-    """Records between the offsets that ``start`` and ``until`` resolve to, per partition."""
-    starts = first_offset_at(records, utc_timestamp(start), "start_offset")
-    ends = first_offset_at(records, utc_timestamp(until), "end_offset")
-    bounds = starts.join(ends, PARTITION, "left")
+    def first_at(when: str, name: str) -> DataFrame:
+        found = index.since(spark, utc_timestamp(when)) if index else records
+        return first_offset_at(found, utc_timestamp(when), name)
+
+    bounds = first_at(start, "start_offset")
+    if until is None:
+        bounds = bounds.withColumn("end_offset", F.lit(None).cast("long"))
+    else:
+        bounds = bounds.join(first_at(until, "end_offset"), PARTITION, "left")
+    if index:
+        bounds = bounds.checkpoint()
+        records = index.overlapping(spark, bounds)
     joined = bounded(records, bounds, "inner", "start_offset", "end_offset")
     keep = (F.col("offset") >= F.col("start_offset")) & (F.col("end_offset").isNull() | (F.col("offset") < F.col("end_offset")))
     return joined.where(keep).drop("start_offset", "end_offset")
@@ -127,16 +141,35 @@ def run_slice(spark: SparkSession, folder: str, records: DataFrame, name: str) -
     return sinks.outcomes.read(spark).select(*delivery.RESULT_COLUMNS)
 
 
-def replay_from_timestamp(spark: SparkSession, folder: str, start: str = "2026-03-10T00:00:00Z") -> DataFrame:
-    """Reprocess the input topic from each partition's first record at or after ``start``."""
-    return run_slice(spark, folder, slice_from(booking_records(spark, folder), start), "replay-from-timestamp")
+def booking_index(spark: SparkSession, folder: str, root: str) -> OffsetIndex:
+    """The offset index of the input table, kept at ``root`` and brought up to date."""
+    index = OffsetIndex(table_path(folder, "booking_records"), root)
+    index.refresh(spark)
+    return index
+
+
+def replay_from_timestamp(
+    spark: SparkSession, folder: str, start: str = "2026-03-10T00:00:00Z", index_root: str | None = None
+) -> DataFrame:
+    """Reprocess the input topic from each partition's first record at or after ``start``.
+
+    With ``index_root``, an offset index is kept there, and only files that hold the slice are opened."""
+    index = booking_index(spark, folder, index_root) if index_root else None
+    return run_slice(spark, folder, slice_from(booking_records(spark, folder), start, index), "replay-from-timestamp")
 
 
 def backfill_time_range(
-    spark: SparkSession, folder: str, start: str = "2026-03-05T00:00:00Z", until: str = "2026-03-06T00:00:00Z"
+    spark: SparkSession,
+    folder: str,
+    start: str = "2026-03-05T00:00:00Z",
+    until: str = "2026-03-06T00:00:00Z",
+    index_root: str | None = None,
 ) -> DataFrame:
-    """Backfill the records between the offsets two points in time resolve to."""
-    return run_slice(spark, folder, slice_between(booking_records(spark, folder), start, until), "backfill-time-range")
+    """Backfill the records between the offsets two points in time resolve to.
+
+    With ``index_root``, an offset index is kept there, and only files that hold the slice are opened."""
+    index = booking_index(spark, folder, index_root) if index_root else None
+    return run_slice(spark, folder, slice_between(booking_records(spark, folder), start, until, index), "backfill-time-range")
 
 
 def read_ranges(commits: DataFrame, records: DataFrame, group: str) -> DataFrame:
