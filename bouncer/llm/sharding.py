@@ -8,28 +8,41 @@ what overflows a full shard continues clockwise to the next shard with room.
 Rows are never walked one by one. The ring is decided on a histogram with one
 count per arc (its size depends on the ring, not on the data), which gives
 each arc a few ranges of ranks and the shard of each. Rows then only need
-their rank within their arc. Ranks come from counts per arc and input split,
-so a key that repeats in a third of the rows is ranked by many tasks.
+their rank within their arc. Ranks come from counts per arc and part, where a
+row's part follows from its key and text: a key that repeats in a third of the rows
+is ranked by many tasks, and rows are placed alike however the input is partitioned.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 
+import numpy as np
+import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bouncer.llm.text import table
 
-# Positions on the ring. Virtual nodes and rows are placed on whole cells.
-CELLS = 1 << 16
+# Into so many parts the rows of an arc are dealt for ranking.
+PARTS = 64
 
 
 def ring_points(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
-    """(position, shard) of every virtual node, in ring order."""
-    return sorted((xxhash.xxh64_intdigest(f"{s}/{v}") % CELLS, s) for s in range(shards) for v in range(virtual_nodes))
+    """(position, shard) of every virtual node, in ring order. Positions are signed 64-bit numbers, as rows have them."""
+    return sorted((xxhash.xxh64_intdigest(f"{s}/{v}") - (1 << 63), s) for s in range(shards) for v in range(virtual_nodes))
+
+
+def arc_of(position: Column, points: list[tuple[int, int]]) -> Column:
+    """The arc of a position: the number of the first point at or after it, or 0 past the last one."""
+    starts = np.array([p for p, _ in points], dtype=np.int64)
+
+    @F.pandas_udf("int")
+    def find(positions: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, positions.to_numpy()) % len(starts))
+
+    return find(position)
 
 
 def capacities(rows: int, shards: int, headroom: float) -> list[int]:
@@ -76,23 +89,19 @@ def shard_rows(docs: DataFrame, shards: int, virtual_nodes: int = 128, headroom:
     points = ring_points(shards, virtual_nodes)
     text = F.coalesce(F.col("text"), F.lit(""))
     spark = docs.sparkSession
-    starts = [p for p, _ in points]
-    cells = spark.createDataFrame([(c, bisect_left(starts, c) % len(points)) for c in range(CELLS)], "cell int, arc int")
     rows = (
         docs.select(
             "doc_id",
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.xxhash64("doc_id").alias("position"),
-            F.spark_partition_id().alias("split"),
+            F.pmod(F.xxhash64("doc_id", text), F.lit(PARTS)).alias("part"),
         )
-        .withColumn("cell", F.pmod("position", F.lit(CELLS)).cast("int"))
-        .join(F.broadcast(cells), "cell")
-        .drop("cell")
+        .withColumn("arc", arc_of(F.col("position"), points))
         .checkpoint()
     )
 
-    counts = rows.groupBy("arc", "split").agg(F.count("*").alias("n"))
+    counts = rows.groupBy("arc", "part").agg(F.count("*").alias("n"))
     arcs = {r.arc: r.n for r in counts.groupBy("arc").agg(F.sum("n").alias("n")).collect()}
     dealt = fill_ring(points, arcs, capacities(sum(arcs.values()), shards, headroom))
     deals: dict[int, list] = {}
@@ -101,11 +110,11 @@ def shard_rows(docs: DataFrame, shards: int, virtual_nodes: int = 128, headroom:
     ranges = spark.createDataFrame(
         list(deals.items()), "arc int, deals array<struct<low: long, end: long, shard: int, slot: long>>"
     )
-    before = F.sum("n").over(Window.partitionBy("arc").orderBy("split")) - F.col("n")
-    within = Window.partitionBy("arc", "split").orderBy("position", "doc_id", "text_crc32", "size")
+    before = F.sum("n").over(Window.partitionBy("arc").orderBy("part")) - F.col("n")
+    within = Window.partitionBy("arc", "part").orderBy("position", "doc_id", "text_crc32", "size")
     ranked = (
         rows.withColumn("rank", F.row_number().over(within) - 1)
-        .join(counts.select("arc", "split", before.alias("before")), ["arc", "split"])
+        .join(counts.select("arc", "part", before.alias("before")), ["arc", "part"])
         .withColumn("rank", F.col("rank") + F.col("before"))
         .join(F.broadcast(ranges), "arc")
         .withColumn("deal", F.filter("deals", lambda d: (d.low <= F.col("rank")) & (F.col("rank") < d.end))[0])

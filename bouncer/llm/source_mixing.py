@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bouncer.llm.text import first_words, table, word_count
+from bouncer.llm.text import table, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
@@ -139,15 +139,13 @@ def mix_sizes(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS
 def mix_documents(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGHTS) -> DataFrame:
     """The mix itself: ``docs`` with each document as often as it is taken, and its columns unchanged.
 
-    Totals are exact to the word, so in each shard one document may appear
-    once with only the start of its text. Documents without words are not in
-    the mix.
+    Documents stay whole: the one that a shard's last pass would take in part is taken
+    in full, so a source's total may exceed its target by a document per shard.
+    Documents without words are not in the mix.
     """
-    whole = F.array_repeat("size", F.col("passes").cast("int"))
-    part = F.array_repeat("rest", F.when(F.col("rest") > 0, 1).otherwise(0))
-    taken = _placed(docs, seed, weights).where("size > 0").select("doc", "size", F.explode(F.concat(whole, part)).alias("take"))
-    text = F.when(F.col("take") == F.col("size"), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), F.col("take")))
-    return taken.select([text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    times = (F.col("passes") + (F.col("rest") > 0).cast("long")).cast("int")
+    taken = _placed(docs, seed, weights).where("size > 0").select("doc", F.explode(F.array_repeat(F.lit(0), times)))
+    return taken.select([F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

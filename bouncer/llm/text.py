@@ -25,12 +25,6 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The start of a text up to the end of its ``count``-th word, white space included."""
-    spaced = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
-    return F.array_join(F.slice(spaced, 1, count.cast("int")), "")
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only; every other character stays."""
     return F.translate(text, UPPER, LOWER)
