@@ -207,7 +207,8 @@ def test_ordered_scans_across_small_buckets(spark):
 def test_a_repeated_name_in_a_nested_object_is_a_wrong_type(spark):
     # Made-up record values.
     values = [b'{"deliveryId":"D1","destination":{"a":1,"a":2},"numberOfTires":3}', b'{"deliveryId":null}']
+    values.append(b'{"deliveryId":"{x","destination":"x","destination":{"a":1,"a":2}}')
     rows = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, partition int, offset long, value binary")
     parsed = decode_records(rows, delivery.DELIVERY_SCHEMA, keep_parse=True)
     kinds = {r.offset: (r.deliveryId, r.truckId, r.numberOfTires, r.destination) for r in quality.field_kinds(parsed).collect()}
-    assert kinds == {0: ("valid", "missing", "valid", "wrong_type"), 1: ("null_value", "missing", "missing", "missing")}
+    assert kinds == {0: ("valid", "missing", "valid", "wrong_type"), 1: ("null_value", "missing", "missing", "missing"), 2: ("valid", "missing", "missing", "wrong_type")}
