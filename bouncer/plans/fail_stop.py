@@ -23,13 +23,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bouncer.operators.flight import DESERIALIZATION, FAILED, PHASES, PROCESSING
+from bouncer.operators.flight import DESERIALIZATION, FAILED, KEPT, PHASES, PROCESSING
 from bouncer.operators.ordered import DEFAULT_BUCKET_SIZE, join_small, prefix_aggregate
 from bouncer.operators.records import output_records
 from bouncer.plans import delivery
 from bouncer.operators.routing import FailStop, PerPhase, Policy, route
 from bouncer.plans.jobs import JobSinks, booking_records, distinct_for_writes, output_limit, write_failures
-from bouncer.plans.workspace import run_folder
+from bouncer.plans.workspace import run_folder, stored
 from bouncer.sources.envelopes import POSITION
 
 POSITION_KEYS = ["topic", "partition"]
@@ -233,56 +233,30 @@ def fail_stop_restart(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(spark, sinks)
 
 
-def failure_rounds(records: DataFrame, max_bytes) -> DataFrame:
-    """Distinct classified rows with ``round``: 1 + failures at lower offsets.
+def failure_rounds(failures: DataFrame) -> DataFrame:
+    """``failures`` (distinct positions) with ``round``: 1 + failures at lower offsets.
 
     Operating fail-stop by rounds (stop, skip the stopping failure, resume)
-    makes a record's round exactly this number, so the rounds are computed in
+    makes a failure's round exactly this number, so the rounds are computed in
     one pass instead of one job per round.
     """
-    rows = (
-        delivery.classify(records, max_bytes)
-        .select(
-            *POSITION,
-            "outcome",
-            F.col("error.class").alias("error_class"),
-            "out_key",
-            "out_value",
-            "headers",
-            "timestamp",
-        )
-        .distinct()
-    )
-    flag = (F.col("outcome") == F.lit(FAILED)).cast("long")
-    return prefix_aggregate(rows, flag, "failures_before", "sum").withColumn(
-        "round", (F.col("failures_before") + 1).cast("int")
-    )
+    counted = prefix_aggregate(failures, F.lit(1), "failures_before", "sum")
+    return counted.withColumn("round", (F.col("failures_before") + 1).cast("int")).drop("failures_before")
 
 
 def fail_stop_skip_and_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Operate fail-stop by rounds until no failure is left; return the skipped
-    failures with their round. Kept records are written once."""
-    root = run_folder(spark, "fail-stop-skip-and-resume")
-    sinks = JobSinks.under(root)
-    rounds = failure_rounds(booking_records(spark, folder), output_limit(spark, folder))
-    rounds = rounds.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_rounds(rounds, sinks)
-        (
-            rounds.where(F.col("outcome") == F.lit(FAILED))
-            .select(*POSITION, "error_class", "round")
-            .write.mode("overwrite")
-            .parquet(f"{root}/skipped")
-        )
-    finally:
-        rounds.unpersist()
-    return spark.read.parquet(f"{root}/skipped")
-
-
-def _write_rounds(rounds: DataFrame, sinks: JobSinks) -> None:
-    """Kept records of all rounds to the output topic, each exactly once.
+    failures with their round. Kept records are written once.
 
     They go to one batch folder: the number of rounds grows with the failures
     in a partition, so a folder per round would scatter the output into that
     many small files. The round of each skipped failure is in the skip log."""
-    sinks.topics.write(output_records(rounds, sinks.output_topic), "rounds", distinct=False)
+    root = run_folder(spark, "fail-stop-skip-and-resume")
+    sinks = JobSinks.under(root)
+    classified = delivery.classify(booking_records(spark, folder), output_limit(spark, folder))
+    columns = [*POSITION, "outcome", F.col("error.class").alias("error_class"), "out_key", "out_value", "headers", "timestamp"]
+    rows = stored(classified.where(F.col("outcome").isin(KEPT, FAILED)).select(*columns).distinct(), "classified-records")
+    sinks.topics.write(output_records(rows, sinks.output_topic), "rounds", distinct=False)
+    failures = rows.where(F.col("outcome") == F.lit(FAILED)).select(*POSITION, "error_class")
+    failure_rounds(failures).select(*POSITION, "error_class", "round").write.parquet(f"{root}/skipped")
+    return spark.read.parquet(f"{root}/skipped")

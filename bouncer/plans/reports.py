@@ -172,6 +172,10 @@ def approx_value_size_quantiles(spark: SparkSession, folder: str, accuracy: int
     )
 
 
+# Groups of tasks whose samples are ranked before those of all tasks.
+SAMPLE_GROUPS = 500
+
+
 def sample_dead_letters(spark: SparkSession, folder: str, size: int = 100, seed: int = 42) -> DataFrame:
     """Up to ``size`` failed records per destination, uniformly without replacement.
 
@@ -180,15 +184,18 @@ def sample_dead_letters(spark: SparkSession, folder: str, size: int = 100, seed:
     by the seed. The ``row_number() <= size`` filter lets Spark limit each
     destination group within every map task before the shuffle, so even a
     destination holding most failures moves only ``size`` rows per task.
+    Those are ranked among the rows of some tasks first, then among all, so
+    that no task sorts what all others send.
     """
     rows = failed_rows(spark, folder)
     rank_key = F.xxhash64(F.lit(int(seed)), "topic", "partition", "offset")
-    w = Window.partitionBy("dlq_topic").orderBy(rank_key, "topic", "partition", "offset")
-    return (
-        rows.withColumn("_n", F.row_number().over(w))
-        .where(F.col("_n") <= F.lit(int(size)))
-        .select("topic", "partition", "offset", "dlq_topic")
-    )
+
+    def lowest(found: DataFrame, *group: str) -> DataFrame:
+        w = Window.partitionBy("dlq_topic", *group).orderBy(rank_key, "topic", "partition", "offset")
+        return found.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= F.lit(int(size))).drop("_n")
+
+    rows = rows.select("topic", "partition", "offset", "dlq_topic", (F.spark_partition_id() % SAMPLE_GROUPS).alias("_tasks"))
+    return lowest(lowest(rows, "_tasks")).drop("_tasks")
 
 
 # ------------------------------------------------------------------ records out

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from bouncer.operators.records import RECORD_COLUMNS, dead_letters, output_records
 from bouncer.operators.routing import route
 from bouncer.plans import delivery
-from bouncer.plans.scale import settings_for
+from bouncer.plans.scale import settings_for, stream_settings_for
 from bouncer.sources.envelopes import INPUT_PARTITIONS, read_envelopes, spread_by_position
 from bouncer.sources.sinks import KafkaRecordSink
 
@@ -42,11 +42,19 @@ def test_input_is_spread_only_if_asked(spark, sf001):
 
 def test_settings_for_large_inputs():
     conf = settings_for(100 * 2**40, 4000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(conf["spark.sql.shuffle.partitions"]) == 102400
+    assert int(settings_for(100 * 2**40, 4000, shuffled_bytes=2**40)["spark.sql.shuffle.partitions"]) == 8000
     assert conf["spark.sql.adaptive.enabled"] == "true"
     assert int(settings_for(1 << 20, 8)["spark.sql.shuffle.partitions"]) == 16
 
 
+def test_stream_partitions_follow_the_state():
+    assert int(stream_settings_for(8 * 2**40, 1000)["spark.sql.shuffle.partitions"]) == 4096
+    conf = stream_settings_for(1 << 30, 1000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 1000
+    assert "RocksDB" in conf["spark.sql.streaming.stateStore.providerClass"]
+
+
 class CapturingKafkaSink(KafkaRecordSink):
     """A Kafka sink that keeps what it would send instead of sending it."""
 
