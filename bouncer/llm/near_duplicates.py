@@ -11,7 +11,9 @@ Large groups stay cheap. Equal sets are merged before banding. The members of
 a bucket are compared with one of them, not with each other; only where that
 leaves a bucket in several components are its other members compared with the
 largest component and each other. Comparisons are spread over tasks in
-portions of a group, so no group has to fit in one.
+portions of a group, so no group has to fit in one. Where many members are
+left over, as among pages of one template that differ too much, only sets that
+share one of their rarest shingles are compared. Similar sets always do.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from bouncer.llm.text import table
 BANDS, ROWS = 45, 5
 # Documents of a group that one task compares with others.
 PORTION = 256
+# Shingles are ranked by how often they occur in buckets of so many; at most one number a bucket reaches the driver.
+RARITY_BUCKETS = 1 << 20
 # Shingles hashed at a time, to stay in the processor's cache.
 BLOCK = 1 << 16
 
@@ -163,6 +167,62 @@ def _links(probes: DataFrame, targets: DataFrame, sets: DataFrame, percent: int)
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each bucket are in ``sets``, on a logarithmic scale from 0 to 255."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_BUCKETS, np.int64)
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            counts += np.bincount((shingles % np.uint64(RARITY_BUCKETS)).astype(np.int64), minlength=RARITY_BUCKETS)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["bucket", "n"])
+
+    totals = sets.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    found = totals.select("bucket", F.least(F.floor(6 * F.log2("n")), F.lit(255)).alias("level")).toArrow()
+    levels = np.zeros(RARITY_BUCKETS, np.uint8)
+    levels[found.column("bucket").to_numpy()] = found.column("level").to_numpy()
+    return levels
+
+
+def rare_sharing_pairs(pool: DataFrame, percent: int) -> DataFrame:
+    """Pairs (group, set) from ``pool`` that may be similar: the group is the larger set of the two.
+
+    ``pool`` has set, shingles, component and outside. Sets of one component,
+    and two sets that aren't outside, aren't paired. All sets rank shingles
+    alike, the rarest first. Two similar sets share so many shingles that they
+    can't differ in all of the larger one's first fifth and the smaller one's
+    first ninth (at 80 percent), so those are all that is joined.
+    """
+    levels = _rarity(pool)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, lengths, indexed = [], [], []
+            for shingles in batch.column("shingles").to_pylist():
+                shingles = np.frombuffer(shingles, np.uint64)
+                n = len(shingles)
+                as_larger, as_smaller = n - -(-percent * n // 100) + 1, n - -(-2 * percent * n // (100 + percent)) + 1
+                order = np.lexsort((shingles, levels[(shingles % np.uint64(RARITY_BUCKETS)).astype(np.int64)]))
+                first.append(shingles[order[:as_larger]].view(np.int64))
+                lengths.append(n)
+                indexed.append(np.arange(len(first[-1])) < as_smaller)
+            if first:
+                rows = pa.array(np.repeat(np.arange(len(first)), [*map(len, first)]))
+                own = [batch.column(c).take(rows) for c in ("set", "component", "outside")]
+                columns = [pa.array(np.concatenate(first)), *own, pa.array(lengths, pa.int64()).take(rows), pa.array(np.concatenate(indexed))]
+                yield pa.RecordBatch.from_arrays(columns, ["shingle", "set", "component", "outside", "size", "indexed"])
+
+    rows = pool.select("set", "component", "outside", "shingles").mapInArrow(
+        rarest, "shingle long, set long, component long, outside boolean, size long, indexed boolean"
+    )
+    rows = rows.checkpoint()
+    larger, smaller = rows.alias("x"), rows.where("indexed").alias("y")
+    ordered = "(x.size > y.size OR x.size = y.size AND x.set > y.set)"
+    wanted = f"x.shingle = y.shingle AND x.component != y.component AND (x.outside OR y.outside) AND {ordered} AND 100 * y.size >= {percent} * x.size"
+    return larger.join(smaller, F.expr(wanted)).select(F.col("x.set").alias("group"), F.col("y.set").alias("set")).distinct()
+
+
 def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The rows of ``_sketch`` with component: the same for all rows that links connect, NULL without words."""
     rows = _sketch(docs, shingle_words).checkpoint()
@@ -186,7 +246,16 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     outside = rest.join(main.where("parts > 1"), "band").where("component != group").select("group", "set").distinct().checkpoint()
     whole = outside.select("group").distinct()
     inside = whole.join(joined, whole["group"] == joined["component"]).select("group", "set").unionByName(whole.select("group", F.col("group").alias("set")))
-    more = _links(outside, inside.unionByName(outside).distinct(), sets, percent)
+    targets = inside.unionByName(outside).distinct()
+    crowded = outside.groupBy("group").agg(F.count("*").alias("left")).where(F.col("left") > PORTION).select("group").checkpoint()
+    more = _links(outside.join(crowded, "group", "left_anti"), targets.join(crowded, "group", "left_anti"), sets, percent)
+    if not crowded.isEmpty():
+        loose = outside.join(crowded, "group", "left_semi").select("set", F.lit(True).alias("outside")).distinct()
+        pool = targets.join(crowded, "group", "left_semi").select("set").distinct().join(loose, "set", "left").join(joined, "set", "left")
+        pool = pool.select("set", F.coalesce("component", "set").alias("component"), F.coalesce("outside", F.lit(False)).alias("outside"))
+        pairs = rare_sharing_pairs(pool.join(sets, "set"), percent).checkpoint()
+        heads = pairs.select("group", F.col("group").alias("set")).distinct()
+        more = more.unionByName(_links(heads, pairs, sets, percent))
     groups = components(links.unionByName(more))
 
     return rows.join(groups.withColumnRenamed("id", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
