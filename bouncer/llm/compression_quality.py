@@ -8,7 +8,8 @@ are in neither dictionary turns it into the probability of a good text. The
 curve also knows how short a text is, as little text is little evidence.
 
 The model is fitted on a bounded sample of labelled rows
-(``SAMPLE_PER_LABEL``). The curve is then shifted to the share of good labels
+(``SAMPLE_PER_LABEL``). Whole texts stay on the executors: only pieces for the
+dictionaries (``PIECES_PER_LABEL``) and two numbers a text reach the driver. The curve is then shifted to the share of good labels
 among all, as the sample may hold another. Every text is scored whole.
 """
 
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bouncer.llm.text import table
@@ -30,6 +31,8 @@ from bouncer.llm.text import table
 SAMPLE_PER_LABEL = 2000
 DICTIONARY_BYTES = 112 * 1024
 PIECE_BYTES = 2048
+# Pieces of text that a dictionary is trained on, at most: 16 MB.
+PIECES_PER_LABEL = 8192
 LEVEL = 3
 # From this score on, a text counts as good.
 GOOD_FROM = 0.7
@@ -97,6 +100,15 @@ def _fit_curve(evidence: np.ndarray, good: np.ndarray) -> tuple[float, float, fl
     return tuple(w)
 
 
+def _pieces(rows: DataFrame) -> list[bytes]:
+    """Up to ``PIECES_PER_LABEL`` pieces of the texts, chosen by a hash."""
+    count = F.ceil(F.octet_length("text") / PIECE_BYTES).cast("int")
+    places = rows.select("doc_id", "text", F.explode(F.sequence(F.lit(0), count - 1)).alias("place"))
+    piece = F.substring("text", F.col("place") * PIECE_BYTES + 1, F.lit(PIECE_BYTES)).alias("piece")
+    chosen = places.select(piece, F.xxhash64("doc_id", "place").alias("order"), "doc_id", "place").orderBy("order", "doc_id", "place")
+    return [bytes(r.piece) for r in chosen.limit(PIECES_PER_LABEL).collect()]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Learns from the documents that ``labels`` (doc_id, quality) marks 0 or 1.
 
@@ -107,29 +119,33 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LAB
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     order = F.xxhash64("doc_id")
     chosen = known.where("quality = 0").orderBy(order).limit(sample).union(known.where("quality = 1").orderBy(order).limit(sample))
-    # At most twice ``sample`` rows.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.col("text").cast("binary").alias("text"))
-    texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in rows.orderBy(order).collect():
-        if row.text:
-            texts[row.quality].append(bytes(row.text))
+    # At most twice ``sample`` ids; of rows that repeat one, a single text counts.
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.octet_length("text") > 0)
+    rows = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("quality").orderBy(order))
+    rows = rows.withColumn("for_curve", place % 2 == 0).checkpoint()
+    held = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
     counts = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
     share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     unsure = QualityModel(None, (math.log(share / (1 - share)), 0.0, 0.0))
-    if min(map(len, texts.values())) < 4:
+    if min(held.get(0, 0), held.get(1, 0)) < 4:
         return unsure
     try:
         dictionaries = tuple(
-            zstandard.train_dictionary(
-                DICTIONARY_BYTES, [t[i : i + PIECE_BYTES] for t in texts[q][::2] for i in range(0, len(t), PIECE_BYTES)]
-            ).as_bytes()
+            zstandard.train_dictionary(DICTIONARY_BYTES, _pieces(rows.where(~F.col("for_curve") & (F.col("quality") == q)))).as_bytes()
             for q in (0, 1)
         )
     except zstandard.ZstdError:  # not enough text
         return unsure
-    compressors = Compressors(dictionaries)
-    evidence = np.array([compressors.evidence(t) for q in (0, 1) for t in texts[q][1::2]])
-    good = np.repeat([0.0, 1.0], [len(texts[q][1::2]) for q in (0, 1)])
+
+    @F.pandas_udf("array<double>")
+    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        compressors = Compressors(dictionaries)
+        for batch in batches:
+            yield pd.Series([list(compressors.evidence(t)) for t in batch], dtype=object)
+
+    found = rows.where("for_curve").select("quality", measured("text").alias("evidence")).collect()
+    evidence, good = np.array([r.evidence for r in found]), np.array([float(r.quality) for r in found])
     level, *slopes = _fit_curve(evidence, good)
     level += math.log(counts[1] / counts[0]) - math.log(good.sum() / (len(good) - good.sum()))
     return QualityModel(dictionaries, (level, *slopes))
