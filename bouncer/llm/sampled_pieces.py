@@ -223,7 +223,7 @@ def decode(vocabulary: Vocabulary, pieces: np.ndarray) -> str:
     return b"".join(map(vocabulary.content.__getitem__, pieces.tolist())).decode()[1:]
 
 
-def _chunks(batch: pa.RecordBatch, characters: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def _chunks(batch: pa.RecordBatch, characters: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of about so many bytes of text."""
     sizes = np.array([len(t) if t else 0 for t in batch.column("text").to_pylist()])
     group = np.cumsum(sizes) // characters
