@@ -13,7 +13,7 @@ leaves a bucket in several components are its other members compared with the
 largest component and each other. Comparisons are spread over tasks in
 portions of a group, so no group has to fit in one. Where many members are
 left over, as among pages of one template that differ too much, only sets that
-share one of their rarest shingles are compared. Similar sets always do.
+differ from the template in some of the same shingles are compared.
 """
 
 from __future__ import annotations
@@ -185,42 +185,90 @@ def _rarity(sets: DataFrame) -> np.ndarray:
     return levels
 
 
-def rare_sharing_pairs(pool: DataFrame, percent: int) -> DataFrame:
-    """Pairs (group, set) from ``pool`` that may be similar: the group is the larger set of the two.
+def _references(pool: DataFrame) -> DataFrame:
+    """group and reference of each group in ``pool``: the shingles that more than half of its sets have."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(s, np.int64) for s in batch.column("shingles").to_pylist()]
+            if held:
+                rows = pa.array(np.repeat(np.arange(len(held)), [*map(len, held)]))
+                found = pa.table({"group": batch.column("group").take(rows), "shingle": np.concatenate(held)})
+                found = found.group_by(["group", "shingle"]).aggregate([([], "count_all")])
+                yield from found.select(["group", "shingle", "count_all"]).rename_columns(["group", "shingle", "n"]).to_batches()
 
-    ``pool`` has set, shingles, component and outside. Sets of one component,
-    and two sets that aren't outside, aren't paired. All sets rank shingles
-    alike, the rarest first. Two similar sets share so many shingles that they
-    can't differ in all of the larger one's first fifth and the smaller one's
-    first ninth (at 80 percent), so those are all that is joined.
+    counts = pool.select("group", "shingles").mapInArrow(count, "group long, shingle long, n long").groupBy("group", "shingle").agg(F.sum("n").alias("n"))
+    common = counts.join(pool.groupBy("group").agg(F.count("*").alias("members")), "group").where("2 * n > members")
+    return common.groupBy("group").agg(F.collect_list("shingle").alias("reference"))
+
+
+def rare_sharing_pairs(pool: DataFrame, percent: int) -> DataFrame:
+    """Pairs (group, set) of sets from ``pool`` that may be similar; the first one is called the group.
+
+    ``pool`` has group, set, shingles, component and outside. Sets of one
+    component, and two sets that aren't outside, aren't paired.
+
+    Near copies of one text share most shingles, so sets are told apart by
+    where they differ from their group's reference, the shingles most of its
+    sets have. With differences of x and y shingles, of which both have c, two
+    sets differ in x + y - 2c. Similar sets differ in a ninth of their sizes'
+    sum at most (at 80 percent). So either x + y is that small, and both are
+    similar to the set closest to the reference, which is all they are paired
+    with. Or they share differences. All sets of a group rank those alike, the
+    rarest first, and the first one shared must leave room for as many as are needed.
     """
-    levels = _rarity(pool)
+    apart, alike = 100 - percent, 100 + percent  # similar: alike * (x + y - 2c) <= apart * (sum of sizes)
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
+            references = (np.array(r or [], np.int64).view(np.uint64) for r in batch.column("reference").to_pylist())
+            found = [np.setxor1d(s, r, assume_unique=True).tobytes() for s, r in zip(sets, references, strict=True)]
+            own = [batch.column(c) for c in ("group", "set", "component", "outside")]
+            yield pa.RecordBatch.from_arrays(
+                [*own, pa.array([*map(len, sets)], pa.int64()), pa.array(found, pa.binary())], ["group", "set", "component", "outside", "size", "shingles"]
+            )
+
+    schema = "group long, set long, component long, outside boolean, size long, shingles binary"
+    described = pool.join(_references(pool), "group", "left").select("group", "set", "component", "outside", "shingles", "reference")
+    distance = F.length("shingles") / 8
+    different = described.mapInArrow(differ, schema).withColumn("excess", (alike * distance - apart * F.col("size")).cast("long")).checkpoint()
+    closest = different.groupBy("group").agg(F.min(F.struct("excess", "set", "component")).alias("closest"))
+    near = different.join(closest, "group").where("excess + closest.excess <= 0 AND component != closest.component")
+
+    levels = _rarity(different)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, lengths, indexed = [], [], []
-            for shingles in batch.column("shingles").to_pylist():
+            first, indexed, room = [], [], []
+            for shingles, n, excess in zip(*(batch.column(c).to_pylist() for c in ("shingles", "size", "excess")), strict=True):
                 shingles = np.frombuffer(shingles, np.uint64)
-                n = len(shingles)
-                as_larger, as_smaller = n - -(-percent * n // 100) + 1, n - -(-2 * percent * n // (100 + percent)) + 1
+                # Differences that any similar set shares, and that one with no less excess does.
+                least = max(1, len(shingles) - apart * n * (100 + percent) // (alike * percent))
+                least_as_lower = max(1, -(-excess // alike))
                 order = np.lexsort((shingles, levels[(shingles % np.uint64(RARITY_BUCKETS)).astype(np.int64)]))
-                first.append(shingles[order[:as_larger]].view(np.int64))
-                lengths.append(n)
-                indexed.append(np.arange(len(first[-1])) < as_smaller)
+                first.append(shingles[order[: max(0, len(shingles) - least + 1)]].view(np.int64))
+                room.append(len(shingles) - np.arange(len(first[-1])))
+                indexed.append(room[-1] >= least_as_lower)
             if first:
                 rows = pa.array(np.repeat(np.arange(len(first)), [*map(len, first)]))
-                own = [batch.column(c).take(rows) for c in ("set", "component", "outside")]
-                columns = [pa.array(np.concatenate(first)), *own, pa.array(lengths, pa.int64()).take(rows), pa.array(np.concatenate(indexed))]
-                yield pa.RecordBatch.from_arrays(columns, ["shingle", "set", "component", "outside", "size", "indexed"])
+                own = [batch.column(c).take(rows) for c in ("group", "set", "component", "outside", "size", "excess")]
+                columns = [pa.array(np.concatenate(first)), *own, pa.array(np.concatenate(room)), pa.array(np.concatenate(indexed))]
+                yield pa.RecordBatch.from_arrays(columns, ["shingle", "group", "set", "component", "outside", "size", "excess", "room", "indexed"])
 
-    rows = pool.select("set", "component", "outside", "shingles").mapInArrow(
-        rarest, "shingle long, set long, component long, outside boolean, size long, indexed boolean"
+    rows = different.select("group", "set", "component", "outside", "size", "excess", "shingles").mapInArrow(
+        rarest, "shingle long, group long, set long, component long, outside boolean, size long, excess long, room long, indexed boolean"
     )
     rows = rows.checkpoint()
-    larger, smaller = rows.alias("x"), rows.where("indexed").alias("y")
-    ordered = "(x.size > y.size OR x.size = y.size AND x.set > y.set)"
-    wanted = f"x.shingle = y.shingle AND x.component != y.component AND (x.outside OR y.outside) AND {ordered} AND 100 * y.size >= {percent} * x.size"
-    return larger.join(smaller, F.expr(wanted)).select(F.col("x.set").alias("group"), F.col("y.set").alias("set")).distinct()
+    higher, lower = rows.alias("x"), rows.where("indexed").alias("y")
+    wanted = [
+        "x.group = y.group AND x.shingle = y.shingle AND x.component != y.component AND (x.outside OR y.outside)",
+        "(x.excess > y.excess OR x.excess = y.excess AND x.set > y.set) AND x.excess + y.excess > 0",
+        f"2 * {alike} * least(x.room, y.room) >= x.excess + y.excess",
+        f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)",
+    ]
+    sharing = higher.join(lower, F.expr(" AND ".join(wanted))).select(F.col("x.set").alias("group"), F.col("y.set").alias("set"))
+    return sharing.unionByName(near.select(F.col("closest.set").alias("group"), "set")).distinct()
 
 
 def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -250,9 +298,9 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     crowded = outside.groupBy("group").agg(F.count("*").alias("left")).where(F.col("left") > PORTION).select("group").checkpoint()
     more = _links(outside.join(crowded, "group", "left_anti"), targets.join(crowded, "group", "left_anti"), sets, percent)
     if not crowded.isEmpty():
-        loose = outside.join(crowded, "group", "left_semi").select("set", F.lit(True).alias("outside")).distinct()
-        pool = targets.join(crowded, "group", "left_semi").select("set").distinct().join(loose, "set", "left").join(joined, "set", "left")
-        pool = pool.select("set", F.coalesce("component", "set").alias("component"), F.coalesce("outside", F.lit(False)).alias("outside"))
+        loose = outside.join(crowded, "group", "left_semi").withColumn("outside", F.lit(True))
+        pool = targets.join(crowded, "group", "left_semi").join(loose, ["group", "set"], "left").join(joined, "set", "left")
+        pool = pool.select("group", "set", F.coalesce("component", "set").alias("component"), F.coalesce("outside", F.lit(False)).alias("outside"))
         pairs = rare_sharing_pairs(pool.join(sets, "set"), percent).checkpoint()
         heads = pairs.select("group", F.col("group").alias("set")).distinct()
         more = more.unionByName(_links(heads, pairs, sets, percent))
