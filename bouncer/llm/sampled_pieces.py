@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +128,7 @@ class Lattices:
         low = vocabulary.log_weight.min() + math.log(FALLBACK)
         hits.append((bare, bare, (-1 - codes[bare]).astype(np.int32), np.full(len(bare), low)))
         first, end, piece, weight = (np.concatenate(x) for x in zip(*hits, strict=True))
+        del hits
 
         # Forward: states in order of their place in the word, choices of a state side by side.
         order = np.argsort(((end - begin[end]) * len(codes) + end) * size + (size - 1 - (end - first)))
@@ -223,10 +225,10 @@ def decode(vocabulary: Vocabulary, pieces: np.ndarray) -> str:
     return b"".join(map(vocabulary.content.__getitem__, pieces.tolist())).decode()[1:]
 
 
-def _chunks(batch: pa.RecordBatch, characters: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """Slices of about so many bytes of text."""
-    sizes = np.array([len(t) if t else 0 for t in batch.column("text").to_pylist()])
-    group = np.cumsum(sizes) // characters
+def _chunks(batch: pa.RecordBatch, size: int = 150_000) -> Iterator[pa.RecordBatch]:
+    """Slices of about so many bytes of text; the lattices of one slice are in memory at a time."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False) if b > a)
 

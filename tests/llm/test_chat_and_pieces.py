@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bouncer.llm import chat_examples, sampled_pieces
@@ -68,3 +69,11 @@ def test_sampled_pieces_of_a_table(spark, model):
     rows = sampled_pieces.sample_pieces(docs, model).collect()
     assert len(rows) == 3 and all(r.lossless is True for r in rows)
     assert sampled_pieces.sample_pieces(docs.where("false"), model).count() == 0
+
+
+def test_few_texts_are_encoded_at_a_time():
+    texts = ["word " * 2000, None, "é" * 100, ""] * 200
+    batch = pa.record_batch({"text": pa.array(texts)})
+    parts = list(sampled_pieces._chunks(batch))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    assert max(sum(len(t or "") for t in part.column("text").to_pylist()) for part in parts) < 200_000
