@@ -4,8 +4,8 @@ Paragraphs (lines) are read in overlapping windows of words, so a notice counts
 wherever in a line it stands. Windows become sparse counts of word pairs; a
 multinomial logistic regression tells the licence families and ``unknown``
 apart. It is trained on the notices below against sentences that name a licence
-without granting it and against paragraphs of the corpus itself. How sure it must
-be is calibrated on further corpus paragraphs. A prediction counts only if
+without granting it and against all paragraphs of the corpus itself. How sure it
+must be is calibrated on all of them, too. A prediction counts only if
 the window also holds a notice of the predicted family almost word for word.
 """
 
@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 from bouncer.llm.text import table
 
 UNKNOWN = "unknown"
-# Corpus paragraphs for training, and as many for calibration, at most.
-SAMPLE_PARAGRAPHS = 2000
-# Share of the calibration paragraphs that may be taken for a licence before the template comparison.
+# Share of the corpus paragraphs that may be taken for a licence before the template comparison.
 FALSE_ALARMS = 0.001
 # Share of a notice's word pairs that a window must hold. Any other word in a licence's short name costs more than that.
 LEAST_OVERLAP = 0.85
@@ -158,27 +156,25 @@ def _named_licence() -> str:
     """A pattern for text that names a known licence or begins one of the notices above."""
     texts = [name for names in NAMES.values() for name in names]
     texts += [" ".join(t.split()[:5]) for notices in NOTICES.values() for t in notices]
-    return "(?i)" + "|".join(r"\W+".join(re.findall(r"\w+", text)) for text in texts)
+    return r"(?i)\b(?:" + "|".join(r"\W+".join(re.findall(r"\w+", text)) for text in texts) + ")"
 
 
-def sampled_paragraphs(docs: DataFrame, count: int) -> DataFrame:
-    """words and fit of about ``count`` distinct lines that name no known licence; ``fit`` halves them.
+def described_paragraphs(docs: DataFrame, features: PipelineModel) -> DataFrame:
+    """features, and how many distinct lines of ``docs`` have them, of all lines that name no known licence.
 
-    Lines are drawn by hash, so frequent ones are no likelier than others."""
+    Most lines hold few of the known word pairs, so this is much smaller than the lines, and as good to train on."""
     lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).where("length(text) > 0")
-    lines = lines.withColumn("order", F.xxhash64("text"))
-    distinct = lines.agg(F.approx_count_distinct("order")).first()[0]
-    # The lowest hashes, as many of them as are wanted.
-    highest = -(1 << 63) + min((1 << 64) - 1, (count << 64) // max(distinct, 1))
-    drawn = lines.where(F.col("order") <= F.lit(highest)).dropDuplicates(["order"]).where(~F.col("text").rlike(_named_licence()))
-    return drawn.select(word_list(F.col("text")).alias("words"), (F.col("order") % 2 == 0).alias("fit"))
+    lines = lines.where(~F.col("text").rlike(_named_licence())).select(F.xxhash64("text").alias("line"), word_list(F.col("text")).alias("words"))
+    return features.transform(lines).groupBy("features").agg(F.count_distinct("line").alias("paragraphs"))
 
 
-def fit_licences(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
-    """Trains and calibrates on the sentences above and on about twice ``sample`` paragraphs of ``docs``; no table is too small for that."""
+def fit_licences(docs: DataFrame) -> LicenceModel:
+    """Trains and calibrates on the sentences above and on all paragraphs of ``docs``; no table is too small for that.
+
+    The paragraphs weigh no more than the sentences do together, so that licences stay as likely in a large corpus."""
     spark = docs.sparkSession
-    labels = [UNKNOWN, *NAMES]
-    told = spark.createDataFrame([(float(labels.index(f)), t) for f, t in _examples()], "label double, text string")
+    labels, examples = [UNKNOWN, *NAMES], _examples()
+    told = spark.createDataFrame([(float(labels.index(f)), t) for f, t in examples], "label double, text string")
     told = told.select("label", word_list(F.col("text")).alias("words"))
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     seen = pairs.transform(told).select(F.explode("pairs").alias("pair")).distinct()
@@ -186,16 +182,27 @@ def fit_licences(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS) -> LicenceMod
     count = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="pairs", outputCol="features")
     features = PipelineModel([pairs, count])
 
-    drawn = sampled_paragraphs(docs, 2 * sample).checkpoint()
-    rows = told.unionByName(drawn.where("fit").select(F.lit(0.0).alias("label"), "words"))
-    regression = LogisticRegression(maxIter=60, regParam=1e-4, family="multinomial")
-    classifier = regression.fit(features.transform(rows).select("label", "features"))
+    corpus = described_paragraphs(docs, features).checkpoint()
+    total = corpus.agg(F.sum("paragraphs")).first()[0] or 0
+    weight = F.col("paragraphs") * min(1.0, len(examples) / max(total, 1))
+    rows = features.transform(told).select("label", "features", F.lit(1.0).alias("weight"))
+    rows = rows.unionByName(corpus.select(F.lit(0.0).alias("label"), "features", weight.alias("weight")))
+    regression = LogisticRegression(maxIter=60, regParam=1e-4, family="multinomial", weightCol="weight")
+    classifier = regression.fit(rows)
     classifier.setRawPredictionCol("").setPredictionCol("")
-    model = LicenceModel(features, classifier, labels, 0.5)
-    others = drawn.where("NOT fit")
-    alarms = int(FALSE_ALARMS * others.count())
-    highest = model.classify(others.select("words")).orderBy(F.desc("probability")).limit(alarms + 1).collect()
-    return LicenceModel(features, classifier, labels, max([0.5, *(r.probability for r in highest[alarms:])]))
+    return LicenceModel(features, classifier, labels, _least_probability(classifier, corpus, int(FALSE_ALARMS * total)))
+
+
+def _least_probability(classifier: LogisticRegressionModel, corpus: DataFrame, alarms: int) -> float:
+    """The probability, in steps of a ten-thousandth, that about ``alarms`` paragraphs of the corpus exceed; 0.5 at least."""
+    chances = vector_to_array("probability")
+    best = F.array_max(F.slice(chances, 2, classifier.numClasses - 1))
+    steps = classifier.transform(corpus).select(F.floor(10_000 * best).alias("step"), "paragraphs").where("step >= 5000")
+    for row in steps.groupBy("step").agg(F.sum("paragraphs").alias("n")).orderBy(F.desc("step")).collect():  # 5,001 rows at most
+        alarms -= row.n
+        if alarms < 0:
+            return row.step / 10_000
+    return 0.5
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
