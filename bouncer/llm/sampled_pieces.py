@@ -5,7 +5,8 @@ probability in proportion to the product of its pieces' weights: the forward
 pass sums the weights of all ways to reach each position, the backward pass
 draws pieces from the end by those sums. No piece of the vocabulary reaches
 over the space before a word, so words are independent, and each distinct
-word needs one forward pass for all its occurrences in a batch.
+word needs one forward pass for all its occurrences in a batch. Words that come
+up in one batch after another keep their sums.
 
 Draws come from a counter hashed with the row's key, so a row gets the same
 segmentation in every run, whatever batch or task it falls into. Decoding any
@@ -18,7 +19,8 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import copy
 from dataclasses import dataclass
 from itertools import chain
 
@@ -37,23 +39,44 @@ SEGMENT = re.compile(r" *[^ ]+| +")
 # Weight of a character without a piece of its own, against that of the rarest piece.
 FALLBACK = 1e-6
 CODE_BITS = 21
+SLOT_BITS = 19
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A trie of the pieces, as sorted keys (node and next character) with the node each leads to.
+    """A trie of the pieces, as keys (node and next character) with the node each leads to.
+
+    The keys are sorted by a hash; ``slots`` holds where those of each hash begin,
+    of which there are ``longest`` at most.
 
     ``piece`` and ``log_weight`` are those of the piece that ends at a node
-    (-1 if none does), ``content`` the bytes that each id stands for.
+    (-1 if none does), ``content`` the bytes that each id stands for. ``first``
+    holds the node of each first character by its code, 0 if no piece begins with it.
     """
 
     steps: np.ndarray
     nodes: np.ndarray
+    slots: np.ndarray
+    longest: int
+    first: np.ndarray
     piece: np.ndarray
     log_weight: np.ndarray
     byte_ids: np.ndarray
     content: list[bytes]
 
+    def follow(self, node: np.ndarray, character: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each node has a next one by the character, and the nodes of those that do."""
+        key = node << CODE_BITS | character
+        at = self.slots[_slot(key)]
+        for _ in range(self.longest - 1):
+            at += self.steps[at] != key
+        on = self.steps[at] == key
+        return on, self.nodes[at[on]]
+
+
+def _slot(key: np.ndarray) -> np.ndarray:
+    return (key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
 
 def load_vocabulary(model_file: str, sharpness: float = 1.0) -> Vocabulary:
     """Reads a SentencePiece model with byte fallback.
@@ -86,9 +109,15 @@ def load_vocabulary(model_file: str, sharpness: float = 1.0) -> Vocabulary:
         if model.is_byte(i):
             byte = int(model.id_to_piece(i)[3:5], 16)
             byte_ids[byte], content[i] = i, bytes([byte])
-    steps = np.array(sorted(children), dtype=np.int64)
-    nodes = np.array([children[k] for k in steps.tolist()], dtype=np.int64)
-    return Vocabulary(steps, nodes, np.array(piece, dtype=np.int32), np.array(weight), byte_ids, content)
+    steps, nodes = np.array(list(children)), np.array(list(children.values()))
+    begins = steps < 1 << CODE_BITS
+    first = np.zeros(steps[begins].max() + 2, dtype=np.int64)
+    first[steps[begins]] = nodes[begins]
+    order = np.argsort(_slot(steps))
+    sizes = np.bincount(_slot(steps), minlength=1 << SLOT_BITS)
+    # A search may go on behind the last key.
+    steps = np.concatenate([steps[order], np.full(sizes.max(), -1)])
+    return Vocabulary(steps, nodes[order], np.cumsum(sizes) - sizes, int(sizes.max()), first, np.array(piece, dtype=np.int32), np.array(weight), byte_ids, content)
 
 
 class Lattices:
@@ -109,14 +138,12 @@ class Lattices:
         begin = np.repeat(self.last + 1 - lengths, lengths)
 
         # Walk the trie from every position at once.
-        start, node, hits = np.arange(len(codes)), np.zeros(len(codes), dtype=np.int64), []
+        node, hits = vocabulary.first[np.minimum(seen, len(vocabulary.first) - 1)], []
+        start = np.flatnonzero(node)
+        node = node[start]
         single = np.zeros(len(codes), dtype=bool)
         size = 0
-        while len(start):
-            key = node << CODE_BITS | seen[start + size]
-            at = np.minimum(np.searchsorted(vocabulary.steps, key), len(vocabulary.steps) - 1)
-            on = vocabulary.steps[at] == key
-            start, node = start[on], vocabulary.nodes[at[on]]
+        while True:
             found = vocabulary.piece[node] >= 0
             hits.append((start[found], start[found] + size, vocabulary.piece[node[found]], vocabulary.log_weight[node[found]]))
             if size == 0:
@@ -124,6 +151,10 @@ class Lattices:
             size += 1
             more = start + size <= ends[start]
             start, node = start[more], node[more]
+            if not len(start):
+                break
+            on, node = vocabulary.follow(node, seen[start + size])
+            start = start[on]
         bare = np.flatnonzero(~single)
         low = vocabulary.log_weight.min() + math.log(FALLBACK)
         hits.append((bare, bare, (-1 - codes[bare]).astype(np.int32), np.full(len(bare), low)))
@@ -153,11 +184,22 @@ class Lattices:
         # Cumulated choice by choice, so a word's numbers don't depend on the words around it.
         self.chance = score
         rank = np.arange(len(end)) - np.repeat(groups, sizes)
-        by_rank = np.argsort(rank, kind="stable")
+        by_rank = np.argsort(rank.astype(np.uint16), kind="stable")  # a state has at most as many choices as a piece has characters
         cuts = np.cumsum(np.bincount(rank))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             self.chance[by_rank[a:b]] += self.chance[by_rank[a:b] - 1]
 
+    def followed_by(self, other: Lattices) -> Lattices:
+        """The lattices of both, those of ``other`` after these."""
+        both, states, choices = copy(self), len(self.low), len(self.piece)
+        both.last = np.concatenate([self.last, other.last + states])
+        both.low = np.concatenate([self.low, other.low + choices])
+        both.high = np.concatenate([self.high, other.high + choices])
+        both.before = np.concatenate([self.before, np.where(other.before < 0, -1, other.before + states)])
+        both.piece = np.concatenate([self.piece, other.piece])
+        both.chance = np.concatenate([self.chance, other.chance])
+        return both
+
     def draw(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all words in order, and how many each has. ``keys``: a random 64-bit number for each word."""
         counts, steps, active, step = np.zeros(len(words), dtype=np.int64), [], np.arange(len(words)), 0
@@ -187,18 +229,49 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def encode_batch(vocabulary: Vocabulary, texts: list[str | None], keys: np.ndarray) -> list[np.ndarray]:
-    """Sampled piece ids of each text; an empty text has none."""
+class KnownWords:
+    """Keeps the lattices of words that come up in two batches in a row, of about ``room`` characters in all."""
+
+    LONGEST = 50
+
+    def __init__(self, vocabulary: Vocabulary, room: int = 200_000):
+        self.vocabulary, self.room = vocabulary, room
+        self.places: dict[str, int] = {}
+        self.lattices: Lattices | None = None
+        self.previous: set[str] = set()
+
+    def find(self, words: Iterable[str]) -> tuple[Lattices, dict[str, int]]:
+        """Lattices that hold all of these distinct words, and the place of each."""
+        new = [w for w in words if w not in self.places]
+        if self.room > 0:
+            again = [w for w in new if len(w) <= self.LONGEST and w in self.previous]
+            if again:
+                self.lattices, self.places = self._with(again)
+                self.room -= sum(map(len, again))
+                new = [w for w in new if w not in self.places]
+            self.previous = set(new) if self.room > 0 else set()
+        return self._with(new)
+
+    def _with(self, new: list[str]) -> tuple[Lattices, dict[str, int]]:
+        if not new:
+            return self.lattices, self.places
+        lattices = Lattices(self.vocabulary, new)
+        places = self.places | {w: i for i, w in enumerate(new, len(self.places))}
+        return self.lattices.followed_by(lattices) if self.lattices else lattices, places
+
+
+def encode_batch(vocabulary: Vocabulary, texts: list[str | None], keys: np.ndarray, known: KnownWords | None = None) -> list[np.ndarray]:
+    """Sampled piece ids of each text; an empty text has none. ``known`` saves work over several batches."""
     found = [SEGMENT.findall(" " + text) if text else [] for text in texts]
     counts = np.array([*map(len, found)])
     joined = list(chain.from_iterable(found))
     if not joined:
         return [np.empty(0, dtype=np.int32) for _ in texts]
-    distinct = {w: i for i, w in enumerate(dict.fromkeys(joined))}
-    words = np.fromiter(map(distinct.__getitem__, joined), dtype=np.int64, count=len(joined))
+    lattices, places = (known or KnownWords(vocabulary)).find(dict.fromkeys(joined))
+    words = np.fromiter(map(places.__getitem__, joined), dtype=np.int64, count=len(joined))
     place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
     seeds = _mix(np.repeat(_mix(keys), counts) + place.astype(np.uint64))
-    pieces, lengths = Lattices(vocabulary, list(distinct)).draw(words, seeds)
+    pieces, lengths = lattices.draw(words, seeds)
     stops = np.r_[0, np.cumsum(lengths)][np.cumsum(counts)]
     return [_with_bytes(vocabulary, p) for p in np.split(pieces, stops[:-1])]
 
@@ -246,10 +319,11 @@ def sample_pieces(docs: DataFrame, model_file: str, seed: int = 0, sharpness: fl
     schema = docs.select(*kept).withColumn("piece_ids", F.array(F.lit(0))).withColumn("lossless", F.lit(True)).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownWords(vocabulary.value)
         for batch in batches:
             for part in _chunks(batch):
                 texts = part.column("text").to_pylist()
-                found = encode_batch(vocabulary.value, texts, part.column("__key").to_numpy().astype(np.uint64))
+                found = encode_batch(vocabulary.value, texts, part.column("__key").to_numpy().astype(np.uint64), known)
                 same = [decode(vocabulary.value, p) == (t or "") for p, t in zip(found, texts, strict=True)]
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p in found])]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))

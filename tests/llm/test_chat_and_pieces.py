@@ -45,6 +45,26 @@ def test_segmentations_are_lossless_and_don_t_depend_on_the_batch(model):
     assert [sampled_pieces.decode(vocabulary, p) for p in together] == [t or "" for t in texts]
 
 
+def test_words_of_earlier_batches_are_not_worked_out_again(model, monkeypatch):
+    vocabulary, built = sampled_pieces.load_vocabulary(model), []
+
+    class Counted(sampled_pieces.Lattices):
+        def __init__(self, vocabulary, words):
+            built.extend(words)
+            super().__init__(vocabulary, words)
+
+    batches = [["the cat sat", "漢 ▁x"], ["the dog sat"], ["a dog sat 漢"], ["the dog sat"], [""], ["z" * 100], ["z" * 100 + " sat new"]]
+    keys = np.arange(2).astype(np.uint64)
+    alone = [sampled_pieces.encode_batch(vocabulary, texts, keys[: len(texts)]) for texts in batches]
+    monkeypatch.setattr(sampled_pieces, "Lattices", Counted)
+    known = sampled_pieces.KnownWords(vocabulary)
+    together = [sampled_pieces.encode_batch(vocabulary, texts, keys[: len(texts)], known) for texts in batches]
+    assert all(np.array_equal(a, b) for x, y in zip(alone, together, strict=True) for a, b in zip(x, y, strict=True))
+    assert built.count(" sat") == built.count(" the") == 2
+    full = sampled_pieces.KnownWords(vocabulary, room=0)
+    assert all(full.find([" the"])[1] == {" the": 0} for _ in range(3)) and not full.places
+
+
 def test_samples_follow_the_weights_of_all_segmentations(model):
     vocabulary = sampled_pieces.load_vocabulary(model, sharpness=0.3)
     weight = {vocabulary.content[p]: np.exp(vocabulary.log_weight[n]) for n, p in enumerate(vocabulary.piece) if p >= 0}
