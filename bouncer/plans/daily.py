@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bouncer.operators.flight import DROPPED, FAILED, KEPT
-from bouncer.operators.ordered import join_small, prefix_aggregate
+from bouncer.operators.ordered import prefix_aggregate
 from bouncer.plans import delivery
 from bouncer.plans.fail_stop import OffsetCommits
 from bouncer.plans.jobs import JobSinks, booking_records, output_limit, run_delivery_job
@@ -32,11 +32,14 @@ def day_ends(records: DataFrame) -> DataFrame:
 
 
 def with_run_date(records: DataFrame, ends: DataFrame) -> DataFrame:
-    """``records`` with the day whose run takes them (``run_date``), from :func:`day_ends`, which has a row per partition and day."""
-    days = ends.groupBy(*PARTITION).agg(F.collect_list(F.struct("next_offset", "run_date")).alias("_days"))
-    dated = join_small(records, days, PARTITION)
-    later = F.filter("_days", lambda day: day.next_offset > F.col("offset"))
-    return dated.withColumn("run_date", F.array_min(later).run_date).drop("_days")
+    """``records`` with the day whose run takes them (``run_date``), from :func:`day_ends`, which has a row per partition and day.
+
+    Each day is joined as a range of offsets. Records after the last day's end are left out, as no run takes them yet."""
+    before = F.lag("next_offset").over(Window.partitionBy(*PARTITION).orderBy("next_offset"))
+    days = ends.select(*[F.col(c).alias(f"_{c}") for c in PARTITION], before.alias("_start"), F.col("next_offset").alias("_end"), "run_date")
+    same = [F.col(c) == F.col(f"_{c}") for c in PARTITION]
+    taken = (F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))) & (F.col("offset") < F.col("_end"))
+    return records.join(days, [*same, taken]).select(*records.columns, "run_date")
 
 
 def stored_day_ends(records: DataFrame, path: str) -> DataFrame:

@@ -28,7 +28,7 @@ def publish_days(publication: Publication, records: DataFrame, days: DataFrame,
 def published_records(publication: Publication, spark: SparkSession) -> DataFrame:
     """What a reader of the outputs and dead letters finds: one row per published record.
 
-    Dead letters keep their source key, so the new key comes from the outcome log, which is published with them."""
+    A kept record's key is the new key. Dead letters keep their source key, so theirs comes from the outcome log, which is published with them."""
     kept = F.col("topic") == F.lit(delivery.OUTPUT_TOPIC)
     records = publication.read(spark).select(
         F.col("batch").cast("date").alias("run_date"),
@@ -36,10 +36,14 @@ def published_records(publication: Publication, spark: SparkSession) -> DataFram
         F.when(kept, F.lit(KEPT)).otherwise(F.lit(FAILED)).alias("outcome"),
         F.when(~kept, F.col("topic")).alias("dlq_topic"),
         F.when(~kept, F.col("partition")).alias("dlq_partition"),
+        F.when(kept, F.col("key").cast("string")).alias("out_key"),
     )
     records = records.withColumnsRenamed({f"_{c}": c for c in POSITION})
-    keys = publication.read_outcomes(spark).select(*POSITION, "out_key")
-    return records.join(keys, POSITION, "left").select("run_date", *POSITION, "outcome", "out_key", "dlq_topic", "dlq_partition")
+    failed = F.col("outcome") == F.lit(FAILED)
+    keys = publication.read_outcomes(spark).where(failed).select(*POSITION, "out_key")
+    dead = records.where(failed).drop("out_key").join(keys, POSITION, "left")
+    columns = ["run_date", *POSITION, "outcome", "out_key", "dlq_topic", "dlq_partition"]
+    return records.where(~failed).select(*columns).unionByName(dead.select(*columns))
 
 
 def republish_delivery_batches(spark: SparkSession, folder: str, since: str = "2026-03-09") -> DataFrame:

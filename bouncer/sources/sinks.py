@@ -51,14 +51,15 @@ class FileRecordSink:
         topics (dead letters): without it every write task leaves a small file
         per topic; with it adaptive execution regroups the rows by topic into
         files of the advisory partition size, splitting a topic that holds
-        most of them."""
+        most of them. It also suits records of several batches, which are
+        regrouped by batch as well."""
         out = records.select(*RECORD_COLUMNS, *batch_column(records))
         if distinct:
             out = out.distinct()
         if batch_id is not None:
             out = out.withColumn("batch", _batch_col(batch_id))
         if rebalance:
-            out = out.hint("rebalance", "topic")
+            out = out.hint("rebalance", "topic", *(["batch"] if batch_id is None else []))
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         for k, v in self.options.items():
             writer = writer.option(k, v)
@@ -131,7 +132,8 @@ class OutcomeLog:
     schema: str | None = None
 
     def write(self, outcomes: DataFrame, batch_id) -> None:
-        out = outcomes if batch_id is None else outcomes.withColumn("batch", _batch_col(batch_id))
+        # Without regrouping, every write task would leave a small file per batch.
+        out = outcomes.hint("rebalance", "batch") if batch_id is None else outcomes.withColumn("batch", _batch_col(batch_id))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

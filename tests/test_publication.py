@@ -69,3 +69,21 @@ def test_run_dates_follow_the_latest_record_so_far(spark, folder, tmp_path):
     records = booking_records(spark, folder)
     dated = daily.with_run_date(records, daily.stored_day_ends(records, f"{tmp_path}/ends"))
     assert {(r.topic, r.partition, r.offset): r.run_date for r in dated.collect()} == run_dates(brute.job_rows(folder))
+
+
+def test_days_written_together_leave_one_small_file_each(spark, sf001, tmp_path):
+    records = booking_records(spark, sf001)
+    ends = daily.stored_day_ends(records, f"{tmp_path}/ends")
+    publication = Publication(f"{tmp_path}/published", delivery.RESULT_SCHEMA)
+    dated = daily.with_run_date(records, ends)
+    republish.publish_days(publication, dated, ends.select("run_date").distinct(), delivery.delivery_rules(), 2048)
+    folders = [f.parent for f in (tmp_path / "published").rglob("batch=*/*.parquet")]
+    assert len({f.name for f in folders}) > 2
+    assert len(folders) == len(set(folders))
+
+
+def test_records_after_the_last_day_have_no_run_yet(spark):
+    records = spark.createDataFrame([("t", 0, offset) for offset in range(6)], "topic string, partition int, offset long")
+    days = [("t", 0, date(2026, 3, 2), 4), ("t", 0, date(2026, 3, 1), 2), ("t", 1, date(2026, 3, 3), 9)]
+    ends = spark.createDataFrame(days, "topic string, partition int, run_date date, next_offset long")
+    assert sorted((r.offset, r.run_date.day) for r in daily.with_run_date(records, ends).collect()) == [(0, 1), (1, 1), (2, 2), (3, 2)]
