@@ -99,8 +99,16 @@ def fingerprint(lexicon: np.ndarray, text: Column) -> Column:
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of equal hashes among the subsets that hold a term of either text; 1 for equal fingerprints."""
-    width = HASH_DIGITS
-    starts = F.sequence(F.lit(1), F.length(one), F.lit(width))
-    held = F.filter(starts, lambda i: (F.substr(one, i, F.lit(width)) != EMPTY) | (F.substr(other, i, F.lit(width)) != EMPTY))
-    same = F.filter(held, lambda i: F.substr(one, i, F.lit(width)) == F.substr(other, i, F.lit(width)))
-    return F.when(one == other, F.lit(1.0)).otherwise(F.size(same) / F.size(held))
+    width, empty = F.lit(HASH_DIGITS), F.lit(EMPTY).cast("binary")
+
+    def share(pair: Column) -> Column:
+        a, b = pair["one"], pair["other"]
+        starts = F.sequence(F.lit(1), F.length(a), width)
+        held = F.filter(starts, lambda i: (F.substr(a, i, width) != empty) | (F.substr(b, i, width) != empty))
+        same = F.filter(held, lambda i: F.substr(a, i, width) == F.substr(b, i, width))
+        return F.size(same) / F.size(held)
+
+    # A hash is found at once in bytes; in a string, every character before it is passed first.
+    # The array of one pair has the bytes made once, not for each hash.
+    pairs = F.array(F.struct(one.cast("binary").alias("one"), other.cast("binary").alias("other")))
+    return F.when(one == other, F.lit(1.0)).otherwise(F.transform(pairs, share)[0])
